@@ -18,13 +18,16 @@ _MEASURES = (*NUMERIC_ATTRIBUTES, "haggle", *KEYWORDS, *AREA_SHARES, "is_apartme
 DISTRIBUTION_MEASURES = tuple(name for name in _MEASURES if name not in ("house_lat", "house_lon"))
 CORRELATION_MEASURES = tuple(name for name in _MEASURES if name not in ("haggle", "communal_payments"))
 
+# A larger commission cannot be a percentage, and is a sum of money in the wrong field.
+MAX_COMMISSION_PERCENT = 100
+LARGE_DEPOSIT = 300_000
 # Check name -> the attribute that it looks at, and the comparison by which a value fails.
 PLAUSIBILITY_CHECKS = {
     "negative_price": ("price", "< 0"),
     "too_many_rooms": ("rooms", "> 10"),
     "high_ceiling": ("ceiling_height_fillna_own", "> 9"),
-    "commission_over_100": ("commission", "> 100"),
-    "large_deposit": ("deposit", ">= 300000"),
+    "commission_over_100": ("commission", f"> {MAX_COMMISSION_PERCENT}"),
+    "large_deposit": ("deposit", f">= {LARGE_DEPOSIT}"),
 }
 
 
@@ -91,6 +94,24 @@ def list_vocabulary(flats: DataFrame) -> DataFrame:
     return value_counts(pieces, "text_column", "piece", name="n_flats")
 
 
+def flag_totals(flats: DataFrame) -> DataFrame:
+    """How many flats, and what percentage of them, have each keyword flag."""
+    flags = flat_measures(flats, list(KEYWORDS)).unpivot([], list(KEYWORDS), "flag", "is_set")
+    return flags.groupBy("flag").agg(F.sum("is_set").alias("n_flats"), (100 * F.avg("is_set")).alias("flat_pct"))
+
+
+def fee_values(flats: DataFrame) -> DataFrame:
+    """``measure, value`` rows of commissions and deposits, parted so that each measure has one unit and scale."""
+    return measure_values(
+        flats.selectExpr(
+            f"if(commission <= {MAX_COMMISSION_PERCENT}, commission, NULL) AS commission_percent",
+            f"if(commission > {MAX_COMMISSION_PERCENT}, commission, NULL) AS commission_sum",
+            f"if(deposit < {LARGE_DEPOSIT}, deposit, NULL) AS ordinary_deposit",
+            f"if(deposit >= {LARGE_DEPOSIT}, deposit, NULL) AS large_deposit",
+        )
+    )
+
+
 def failed_checks(flats: DataFrame, checks: Mapping[str, tuple[str, str]] = PLAUSIBILITY_CHECKS) -> DataFrame:
     """One row per flat and check that it fails. A null value fails none."""
     outcomes = {

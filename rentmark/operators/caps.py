@@ -37,6 +37,10 @@ class Caps:
         """The raw or loaded pairs that are within the caps, with all their columns unchanged."""
         return pairs.where(self.condition(RAW_OBJECT_PRICE if RAW_OBJECT_PRICE in pairs.columns else "a_price"))
 
+    def flags(self) -> dict[str, Column]:
+        """``fails_<cap>`` for each active cap, for marking loaded pairs in place of dropping them."""
+        return {f"fails_{name}": ~cap.condition().eqNullSafe(True) for name, cap in self.one_by_one().items()}
+
     def one_by_one(self) -> dict[str, "Caps"]:
         """Each active cap alone, by name."""
         limits = {field.name: getattr(self, field.name) for field in fields(self)}

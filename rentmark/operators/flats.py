@@ -50,6 +50,14 @@ def all_flat_versions(pairs: DataFrame) -> DataFrame:
     return project_side(pairs, OBJECT).union(project_side(pairs, ANALOG)).distinct()
 
 
+def analog_only_flats(pairs: DataFrame) -> DataFrame:
+    """The analogs that never occur as an object, with their number of pair rows and their newest period's start."""
+    analogs = pairs.groupBy(F.col("b_offer_id").alias("offer_id")).agg(
+        F.count("*").alias("n_rows"), F.max("b_valid_from").alias("last_valid_from")
+    )
+    return analogs.join(pairs.selectExpr("a_offer_id AS offer_id").distinct(), "offer_id", "left_anti")
+
+
 def listing_prices(pairs: DataFrame) -> DataFrame:
     """Every distinct non-null ``offer_id, price``, and whether it was seen ``as_object`` and ``as_analog``."""
     sightings = pairs.selectExpr(

@@ -98,6 +98,17 @@ def split_sizes(labelled: DataFrame) -> DataFrame:
     return complete(sizes, {"split": SPLITS}, zeros=["n_rows", "n_objects"])
 
 
+def split_overlap(labelled: DataFrame) -> DataFrame:
+    """Rows and objects per split of pairs that were split one by one, and how many of the objects train has too."""
+    objects = labelled.groupBy("a_offer_id").agg(*[F.count_if(F.col("split") == name).alias(name) for name in SPLITS])
+    members = objects.withColumn("in_train", F.col("train") > 0).unpivot(["in_train"], list(SPLITS), "split", "n")
+    return members.groupBy("split").agg(
+        F.sum("n").alias("n_rows"),
+        F.expr("count_if(n > 0) AS n_objects"),
+        F.expr("count_if(n > 0 AND in_train) AS n_objects_in_train"),
+    )
+
+
 def split_summary(pairs: DataFrame) -> DataFrame:
     """The size and time span of each time split, and two ways in which later information can leak into it.
 

@@ -81,9 +81,10 @@ def _nearest_estimates(pairs: DataFrame, rules: Mapping[int, Baseline]) -> DataF
     candidates = with_differences(pairs, [name for sort_by in orderings for name in sort_by]).select(
         "split", "a_offer_id", *ties, stacked("ordering", sort_keys)
     )
-    kept = first_rows(candidates, ["ordering", "a_offer_id"], [*keys, *ties], most).where("a_price != 0")
+    # The id leads the keys because Spark sorts fastest when the first key already tells most rows apart.
+    kept = first_rows(candidates, ["a_offer_id", "ordering"], [*keys, *ties], most).where("a_price != 0")
 
-    by_place = Window.partitionBy("ordering", *ESTIMATE_KEY).orderBy("place")
+    by_place = Window.partitionBy(*ESTIMATE_KEY, "ordering").orderBy("place")
 
     def running(reducer: str) -> Column:
         used_by = {orderings.index(rule.sort_by) for rule in rules.values() if rule.reducer == reducer}

@@ -24,7 +24,7 @@ def load_lines(lines: DataFrame, out: str) -> DataFrame:
 
 
 def load_folder(spark: SparkSession, folder: str, out: str) -> DataFrame:
-    """:func:`load_lines` for all CSV files under ``folder``."""
+    """Load all CSV files under ``folder`` into ``pairs``, and their rejected records into ``quarantine``."""
     return load_lines(read_lines(spark, folder), out)
 
 

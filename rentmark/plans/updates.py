@@ -26,11 +26,11 @@ def _with_merge_status(changed: DataFrame) -> DataFrame:
     return changed.withColumn("merge_status", status).drop("old_status")
 
 
-def start_flats(history: DataFrame, out: str) -> DataFrame:
+def start_flats(pairs: DataFrame, out: str) -> DataFrame:
     """Store the unique ``flats`` of the history, unless the table already exists."""
-    table = StoredTable(history.sparkSession, f"{out}/flats")
+    table = StoredTable(pairs.sparkSession, f"{out}/flats")
     if not table.exists():
-        table.replace(canonical_flats(history).withColumn("merge_status", F.lit("unchanged")), ["offer_id"])
+        table.replace(canonical_flats(pairs).withColumn("merge_status", F.lit("unchanged")), ["offer_id"])
     return table.read()
 
 
@@ -57,11 +57,11 @@ def _with_estimate(sums: DataFrame) -> DataFrame:
     return sums.withColumn("target_price", F.try_divide("price_sum", "n_analogs")).withColumn("pct_error", pct_error())
 
 
-def start_estimates(history: DataFrame, out: str) -> DataFrame:
+def start_estimates(pairs: DataFrame, out: str) -> DataFrame:
     """Store the all-analog ``estimates`` of the history with their price sums, unless the table already exists."""
-    table = StoredTable(history.sparkSession, f"{out}/estimates")
+    table = StoredTable(pairs.sparkSession, f"{out}/estimates")
     if not table.exists():
-        estimates = _with_estimate(_price_sums(history.where("a_price IS NOT NULL"), *ESTIMATE_KEY))
+        estimates = _with_estimate(_price_sums(pairs.where("a_price IS NOT NULL"), *ESTIMATE_KEY))
         table.replace(estimates.withColumn("merge_status", F.lit("unchanged")), ESTIMATE_KEY)
     return table.read()
 

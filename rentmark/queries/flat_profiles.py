@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rentmark.functions.keywords import LIST_ATTRIBUTES
 from rentmark.operators import attributes
 from rentmark.operators.correlation import pairwise_correlation
 from rentmark.operators.distributions import density_curves, histograms, measure_values, observed_ranges
@@ -60,6 +61,17 @@ def attribute_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     return histograms(values, "measure", observed_ranges(values, "measure")).withColumnRenamed("n", "n_flats")
 
 
+def fee_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commissions and deposits in 50 bins, with the few huge values set apart so that they hide nothing."""
+    values = checkpoint(attributes.fee_values(_flats(spark, data_dir, ["commission", "deposit"])))
+    return histograms(values, "measure", observed_ranges(values, "measure")).withColumnRenamed("n", "n_flats")
+
+
+def keyword_flag_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How common each amenity and nearby place is, to see which flags can carry any signal."""
+    return attributes.flag_totals(_flats(spark, data_dir, LIST_ATTRIBUTES))
+
+
 def attribute_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """A smooth density curve of every measure, on 200 points."""
     return density_curves(measure_values(_measures(spark, data_dir, attributes.DISTRIBUTION_MEASURES)))

@@ -22,6 +22,16 @@ def all_flat_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return flats.all_flat_versions(read_pairs(spark, data_dir))
 
 
+def analog_only_flats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listings that serve as analogs but have never been valued themselves, and how much they are relied on."""
+    return flats.analog_only_flats(read_pairs(spark, data_dir))
+
+
+def all_offer_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct price of every listing, with the sides on which it was seen."""
+    return flats.listing_prices(read_pairs(spark, data_dir))
+
+
 def conflicting_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings seen with more than one price. Analogs are repriced over time, but an object's price should be fixed."""
     return flats.conflicting_prices(read_pairs(spark, data_dir))

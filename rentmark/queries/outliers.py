@@ -15,6 +15,12 @@ def cap_outlier_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def flag_outlier_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair with one flag per cap that it fails, so that each model can choose which outliers to leave out."""
+    flags = [flag.alias(name) for name, flag in STUDY_CAPS.flags().items()]
+    return read_pairs(spark, data_dir).select("a_offer_id", "a_actual_dt", "b_offer_id", "b_valid_from", *flags)
+
+
 def outlier_rule_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh each cap: how many pairs and objects it keeps, and the baseline's error on what is left."""
     return prices.cap_effects(read_pairs(spark, data_dir), STUDY_CAPS)

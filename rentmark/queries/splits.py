@@ -25,6 +25,12 @@ def random_object_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return objects.select("a_offer_id", split.hashed_split("a_offer_id").alias("split"), "n_rows")
 
 
+def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A random holdout of single pairs, and how many held-out objects it leaks into train."""
+    pairs = read_pairs(spark, data_dir)
+    return split.split_overlap(pairs.withColumn("split", split.hashed_split("a_offer_id", "b_offer_id")))
+
+
 def feature_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train-to-test drift of four object features, by the stability index over fixed bins from 0 to 1."""
     indices = drift.fixed_range_drift(split.with_time_split(read_pairs(spark, data_dir)), drift.WATCHED_FEATURES)

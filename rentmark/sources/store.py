@@ -139,7 +139,7 @@ class StoredTable:
         return commits[start:]
 
     def _write(self, rows: DataFrame, tag: str, key: Sequence[str], partition_by: Sequence[str]) -> None:
-        writer = rows.write.partitionBy(*partition_by)
+        writer = (rows.coalesce(1) if rows.isLocal() else rows).write.partitionBy(*partition_by)
         self._folder.commit(writer.parquet, {"key": list(key), "schema": rows.schema.jsonValue()}, tag)
 
 
