@@ -1,7 +1,6 @@
 """Fitting a fill policy on unique flats, and filling flats or pairs with what was fitted."""
 
 from collections.abc import Collection, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

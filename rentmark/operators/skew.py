@@ -12,12 +12,16 @@ from rentmark.sources.scratch import checkpoint
 _SHARES_PER_TASK = 4
 _BYTES_PER_FIELD = 8
 _BYTES_PER_ROW = 16
+# Spark cuts no file into smaller splits than this. Below the second size, sharing work out costs more than it saves.
+_BYTES_PER_SPLIT = 4 * 1024 * 1024
+_LEAST_BYTES_PER_CORE = 96 * 1024
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Share a scan out over all cores before costly row-level work. An input with enough splits is left alone."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+def spread(rows: DataFrame) -> DataFrame:
+    """Share a small input out over all cores before costly row-level work. A large one has enough splits already."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return rows.repartition(cores) if cores * _LEAST_BYTES_PER_CORE <= n_bytes < cores * _BYTES_PER_SPLIT else rows
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:

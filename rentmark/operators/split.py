@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rentmark.operators.ranking import number_table
 from rentmark.operators.reports import complete
-from rentmark.operators.skew import Lookup
+from rentmark.operators.skew import Lookup, spread
 
 SPLITS = ("train", "val", "test")
 TRAIN_PERCENT = 80
@@ -68,12 +68,7 @@ class TimeSplit:
 
 def with_time_split(pairs: DataFrame) -> DataFrame:
     """Add each pair's ``split`` under :class:`TimeSplit`."""
-    return TimeSplit(pairs).label(pairs)
-
-
-def train_pairs(pairs: DataFrame) -> DataFrame:
-    """The pairs of the train objects under :class:`TimeSplit`."""
-    return with_time_split(pairs).where("split = 'train'")
+    return TimeSplit(pairs).label(spread(pairs))
 
 
 def hashed_split(*keys: str, seed: int = SEED) -> Column:

@@ -17,6 +17,18 @@ _DEFAULTS = {
     CONCURRENT_FITS: 8,
 }
 
+# Pair rows are 35 to 95 columns wide, just under Spark's limit for fusing operators into one generated method. The JVM
+# compiles methods of that size late or never. With a lower limit, wide steps get many small methods instead.
+_FUSED_FIELDS = ("spark.sql.codegen.maxFields", "20")
+
+
+def suit_wide_rows(spark: SparkSession) -> SparkSession:
+    """Adapt code generation to wide rows, unless the session has its own value. This affects speed only."""
+    name, value = _FUSED_FIELDS
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, value)
+    return spark
+
 
 def setting(spark: SparkSession, name: str) -> int:
     """The session's value for one of the library's settings, or its default."""
@@ -39,4 +51,4 @@ def build_session(master: str | None = None, settings: Mapping[str, object] | No
             **(settings or {}),
         }
     )
-    return (builder.master(master) if master else builder).getOrCreate()
+    return suit_wide_rows((builder.master(master) if master else builder).getOrCreate())

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentmark.functions.pricing import price_ratio
-from rentmark.operators.skew import Lookup
+from rentmark.operators.skew import Lookup, spread
 from rentmark.schema import RAW_PAIR_TYPES
 from rentmark.sources.scratch import checkpoint
 from rentmark.sources.tables import rename_target
@@ -20,10 +20,18 @@ LINES_PER_FILE = 100_000
 
 # One field, quoted or bare, and the comma after it. Each match must start where the last one ended.
 _FIELD = r'\G("(?:[^"]++|"")*+"|[^,"]*+),'
-# What a value must look like. Casts alone would also let through padding, 'Infinity', '1d' and partial dates.
-_INTEGER = r"\A[+-]?\d+(?:\.0)?\z"
-_DECIMAL = r"\A[+-]?(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\z"
-_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d(?: \d\d:\d\d:\d\d)?\z"
+# Type -> what a cell must look like, and SQL for its value. A cast alone would also let through padding, 'Infinity',
+# '1d' and partial dates. The value is null where the look is right but the content is not, as in 2023-02-30.
+_READERS = {
+    "bigint": (r"[+-]?\d+(\.0)?", "try_cast(substring_index(cell, '.', 1) AS bigint)"),
+    "int": (r"[+-]?\d+(\.0)?", "try_cast(substring_index(cell, '.', 1) AS int)"),
+    "double": (r"[+-]?(\d++\.?\d*|\.\d+)([eE][+-]?\d+)?", "try_cast(cell AS double)"),
+    "boolean": ("True|False", "cell = 'True'"),
+    "timestamp_ntz": (r"(?!0000)\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d)?", "try_cast(cell AS timestamp_ntz)"),
+}
+_COLUMNS_OF_TYPE = {
+    kind: [name for name, own_kind in RAW_PAIR_TYPES.items() if own_kind == kind] for kind in (*_READERS, "string")
+}
 
 
 def read_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,51 +120,63 @@ def _headers(lines: DataFrame) -> DataFrame:
     return _split_fields(first_lines).selectExpr("file_id", "fields AS header")
 
 
-def _typed(cell: str, kind: str) -> str:
-    """SQL for a cell's value, which is null if the cell is null or unreadable."""
+def _names_of(kind: str) -> str:
+    return f"array({', '.join(map(repr, _COLUMNS_OF_TYPE[kind]))})"
+
+
+def _values_of(kind: str) -> str:
+    """SQL for the values of one type's cells, each null if its cell is null or unreadable."""
     if kind == "string":
-        return cell
-    if kind == "boolean":
-        return f"CASE {cell} WHEN 'True' THEN true WHEN 'False' THEN false END"
-    if kind in ("int", "bigint"):
-        return f"if({cell} RLIKE r'{_INTEGER}', try_cast(substring_index({cell}, '.', 1) AS {kind}), NULL)"
-    return f"if({cell} RLIKE r'{_DECIMAL if kind == 'double' else _TIME}', try_cast({cell} AS {kind}), NULL)"
+        return "string_cells"
+    look, value = _READERS[kind]
+    return f"transform({kind}_cells, cell -> if(cell RLIKE r'\\A(?:{look})\\z', {value}, NULL))"
+
+
+def _first_unreadable(kind: str) -> str:
+    """SQL for the name of the first column of a type whose cell gave no finite value; null if there is none."""
+    is_read = "abs(value) < double('inf')" if kind == "double" else "value IS NOT NULL"
+    failures = f"zip_with({kind}_cells, {kind}_values, (cell, value) -> cell IS NOT NULL AND ({is_read}) IS NOT TRUE)"
+    return f"get({_names_of(kind)}, int(array_position({failures}, true)) - 1)"
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """One row per record: its origin, the 73 typed pair columns, and a ``reason`` and ``detail`` if it is rejected.
 
     Only rejected records keep their ``line_text``. Checkpoint the result before filtering it, or Spark copies the
-    whole parse into the filter.
+    whole parse into the filter. Cells are handled as one array per type, which keeps the generated code small.
     """
-    names = ", ".join(f"'{name}'" for name in RAW_PAIR_TYPES)
     layouts = _headers(lines).selectExpr(
         "file_id",
         "array_size(header) AS width",
-        f"transform(array({names}), name -> int(array_position(header, name)) - 1) AS positions",
+        *[
+            f"transform({_names_of(kind)}, name -> int(array_position(header, name)) - 1) AS {kind}_positions"
+            for kind in _COLUMNS_OF_TYPE
+        ],
     )
-    records = Lookup(layouts, "file_id").attach(lines.where("line_no != 1 AND line_text != ''"))
+    records = Lookup(layouts, "file_id").attach(spread(lines).where("line_no != 1 AND line_text != ''"))
     cell = f"if(get(fields, at) IN {NULL_MARKERS}, NULL, get(fields, at))"
-    cells = _split_fields(records).selectExpr(
-        *lines.columns,
-        f"transform(positions, at -> {cell}) AS cells",
-        "CASE WHEN width IS NULL THEN 'no readable header' WHEN fields IS NULL THEN 'unclosed or stray quote' "
-        "WHEN size(fields) != width THEN concat(size(fields), ' fields, but the header has ', width) END AS defect",
+    typed = (
+        _split_fields(records)
+        .selectExpr(
+            *lines.columns,
+            *[f"transform({kind}_positions, at -> {cell}) AS {kind}_cells" for kind in _COLUMNS_OF_TYPE],
+            "CASE WHEN width IS NULL THEN 'no readable header' WHEN fields IS NULL THEN 'unclosed or stray quote' "
+            "WHEN size(fields) != width THEN concat(size(fields), ' fields, but the header has ', width) END AS defect",
+        )
+        .selectExpr("*", *[f"{_values_of(kind)} AS {kind}_values" for kind in _COLUMNS_OF_TYPE])
+        .selectExpr(
+            *lines.columns,
+            *[f"{kind}_values[{_COLUMNS_OF_TYPE[kind].index(name)}] AS {name}" for name, kind in RAW_PAIR_TYPES.items()],
+            "defect",
+            f"coalesce({', '.join(map(_first_unreadable, _READERS))}) AS bad_column",
+        )
     )
-    columns = list(enumerate(RAW_PAIR_TYPES.items()))
-    typed = cells.selectExpr("*", *[f"{_typed(f'cells[{index}]', kind)} AS {name}" for index, (name, kind) in columns])
-    unreadable = [
-        f"if(cells[{index}] IS NULL OR {_is_readable(name, kind)}, NULL, '{name}')"
-        for index, (name, kind) in columns
-        if kind != "string"
-    ]
-    judged = typed.withColumn("bad_column", F.expr(f"coalesce({', '.join(unreadable)})")).withColumn(
-        "reason",
+    reason = (
         F.when(F.isnotnull("defect"), "malformed")
         .when(F.isnotnull("bad_column"), "bad_value")
-        .when(F.expr("a_offer_id IS NULL OR b_offer_id IS NULL"), "missing_id"),
+        .when(F.expr("a_offer_id IS NULL OR b_offer_id IS NULL"), "missing_id")
     )
-    return judged.selectExpr(
+    return typed.withColumn("reason", reason).selectExpr(
         *[name for name in lines.columns if name != "line_text"],
         *RAW_PAIR_TYPES,
         "reason",
@@ -165,10 +185,6 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _is_readable(name: str, kind: str) -> str:
-    return f"abs({name}) < double('inf')" if kind == "double" else f"{name} IS NOT NULL"
-
-
 def sort_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parse lines once, and return the accepted records and the rejected ones.
 

@@ -8,6 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rentmark.schema import ARRIVAL_TYPES, RAW_OBJECT_PRICE, RAW_PAIR_TYPES, ddl
+from rentmark.session import suit_wide_rows
 
 TABLE_SCHEMAS = {
     "analog_pairs": ddl(RAW_PAIR_TYPES),
@@ -28,7 +29,7 @@ def table_path(data_dir: str, table: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One of the input tables, as stored, read with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[table]).parquet(table_path(data_dir, table))
+    return suit_wide_rows(spark).read.schema(TABLE_SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
 def rename_target(raw_pairs: DataFrame) -> DataFrame:
