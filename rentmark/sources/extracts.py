@@ -18,6 +18,9 @@ REASONS = ("malformed", "bad_value", "missing_id")
 NULL_MARKERS = ("", "NaN", "nan", "NULL")
 LINES_PER_FILE = 100_000
 
+# The folders that write_files makes, and the name that Spark gives to the folder of an empty value.
+_LAYOUT = r"/extract_name=([^/]*)/file_id=(-?\d+)/skipped=(\d+)/[^/]*$"
+_EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 # One field, quoted or bare, and the comma after it. Each match must start where the last one ended.
 _FIELD = r'\G("(?:[^"]++|"")*+"|[^,"]*+),'
 # Type -> what a cell must look like, and SQL for its value. A cast alone would also let through padding, 'Infinity',
@@ -54,20 +57,23 @@ def number_lines(text: DataFrame) -> DataFrame:
     lines = checkpoint(text.withColumn("row_id", F.monotonically_increasing_id()))
     blocks = lines.groupBy("file_path", "block").agg(F.min("row_id").alias("first_id"), F.count("*").alias("n"))
     n_before = F.sum("n").over(Window.partitionBy("file_path").orderBy("block")) - F.col("n")
-    skipped = F.coalesce(_folder_value("skipped").try_cast("bigint"), F.lit(0))
-    file_name = F.regexp_extract(_unescape(F.col("file_path")), r"([^/.]*)[^/]*$", 1)
+    path = _unescape(F.col("file_path"))
+    extract, file_id, skipped = (F.regexp_extract(path, _LAYOUT, group) for group in (1, 2, 3))
+    file_name = F.regexp_extract(path, r"([^/.]*)[^/]*$", 1)
+    extract_name = F.when(file_id == "", file_name).when(extract == _EMPTY_NAME, "").otherwise(_unescape(extract))
     origins = blocks.select(
         "file_path",
         "block",
         (n_before - F.col("first_id") + 1).alias("shift"),
-        skipped.alias("skipped"),
-        F.coalesce(_folder_value("file_id").try_cast("bigint"), F.xxhash64("file_path")).alias("file_id"),
-        F.coalesce(_folder_value("extract_name"), file_name).alias("extract_name"),
-    )
+        F.coalesce(skipped.try_cast("bigint"), F.lit(0)).alias("skipped"),
+        F.coalesce(file_id.try_cast("bigint"), F.xxhash64("file_path")).alias("file_id"),
+        extract_name.alias("extract_name"),
+    ).withColumn("part_no", F.rank().over(Window.partitionBy("file_id").orderBy("skipped", "file_path")))
     return (
         Lookup(origins, "file_path", "block")
         .attach(lines)
         .withColumn("line_no", F.expr("if(row_id + shift = 1, 1, row_id + shift + skipped)"))
+        .where("line_no != 1 OR part_no = 1")
         .select("file_id", "line_no", "extract_name", "line_text", "file_path")
     )
 
@@ -81,11 +87,6 @@ def _unescape(text: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
 
-def _folder_value(name: str) -> Column:
-    found = F.get(F.regexp_extract_all(_unescape(F.col("file_path")), F.lit(f".*/{name}=([^/]*)/")), 0)
-    return F.when(found == "__HIVE_DEFAULT_PARTITION__", "").otherwise(_unescape(found))
-
-
 def write_files(lines: DataFrame, folder: str, lines_per_file: int = LINES_PER_FILE) -> None:
     """Lay a table of extract lines out as CSV files in a new folder, such that :func:`read_lines` restores it.
 
@@ -116,8 +117,7 @@ def _split_fields(lines: DataFrame) -> DataFrame:
 
 
 def _headers(lines: DataFrame) -> DataFrame:
-    first_lines = lines.where("line_no = 1").groupBy("file_id").agg(F.max("line_text").alias("line_text"))
-    return _split_fields(first_lines).selectExpr("file_id", "fields AS header")
+    return _split_fields(lines.where("line_no = 1")).selectExpr("file_id", "fields AS header")
 
 
 def _names_of(kind: str) -> str:

@@ -14,7 +14,9 @@ def test_pairs_survive_a_round_trip_through_csv(spark, awkward_dir):
     lines = small_table(spark, [(1, no, "all", text) for no, text in enumerate(texts, 1)], TABLE_SCHEMAS["extract_lines"])
     accepted, rejected = sort_records(lines)
     assert rejected.isEmpty()
-    assert_same_rows(accepted.drop("extract_name", "file_id", "line_no", "price_coeff"), read_pairs(spark, awkward_dir))
+    # An empty field means null, so empty text is the one value that CSV cannot carry.
+    expected = read_pairs(spark, awkward_dir).replace("", None)
+    assert_same_rows(accepted.drop("extract_name", "file_id", "line_no", "price_coeff"), expected)
 
 
 def test_lines_keep_their_numbers_in_files_that_are_cut_and_split(spark, awkward_dir, out, either_size):
