@@ -87,7 +87,8 @@ WITHIN_TOLERANCE = Baseline("mean", max_area_diff=6)
 def with_differences(pairs: DataFrame, wanted: Sequence[str]) -> DataFrame:
     """Add those of the ``wanted`` object-to-analog differences that the pairs do not have yet."""
     present = pairs.columns
-    return pairs.withColumns({name: diff for name, diff in differences().items() if name in wanted and name not in present})
+    missing = {name: diff for name, diff in differences().items() if name in wanted and name not in present}
+    return pairs.withColumns(missing)
 
 
 def tie_breaks(pairs: DataFrame) -> list[str]:

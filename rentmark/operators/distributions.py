@@ -70,7 +70,8 @@ def date_histogram(rows: DataFrame, column: str, bins: int = DATE_BINS) -> DataF
     """Count rows in equal bins of whole days between the first and last date of a time column."""
     days = checkpoint(value_counts(rows.where(F.isnotnull(column)), F.expr(f"date({column}) AS day")))
     first, last = days.selectExpr("coalesce(unix_date(min(day)), 0)", "coalesce(unix_date(max(day)), 0)").first()
-    bin_no = f"least((unix_date(day) - ({first})) * {bins} div {last - first}, {bins - 1})" if last > first else bins - 1
+    elapsed = f"(unix_date(day) - ({first}))"
+    bin_no = f"least({elapsed} * {bins} div {last - first}, {bins - 1})" if last > first else bins - 1
     counts = days.groupBy(F.expr(f"int({bin_no}) AS bin_no")).agg(
         F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.sum("n").alias("n_rows")
     )

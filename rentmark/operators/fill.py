@@ -75,7 +75,7 @@ def fit_policy_table(flats: DataFrame, policies: DataFrame) -> DataFrame:
     fitted = fit_rules(flats, [FillRule.parse(entry.attribute_name, entry.treatment) for entry in entries])
     return small_table(
         flats.sparkSession,
-        [{**fit, "policy_name": row.policy_name, "fill_number": fit["fill_value"]} for row, fit in zip(entries, fitted)],
+        [{**row.asDict(), **fit, "fill_number": fit["fill_value"]} for row, fit in zip(entries, fitted)],
         "policy_name string, attribute_name string, method string, fill_number double, fill_text string, "
         "n_missing bigint",
     )

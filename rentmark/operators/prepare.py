@@ -107,7 +107,8 @@ def backfill_audit(pairs: DataFrame, policy: FillPolicy = BASELINE_POLICY) -> Da
     filled = statistics.fill(flats.withColumn("in_listing", F.expr(presence(""))))
     known = Lookup(filled.selectExpr("offer_id", "in_listing", f"{presence('')} AS in_policy"), "offer_id")
     sides = ", ".join(f"'{side}', {prefix}offer_id, {presence(prefix)}" for side, prefix in SIDES.items())
-    own = pairs.selectExpr(f"stack(2, {sides}) AS (side, offer_id, in_row)").groupBy("side", "offer_id", "in_row").count()
+    rows = pairs.selectExpr(f"stack(2, {sides}) AS (side, offer_id, in_row)")
+    own = checkpoint(rows.groupBy("side", "offer_id", "in_row").count())
     patterns = known.attach(own).groupBy("side", "in_row", "in_listing", "in_policy").agg(F.sum("count").alias("n"))
 
     sources = ["n_present", "n_from_listing", "n_from_policy", "n_still_null"]

@@ -34,7 +34,7 @@ def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], k: in
 
 
 def greatest_rows(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Each key's greatest row by ``order``, null being lowest. As in :func:`first_rows`, map tasks send one row each."""
+    """Each key's greatest row by ``order``, null being lowest. A map task shuffles only its own greatest per key."""
     descending = ", ".join(f"{name} DESC NULLS LAST" for name in order)
     numbered = rows.selectExpr("*", f"row_number() OVER (PARTITION BY {key} ORDER BY {descending}) AS place")
     return numbered.where("place = 1").drop("place")

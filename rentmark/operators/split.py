@@ -89,7 +89,9 @@ def with_shuffled_split(pairs: DataFrame, seed: int = SEED) -> DataFrame:
 
 def split_sizes(labelled: DataFrame) -> DataFrame:
     """Rows and objects per split."""
-    sizes = labelled.groupBy("split").agg(F.count("*").alias("n_rows"), F.count_distinct("a_offer_id").alias("n_objects"))
+    sizes = labelled.groupBy("split").agg(
+        F.count("*").alias("n_rows"), F.count_distinct("a_offer_id").alias("n_objects")
+    )
     return complete(sizes, {"split": SPLITS}, zeros=["n_rows", "n_objects"])
 
 

@@ -77,7 +77,10 @@ def error_by_segment(estimates: DataFrame, pairs: DataFrame) -> DataFrame:
     objects = canonical_flats(pairs, ["region", "rooms"], objects_only=True).withColumnRenamed("offer_id", "a_offer_id")
     errors = estimates.join(objects, "a_offer_id").selectExpr(
         "pct_error AS value",
-        "stack(3, 'region', region, 'rooms', string(rooms), 'month', left(string(seen_at), 7)) AS (segment_by, segment)",
+        "stack(3, 'region', region, 'rooms', string(rooms), 'month', left(string(seen_at), 7)) "
+        "AS (segment_by, segment)",
     )
     segments = ranked_values(errors, ["segment_by", "segment"]).groupBy("segment_by", "segment")
-    return segments.agg(F.sum("n").alias("n_scored"), weighted_mean().alias("mape"), quantile(0.5).alias("median_error"))
+    return segments.agg(
+        F.sum("n").alias("n_scored"), weighted_mean().alias("mape"), quantile(0.5).alias("median_error")
+    )

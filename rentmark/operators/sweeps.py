@@ -100,7 +100,10 @@ def _nearest_estimates(pairs: DataFrame, rules: Mapping[int, Baseline]) -> DataF
     ).withColumn("analogs_num", F.explode("steps"))
     wanted = small_table(
         pairs.sparkSession,
-        [(no, orderings.index(rule.sort_by), rule.analogs_num, reducers.index(rule.reducer)) for no, rule in rules.items()],
+        [
+            (number, orderings.index(rule.sort_by), rule.analogs_num, reducers.index(rule.reducer))
+            for number, rule in rules.items()
+        ],
         "rule_no int, ordering int, analogs_num int, reducer_no int",
     )
     estimates = prefixes.join(F.broadcast(wanted), ["ordering", "analogs_num"])
@@ -170,5 +173,5 @@ def tightest_tolerance(coverage: DataFrame, required: float = REQUIRED_COVERAGE)
 def worst_matched(gaps: DataFrame, count: int) -> DataFrame:
     """The ``count`` objects of :func:`nearest_area_gaps` whose closest analog is farthest away, numbered from 1."""
     worst = gaps.where("min_area_diff IS NOT NULL").orderBy(F.desc("min_area_diff"), "a_offer_id").limit(count)
-    in_order = worst.selectExpr("sort_array(collect_list(struct(-min_area_diff, a_offer_id, min_area_diff))) AS objects")
-    return in_order.select(F.posexplode("objects")).selectExpr("pos + 1 AS place", "col.a_offer_id", "col.min_area_diff")
+    in_order = worst.selectExpr("sort_array(collect_list(struct(-min_area_diff, a_offer_id, min_area_diff))) AS worst")
+    return in_order.select(F.posexplode("worst")).selectExpr("pos + 1 AS place", "col.a_offer_id", "col.min_area_diff")

@@ -84,7 +84,7 @@ def study_baselines(
 
 
 def try_pricing_rule(pairs: DataFrame, out: str, coefficient: Column, analogs_num: int = ANALOGS_NUM) -> DataFrame:
-    """Store the ``estimates`` of a per-pair correction rule, and their ``mape`` by the measure that all models share."""
+    """Store the ``estimates`` of a per-pair correction rule, and their ``mape`` by the measure of all models."""
     estimates = store.save(estimate_by_rule(pairs, coefficient, analogs_num), f"{out}/estimates")
     store.save(mape(estimates), f"{out}/mape")
     return estimates

@@ -20,7 +20,13 @@ def nearest_analogs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight comparables closest in area to each object: the evidence behind its estimate."""
     nearest = baseline.Baseline(analogs_num=8, sort_by=baseline.BY_AREA).select(read_pairs(spark, data_dir))
     return nearest.selectExpr(
-        "a_offer_id", "int(place) AS b_offer_id_num", "a_price", "b_offer_id", "b_valid_from", "b_price", "area_total_diff"
+        "a_offer_id",
+        "int(place) AS b_offer_id_num",
+        "a_price",
+        "b_offer_id",
+        "b_valid_from",
+        "b_price",
+        "area_total_diff",
     )
 
 
@@ -57,7 +63,8 @@ def estimate_area_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the all-analog baseline's percentage errors are distributed over the train objects."""
-    errors = train_errors(read_pairs(spark, data_dir)).selectExpr("split", f"round(pct_error, {MAPE_DECIMALS}) AS value")
+    estimates = train_errors(read_pairs(spark, data_dir))
+    errors = estimates.selectExpr("split", f"round(pct_error, {MAPE_DECIMALS}) AS value")
     return histograms(errors, "split", {"train": ERROR_RANGE}).drop("split").withColumnRenamed("n", "n_estimates")
 
 

@@ -29,7 +29,7 @@ SELECT policy_name, attribute_name, method,
         WHEN method = 'ratio' THEN (SELECT kitchen_area FROM fill_values)
         WHEN method = 'constant' THEN if(kind = 'BOOLEAN', (treatment = 'True')::DOUBLE, try_cast(treatment AS DOUBLE))
     END AS fill_number,
-    CASE WHEN kind = 'VARCHAR' THEN CASE method WHEN 'mode' THEN text WHEN 'constant' THEN treatment END END AS fill_text,
+    if(kind = 'VARCHAR', CASE method WHEN 'mode' THEN text WHEN 'constant' THEN treatment END, NULL) AS fill_text,
     n_missing
 FROM resolved
 LEFT JOIN attribute_modes USING (attribute_name)

@@ -155,6 +155,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
     records = Lookup(layouts, "file_id").attach(spread(lines).where("line_no != 1 AND line_text != ''"))
     cell = f"if(get(fields, at) IN {NULL_MARKERS}, NULL, get(fields, at))"
+    columns = [
+        f"{kind}_values[{index}] AS {name}"
+        for kind, names in _COLUMNS_OF_TYPE.items()
+        for index, name in enumerate(names)
+    ]
     typed = (
         _split_fields(records)
         .selectExpr(
@@ -166,7 +171,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .selectExpr("*", *[f"{_values_of(kind)} AS {kind}_values" for kind in _COLUMNS_OF_TYPE])
         .selectExpr(
             *lines.columns,
-            *[f"{kind}_values[{_COLUMNS_OF_TYPE[kind].index(name)}] AS {name}" for name, kind in RAW_PAIR_TYPES.items()],
+            *columns,
             "defect",
             f"coalesce({', '.join(map(_first_unreadable, _READERS))}) AS bad_column",
         )
@@ -202,7 +207,8 @@ def audit_files(lines: DataFrame) -> DataFrame:
     tests = ["true", *[f"reason = '{reason}'" for reason in REASONS], "reason IS NULL"]
     outcomes = parse_lines(lines).groupBy("file_id")
     outcomes = outcomes.agg(*[F.expr(f"count_if({test}) AS {name}") for name, test in zip(counts, tests)])
-    files = lines.select("file_id").distinct().join(outcomes, "file_id", "left").join(_headers(lines), "file_id", "left")
+    files = lines.select("file_id").distinct().join(outcomes, "file_id", "left")
+    files = files.join(_headers(lines), "file_id", "left")
     known, header = F.lit(list(RAW_PAIR_TYPES)), F.expr("coalesce(header, array())")
     return files.fillna(0, counts).select(
         "file_id",

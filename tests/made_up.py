@@ -53,7 +53,8 @@ def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
 
 def pair(object_: dict, analog: dict, valued: datetime | None, valid_from: datetime | None = None, **more) -> dict:
     """A raw pair row from two listings."""
-    sides = {f"a_{name}": value for name, value in object_.items()} | {f"b_{name}": value for name, value in analog.items()}
+    sides = {f"a_{name}": value for name, value in object_.items()}
+    sides |= {f"b_{name}": value for name, value in analog.items()}
     sides["a_target"] = sides.pop("a_price", None)
     return {**sides, "a_actual_dt": valued, "b_valid_from": valid_from, **more}
 
@@ -76,7 +77,8 @@ def awkward_pairs(generator: random.Random, n_rows: int, n_listings: int) -> lis
         return {"offer_id": 2**40 + offer_id, **{name: maybe(generator.choice(pool)) for name, pool in pools.items()}}
 
     def moment(first_day: int) -> datetime | None:
-        return maybe(START + timedelta(days=first_day + generator.choice([0, 0, 0, 40]), hours=generator.choice([0, 23])))
+        day = first_day + generator.choice([0, 0, 0, 40])
+        return maybe(START + timedelta(days=day, hours=generator.choice([0, 23])))
 
     rows = []
     for _ in range(n_rows):
@@ -113,7 +115,8 @@ def awkward_lines(generator: random.Random) -> list[dict]:
         numbered = dict(enumerate([csv_line(header), *([] if file_id == 5 else texts)], start=1))
         numbered.pop(1 if file_id == 4 else 9, None)
         extract = ["pairs_april", "pairs 100%/май+"][file_id % 2]
-        lines += [{"file_id": file_id, "line_no": no, "extract_name": extract, "line_text": text} for no, text in numbered.items()]
+        file = {"file_id": file_id, "extract_name": extract}
+        lines += [{**file, "line_no": line_no, "line_text": text} for line_no, text in numbered.items()]
     generator.shuffle(lines)
     return lines
 
@@ -141,7 +144,9 @@ def awkward_tables() -> dict[str, list[dict]]:
     config_columns = ("config_id", "agg_function", "analogs_num", "max_area_total_diff", "sort_by")
     return {
         "analog_pairs": awkward_pairs(generator, 500, 80),
-        "pair_arrivals": [{**row, "delivered_at": generator.choice(deliveries)} for row in awkward_pairs(generator, 150, 120)],
+        "pair_arrivals": [
+            {**row, "delivered_at": generator.choice(deliveries)} for row in awkward_pairs(generator, 150, 120)
+        ],
         "extract_lines": awkward_lines(generator),
         "fill_policies": [
             {"policy_name": f"policy_{number}", "attribute_name": name, "treatment": treatment}

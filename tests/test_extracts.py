@@ -11,7 +11,8 @@ from tests.support import assert_same_rows, settings
 def test_pairs_survive_a_round_trip_through_csv(spark, awkward_dir):
     raw = read_table(spark, awkward_dir, "analog_pairs")
     texts = [csv_line(raw.columns), *[csv_line(row) for row in raw.collect()]]
-    lines = small_table(spark, [(1, no, "all", text) for no, text in enumerate(texts, 1)], TABLE_SCHEMAS["extract_lines"])
+    numbered = [(1, line_no, "all", text) for line_no, text in enumerate(texts, 1)]
+    lines = small_table(spark, numbered, TABLE_SCHEMAS["extract_lines"])
     accepted, rejected = sort_records(lines)
     assert rejected.isEmpty()
     # An empty field means null, so empty text is the one value that CSV cannot carry.
@@ -31,7 +32,8 @@ def test_a_folder_is_loaded_by_each_files_header_and_a_rerun_doubles_nothing(spa
     folder = tmp_path / "new extracts"
     folder.mkdir()
     # Made-up files; lines 4 to 7 of the first are broken on purpose.
-    (folder / "april.csv").write_bytes(b'a_offer_id,b_offer_id,a_target\r\n1,2,50\r\n\r\n1,2\r\n1,2,x\r\n,2,5\r\n1,2,"5\r\n')
+    april = ["a_offer_id,b_offer_id,a_target", "1,2,50", "", "1,2", "1,2,x", ",2,5", '1,2,"5']
+    (folder / "april.csv").write_bytes("\r\n".join(april).encode())
     (folder / "may.csv.gz").write_bytes(gzip.compress(b'b_price,"b_offer_id",a_offer_id,a_target\n40,4.0,3,1e2'))
     load_folder(spark, str(folder), out)
     pairs = load_folder(spark, str(folder), out)
@@ -39,7 +41,8 @@ def test_a_folder_is_loaded_by_each_files_header_and_a_rerun_doubles_nothing(spa
     assert len(pairs.columns) == 76
     shown = pairs.select("line_no", "a_offer_id", "b_offer_id", "a_price", "price_coeff")
     assert sorted(map(tuple, shown.collect())) == [(2, 1, 2, 50, None), (2, 3, 4, 100, 2.5)]
-    quarantine = store.load(spark, f"{out}/quarantine").select("extract_name", "line_no", "reason", "detail", "line_text")
+    quarantine = store.load(spark, f"{out}/quarantine")
+    quarantine = quarantine.select("extract_name", "line_no", "reason", "detail", "line_text")
     assert sorted(map(tuple, quarantine.collect())) == [
         ("april", 4, "malformed", "2 fields, but the header has 3", "1,2"),
         ("april", 5, "bad_value", "unreadable a_target", "1,2,x"),

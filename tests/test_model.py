@@ -31,7 +31,8 @@ SHORT = BoostingParams(max_rounds=8, learning_rate=0.4)
 @pytest.fixture(scope="module")
 def market_dir(tmp_path_factory):
     unseen = {"a_region": "Юг", "b_house_guid": "house-new", "a_source": 9, "delivered_at": made_up.START}
-    tables = {"analog_pairs": made_up.market(400), "pair_arrivals": [row | unseen for row in made_up.market(60, seed=9)]}
+    arrivals = [row | unseen for row in made_up.market(60, seed=9)]
+    tables = {"analog_pairs": made_up.market(400), "pair_arrivals": arrivals}
     return made_up.write_tables(tmp_path_factory.mktemp("market"), tables)
 
 
@@ -167,7 +168,8 @@ def test_the_stream_scores_each_row_once_as_a_batch_would(spark, market_dir, tra
         stream = arriving_pairs(spark, table_path(market_dir, "pair_arrivals"))
         start_scoring(stream, f"{trained}/model", out).awaitTermination()
     scored = store.load(spark, f"{out}/scored_pairs")
-    assert_same_rows(scored, Pricer.load(spark, f"{trained}/model").score(read_arrivals(spark, market_dir), "delivered_at"))
+    pricer = Pricer.load(spark, f"{trained}/model")
+    assert_same_rows(scored, pricer.score(read_arrivals(spark, market_dir), "delivered_at"))
     assert all(math.isfinite(row.correction_coeff) for row in scored.collect())
 
 
@@ -190,7 +192,8 @@ def test_the_backtest_trains_on_the_past_only(pairs, out):
 
 def test_variants_differ_in_rows_and_features_but_not_in_test_objects(spark, pairs, out):
     shortened = {
-        name: replace(variant, params=replace(variant.params, max_rounds=3)) for name, variant in STANDARD_VARIANTS.items()
+        name: replace(variant, params=replace(variant.params, max_rounds=3))
+        for name, variant in STANDARD_VARIANTS.items()
     }
     rows = {row.variant_name: row for row in corrections.compare_model_variants(pairs, out, shortened).collect()}
     assert [rows[name].n_features for name in STANDARD_VARIANTS] == [78] * 5 + [40]

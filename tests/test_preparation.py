@@ -19,14 +19,16 @@ APRIL, MAY = datetime(2023, 4, 1), datetime(2023, 5, 1)
 
 
 def test_gaps_are_filled_from_the_listing_first_and_then_by_policy(spark):
-    columns = "a_offer_id a_area_total a_living_area a_quality b_offer_id b_valid_from b_area_total b_living_area b_quality"
+    columns = "a_offer_id a_area_total a_living_area a_quality "
+    columns += "b_offer_id b_valid_from b_area_total b_living_area b_quality"
     rows = [
         (1, 40, 20, 2, 11, APRIL, 60, 30, None),
         (2, 80, None, None, 1, MAY, 40, None, 5),
         (2, 80, None, None, 11, MAY, 60, 45, 4),
     ]
     filled = baseline_pairs(make_pairs(spark, [dict(zip(columns.split(), row)) for row in rows]))
-    shown = filled.orderBy("a_offer_id", "b_offer_id").select("a_living_area", "a_quality", "b_living_area", "b_quality")
+    in_order = filled.orderBy("a_offer_id", "b_offer_id")
+    shown = in_order.select("a_living_area", "a_quality", "b_living_area", "b_quality")
     assert list(map(tuple, shown.collect())) == [(20, 2, 30, 4), (50, 3, 20, 5), (50, 3, 45, 4)]
 
 
@@ -75,7 +77,8 @@ def test_splits_round_down_and_hold_every_row_once(spark, n_objects, sizes):
     parts = TimeSplit(pairs).parts(pairs)
     assert [parts[name].count() for name in SPLITS] == [2 * size for size in sizes]
     assert {row.a_offer_id for row in parts["test"].collect()} == set(range(sizes[2]))
-    shuffled = Counter(split for _, split in {(row.a_offer_id, row.split) for row in with_shuffled_split(pairs).collect()})
+    objects = with_shuffled_split(pairs).select("a_offer_id", "split").distinct()
+    shuffled = Counter(row.split for row in objects.collect())
     assert [shuffled[name] for name in SPLITS] == sizes
 
 

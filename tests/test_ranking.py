@@ -20,7 +20,8 @@ def skewed():
     """A hot key with a long run of copies, a hot null key, single-row keys and null values."""
     generator = random.Random(3)
     rows = [("hot", float(generator.randrange(-20, 90))) for _ in range(300)] + [("hot", 5.0)] * 200
-    rows += [(None, generator.random()) for _ in range(80)] + [("hot", None), ("empty", None), ("two", 1.0), ("two", 2.0)]
+    rows += [(None, generator.random()) for _ in range(80)]
+    rows += [("hot", None), ("empty", None), ("two", 1.0), ("two", 2.0)]
     return rows + [(f"key-{number}", float(number)) for number in range(20)]
 
 
@@ -45,7 +46,8 @@ def test_quantiles_equal_numpy(spark, skewed, either_size):
 def test_rows_are_numbered_without_gaps_and_nulls_last(spark, skewed, either_size):
     with settings(spark, MANY_TASKS):
         found = number_rows(small_table(spark, skewed, "key string, value double"), ["key"], ["value"]).collect()
-    expected = [(key, value, place) for key, values in groups_of(skewed).items() for place, value in enumerate(values, 1)]
+    groups = groups_of(skewed).items()
+    expected = [(key, value, place) for key, values in groups for place, value in enumerate(values, 1)]
     assert Counter(map(tuple, found)) == Counter(expected)
 
 
@@ -81,7 +83,7 @@ def test_a_whole_table_is_numbered_in_order(spark, n_rows):
 
 
 def test_summary_of_known_values_and_of_none(spark):
-    values = small_table(spark, [("x", float(value)) for value in (10, 20, 30, 40, 50, 200)], "name string, value double")
+    values = small_table(spark, [("x", value) for value in (10, 20, 30, 40, 50, 200)], "name string, value double")
     summary = {row.name: row for row in summarize(values, "name", ["x", "absent"]).collect()}
     known, absent = summary["x"], summary["absent"]
     assert (known.q1, known.median_value, known.q3, known.low_fence, known.high_fence) == (22.5, 35, 47.5, -15, 85)

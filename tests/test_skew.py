@@ -7,7 +7,8 @@ from tests.support import AS_IF_HUGE, assert_same_rows, plan_of, settings
 
 def facts(spark):
     """Half of the rows are copies of one row, and a quarter have no key."""
-    return spark.range(0, 8000, 1, 16).selectExpr("CASE WHEN id % 2 = 0 THEN 7 WHEN id % 4 = 1 THEN id % 500 END AS key")
+    key = "CASE WHEN id % 2 = 0 THEN 7 WHEN id % 4 = 1 THEN id % 500 END AS key"
+    return spark.range(0, 8000, 1, 16).selectExpr(key)
 
 
 def names(spark):

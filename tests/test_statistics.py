@@ -118,7 +118,7 @@ def test_sketched_census_is_within_five_percent(spark):
 
 def test_bootstrap_agrees_with_plain_resampling_however_it_is_partitioned(spark):
     generator = np.random.default_rng(6)
-    days = {"skewed": generator.lognormal(11, 1, 60).round(-4), "constant": np.full(40, 0.1), "single": np.array([-7.0])}
+    days = {"skewed": generator.lognormal(11, 1, 60).round(-4), "constant": [0.1] * 40, "single": [-7.0]}
     rows = [(side, date(2023, 5, 1), value) for side, values in days.items() for value in values]
     prices = small_table(spark, rows, "side string, valued_on date, value double")
     intervals = bootstrap_intervals(prices).toArrow()
@@ -141,7 +141,7 @@ def test_hashed_split_has_the_stated_chances(spark, first_id):
 def test_random_splits_equal_a_count_by_hand(spark, awkward_dir):
     draws = {"of_object": hashed_split("a_offer_id"), "of_pair": hashed_split("a_offer_id", "b_offer_id")}
     rows = read_pairs(spark, awkward_dir).withColumns(draws).select("a_offer_id", *draws).toPandas()
-    by_object = {(row.a_offer_id, row.split): row.n_rows for row in splits.random_object_split(spark, awkward_dir).collect()}
+    by_object = {row[:2]: row.n_rows for row in splits.random_object_split(spark, awkward_dir).collect()}
     assert by_object == rows.groupby(["a_offer_id", "of_object"]).size().to_dict()
     assert len(by_object) == rows.a_offer_id.nunique()
     objects = rows.groupby("of_pair").a_offer_id.agg(list)
