@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 # Attributes whose object-to-analog difference says how alike two listings are.
 SIMILARITY_ATTRIBUTES = ("area_total", "repair_class_id", "quality_class_id", "quality")
+# All that the baseline reads of a listing.
+COMPARED_ATTRIBUTES = ("price", *SIMILARITY_ATTRIBUTES)
 
 
 def difference(attribute: str) -> Column:
@@ -14,7 +16,7 @@ def difference(attribute: str) -> Column:
 
 def differences() -> dict[str, Column]:
     """``price_diff`` and one ``<attribute>_diff`` for each similarity attribute."""
-    return {f"{name}_diff": difference(name) for name in ("price", *SIMILARITY_ATTRIBUTES)}
+    return {f"{name}_diff": difference(name) for name in COMPARED_ATTRIBUTES}
 
 
 def price_ratio() -> Column:

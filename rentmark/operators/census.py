@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from rentmark.functions.pricing import percent
 from rentmark.operators.quantiles import value_counts
 from rentmark.sources.scratch import checkpoint
+from rentmark.sources.tables import small_table
 
 # 2^14 registers: a standard error of 0.8 percent for at most 16 KB per sketch.
 SKETCH_BITS = 14
+SKETCH_MERGE_GROUPS = 256
 
 
 def null_profile(table: DataFrame) -> DataFrame:
@@ -57,12 +59,17 @@ def pair_census(pairs: DataFrame) -> DataFrame:
 def sketched_census(pairs: DataFrame) -> DataFrame:
     """Exact rows and estimated distinct listings and pairs, per month and for 'all'. Only sketches are shuffled."""
     counted = {"objects": "a_offer_id", "analogs": "b_offer_id", "pairs": "xxhash64(a_offer_id, b_offer_id)"}
-    months = pairs.groupBy(F.expr("trunc(date(a_actual_dt), 'month') AS month")).agg(
+    month = F.expr("trunc(date(a_actual_dt), 'month') AS month")
+    # Sketches are merged in two levels, so that no task receives one from every split of a huge table.
+    in_merge_groups = pairs.withColumn("merge_group", F.spark_partition_id() % SKETCH_MERGE_GROUPS)
+    months = in_merge_groups.groupBy(month, "merge_group").agg(
         F.count("*").alias("n_rows"),
         *[F.hll_sketch_agg(F.expr(value), SKETCH_BITS).alias(name) for name, value in counted.items()],
     )
+    even_if_empty = small_table(pairs.sparkSession, [("all", 0)], "period_name string, n_rows bigint")
     periods = (
         months.selectExpr("*", "explode(array(coalesce(left(string(month), 7), 'unknown'), 'all')) AS period_name")
+        .unionByName(even_if_empty, allowMissingColumns=True)
         .groupBy("period_name")
         .agg(F.sum("n_rows").alias("n_rows"), *[F.hll_union_agg(name).alias(name) for name in counted])
     )

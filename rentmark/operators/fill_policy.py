@@ -1,7 +1,7 @@
 """Fill policies: what to do about the missing values of each attribute."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from rentmark.schema import ATTRIBUTE_TYPES, ATTRIBUTES
@@ -81,36 +81,54 @@ class FillPolicy:
         """The attributes whose nulls the policy fills, in column order."""
         return sorted((rule.attribute for rule in self.rules if rule.fills), key=ATTRIBUTES.index)
 
+    def only(self, attributes: Collection[str]) -> "FillPolicy":
+        """A copy that drops all other attributes, so that a job does not fit and join what it will never read."""
+        return FillPolicy({name: treatment for name, treatment in self.treatments.items() if name in attributes})
+
     def changed(self, **treatments: object) -> "FillPolicy":
         """A copy with some treatments replaced."""
         return FillPolicy({**self.treatments, **treatments})
 
 
-# The treatments chosen in the attribute study, each with the attributes that it applies to.
-_BASELINE_TREATMENTS = {
-    "keep": (
-        "offer_id",
-        "price",
-        "n_photos",
-        "source",
-        "house_guid",
-        "house_lat",
-        "house_lon",
-        "floor",
-        "rooms",
-        "area_total",
-        "region",
-        "amenities",
-        "infrastructure",
-    ),
-    "delete": ("renovation", "built_year_fillna_own", "wall_material_fillna_own", "commission", "communal_payments"),
-    "mean": ("repair_class_id", "quality_class_id", "quality", "flat_class_mean", GROUP_FILLED, "deposit"),
-    "median": ("built_year_fillna_sim_low",),
-    "mode": ("entrance_count", "elevators_count", "floors_fillna_own", GROUP_KEY, "ceiling_height_fillna_own"),
-    "change": AREA_PARTS,
-    "0": ("balconies", "loggias"),
-    "True": ("haggle",),
-}
-BASELINE_POLICY = FillPolicy({name: treatment for treatment, names in _BASELINE_TREATMENTS.items() for name in names})
+# The treatment of each attribute, as chosen in the attribute study. 'change' fills an area by its share.
+BASELINE_POLICY = FillPolicy(
+    {
+        "offer_id": "keep",
+        "price": "keep",
+        "n_photos": "keep",
+        "source": "keep",
+        "house_guid": "keep",
+        "house_lat": "keep",
+        "house_lon": "keep",
+        "floor": "keep",
+        "rooms": "keep",
+        "renovation": "delete",
+        "repair_class_id": "mean",
+        "quality_class_id": "mean",
+        "quality": "mean",
+        "balconies": "0",
+        "loggias": "0",
+        "area_total": "keep",
+        "living_area": "change",
+        "kitchen_area": "change",
+        "built_year_fillna_own": "delete",
+        "built_year_fillna_sim_low": "median",
+        "entrance_count": "mode",
+        "elevators_count": "mode",
+        "floors_fillna_own": "mode",
+        "wall_material_fillna_own": "delete",
+        "wall_material_fillna_sim_low": "mode",
+        "ceiling_height_fillna_own": "mode",
+        "flat_class_mean": "mean",
+        "is_apartment_mean": "mean",
+        "region": "keep",
+        "amenities": "keep",
+        "infrastructure": "keep",
+        "commission": "delete",
+        "deposit": "mean",
+        "haggle": "True",
+        "communal_payments": "delete",
+    }
+)
 # The model has the finer quality score, so it does without the two assessed classes.
 CORRECTIONS_POLICY = BASELINE_POLICY.changed(repair_class_id="delete", quality_class_id="delete")

@@ -10,7 +10,7 @@ from rentmark.functions.keywords import LIST_ATTRIBUTES, packed_flags, unpacked_
 from rentmark.functions.pricing import differences, price_ratio
 from rentmark.operators.caps import NO_CAPS, Caps
 from rentmark.operators.fill import FillStatistics
-from rentmark.operators.fill_policy import BASELINE_POLICY, CORRECTIONS_POLICY, GROUP_KEY, FillPolicy
+from rentmark.operators.fill_policy import BASELINE_POLICY, CORRECTIONS_POLICY, GROUP_FILLED, GROUP_KEY, FillPolicy
 from rentmark.operators.flats import canonical_flats
 from rentmark.operators.reports import complete
 from rentmark.operators.skew import Lookup, spread
@@ -24,7 +24,7 @@ def fit_flats(pairs: DataFrame, policy: FillPolicy, wanted: Sequence[str] = ())
 
     The flats hold the attributes that filling needs, and any others that are ``wanted``.
     """
-    needed = [*wanted, *policy.filled, "area_total", GROUP_KEY]
+    needed = [*wanted, *policy.filled, "area_total", *([GROUP_KEY] if GROUP_FILLED in policy.filled else [])]
     flats = checkpoint(canonical_flats(pairs, needed).drop("origin", "seen_at"))
     return flats, FillStatistics.fit(flats, policy)
 

@@ -47,8 +47,8 @@ def price_populations(pairs: DataFrame) -> DataFrame:
 
 def train_errors(pairs: DataFrame) -> DataFrame:
     """The scored all-analog estimates of the train objects."""
-    estimates = TimeSplit(pairs).label_objects(MEAN_OF_ALL.estimate(pairs))
-    return estimates.where("split = 'train' AND pct_error IS NOT NULL")
+    train = TimeSplit(pairs).parts(pairs)["train"]
+    return MEAN_OF_ALL.estimate(train, "split").where("pct_error IS NOT NULL")
 
 
 def outlying_listings(pairs: DataFrame) -> DataFrame:

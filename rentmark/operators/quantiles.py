@@ -15,8 +15,8 @@ from rentmark.sources.scratch import checkpoint
 
 QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
 FENCE_WIDTH = 1.5
-# A sketch of this accuracy misses a quantile's position by at most one ten-thousandth of the values.
-SKETCH_ACCURACY = 10_000
+# A sketch of this accuracy misses a quantile's position by at most 0.04 percent of the values.
+SKETCH_ACCURACY = 2_500
 
 
 def value_counts(rows: DataFrame, *columns: Column | str, name: str = "n") -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rentmark.concurrency import together
+from rentmark.functions.pricing import COMPARED_ATTRIBUTES
 from rentmark.operators.baseline import MEAN_BY_QUALITY_CLASS, Baseline, mape
 from rentmark.operators.fill_policy import BASELINE_POLICY, FillPolicy
 from rentmark.operators.prepare import baseline_pairs
@@ -32,7 +33,7 @@ def estimate_from_extracts(
     lines: DataFrame, out: str, baseline: Baseline = MEAN_BY_QUALITY_CLASS, policy: FillPolicy = BASELINE_POLICY
 ) -> DataFrame:
     """Load, prepare and price extracts. Adds ``estimates``, which is returned, and ``mape`` per split."""
-    prepared = baseline_pairs(load_lines(lines, out), policy)
+    prepared = baseline_pairs(load_lines(lines, out), policy.only(COMPARED_ATTRIBUTES))
     estimates = store.save(baseline.estimate(prepared, "split"), f"{out}/estimates")
     store.save(complete(mape(estimates, "split"), {"split": SPLITS}, zeros=["n_scored"]), f"{out}/mape")
     return estimates

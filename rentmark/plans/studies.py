@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentmark.concurrency import together
+from rentmark.functions.pricing import COMPARED_ATTRIBUTES
 from rentmark.operators.baseline import BY_AREA, BY_QUALITY, BY_QUALITY_CLASS, MEAN_OF_ALL, TIE_BREAKS, Baseline, mape
 from rentmark.operators.caps import NO_CAPS, Caps
 from rentmark.operators.census import pair_census
@@ -63,7 +64,7 @@ def study_baselines(
 
     Also stores the error at every point of the ``grid``, and the ``coverage`` of every area tolerance.
     """
-    preparation = Preparation(pairs, policy, caps)
+    preparation = Preparation(pairs, policy.only(COMPARED_ATTRIBUTES), caps)
     needed = dict.fromkeys(["split", "a_offer_id", *TIE_BREAKS, *BY_QUALITY_CLASS, *BY_QUALITY])
     prepared = checkpoint(preparation.baseline_pairs().select(*needed))
     scores = score_baselines(prepared, BASELINE_GRID, "study string, value int", ["train", "test"])
@@ -77,7 +78,7 @@ def study_baselines(
         F.expr("max(mape) FILTER (WHERE split = 'test') AS test_mape"),
         F.expr("max(n_scored) FILTER (WHERE split = 'test') AS n_test_scored"),
     )
-    best = mark_best(by_setting, "study", "value").where("is_best")
+    best = mark_best(by_setting, "study", "value").where("is_best OR value IS NULL")
     best = best.selectExpr("study", "value AS best_value", "mape AS train_mape", "test_mape", "n_test_scored")
     studies = list(dict.fromkeys(study for study, _ in BASELINE_GRID))
     return store.save(complete(best, {"study": studies}, zeros=["n_test_scored"]), f"{out}/best")

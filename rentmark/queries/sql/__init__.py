@@ -27,6 +27,6 @@ def _statement(name: str, source: str = "analog_pairs") -> str:
     return f"WITH {definitions}\nSELECT * FROM (\n{body})\n"
 
 
-def reference_sql() -> dict[str, str]:
+def sql_statements() -> dict[str, str]:
     """A self-contained statement for each query that has one, over views named like the input tables."""
     return {path.stem: _statement(path.stem) for path in sorted(_FOLDER.glob("*.sql"))}

@@ -20,7 +20,7 @@ WITH studies(study, settings) AS (
         avg(error) FILTER (split = 'test') AS test_mape, count(error) FILTER (split = 'test') AS n
     FROM errors
     GROUP BY study, value
-    HAVING train_mape IS NOT NULL
+    HAVING train_mape IS NOT NULL OR study = 'all'
     QUALIFY row_number() OVER (PARTITION BY study ORDER BY round(train_mape, 6), value) = 1
 )
 SELECT study, value AS best_value, train_mape, test_mape, coalesce(n, 0) AS n_test_scored

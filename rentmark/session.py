@@ -48,6 +48,9 @@ def build_session(master: str | None = None, settings: Mapping[str, object] | No
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.session.timeZone": "UTC",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+            # Jobs here build wide plans and repeat stages, so skip call-site capture and keep compiled code longer.
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "1000",
             **(settings or {}),
         }
     )

@@ -5,11 +5,11 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from rentmark.queries import catalog
-from rentmark.queries.sql import reference_sql
+from rentmark.queries.sql import sql_statements
 from tests.support import AS_IF_HUGE, assert_same_rows, data_dir, duck, plan_of, settings
 
 QUERIES = catalog()
-STATEMENTS = reference_sql()
+STATEMENTS = sql_statements()
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward_as_if_huge"])
