@@ -1,15 +1,20 @@
 """Loading CSV extracts as their files arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rentmark.concurrency import together
 from rentmark.sources.extracts import number_lines, sort_records
 from rentmark.sources.store import StoredTable
+from rentmark.sources.tables import small_table
 from rentmark.streaming.runner import merge_into, start
 
 _COUNTS = ("n_files", "n_loaded", "n_rejected", "n_coeffs")
+_TOTALS_SCHEMA = (
+    "extract_name string, n_files bigint, n_loaded bigint, n_rejected bigint, first_valued timestamp_ntz, "
+    "last_valued timestamp_ntz, mean_price_coeff double"
+)
 
 
 def _add_up(contributions: DataFrame) -> DataFrame:
@@ -56,3 +61,9 @@ def start_ingest(text: DataFrame, out: str, every: str | None = None) -> Streami
         merge_into(f"{out}/totals", _add_up(contributions), tag, "extract_name", _add_up)
 
     return start(text, out, ingest, every)
+
+
+def read_totals(spark: SparkSession, out: str) -> DataFrame:
+    """The running totals of each extract; no rows until the first file has arrived."""
+    totals, no_totals = StoredTable(spark, f"{out}/totals"), small_table(spark, [], _TOTALS_SCHEMA)
+    return totals.read().select(*no_totals.columns) if totals.exists() else no_totals

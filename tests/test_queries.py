@@ -6,6 +6,7 @@ import pytest
 
 from rentmark.queries import catalog
 from rentmark.queries.sql import sql_statements
+from tests import made_up
 from tests.support import AS_IF_HUGE, assert_same_rows, data_dir, duck, plan_of, settings
 
 QUERIES = catalog()
@@ -34,5 +35,13 @@ def test_query_returns_what_its_sql_does(outcomes, name):
         assert slow_operator not in plan
 
 
+def test_every_query_runs_on_empty_tables(spark, tmp_path):
+    folder = made_up.write_tables(tmp_path, {})
+    with ThreadPoolExecutor(6) as pool:
+        sizes = dict(zip(QUERIES, pool.map(lambda query: query(spark, folder).toArrow().num_rows, QUERIES.values())))
+    assert sizes["estimate_mean_all"] == sizes["corrections_model_run"] == sizes["stream_extract_ingest"] == 0
+    assert (sizes["price_histograms"], sizes["split_summary"], sizes["approx_listing_counts"]) == (200, 3, 1)
+
+
 def test_every_query_says_what_it_is_for():
     assert all(query.__doc__ for query in QUERIES.values())
