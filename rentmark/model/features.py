@@ -1,5 +1,6 @@
 """Which columns the model sees, and how they become numbers."""
 
+import re
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -16,6 +17,8 @@ NON_FEATURES = frozenset(
     {"a_offer_id", "b_offer_id", "file_id", "line_no", "split", "delivered_at", *TIME_COLUMNS}
     | {RAW_OBJECT_PRICE, "a_price", "b_price", "price_coeff", "price_diff", "label"}
 )
+# Catches their renamed and derived forms too, should a caller add any to the training table.
+_REVEALING_NAME = re.compile("offer_id|price|target|label")
 
 # The label is a ratio, and a tree needs many splits to rebuild one from its two sides. So the model also gets these
 # attributes as contrasts: sizes as the object's value over the analog's, the others as the object's minus the analog's.
@@ -39,7 +42,7 @@ class FeatureSet:
     categories: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
-        if leaks := sorted(NON_FEATURES.intersection(self.names)):
+        if leaks := [name for name in self.names if name in NON_FEATURES or _REVEALING_NAME.search(name)]:
             raise ValueError(f"these columns identify a row or reveal its label, and cannot be features: {leaks}")
 
     @classmethod

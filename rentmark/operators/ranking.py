@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentmark.operators.skew import hot_keys
+from rentmark.operators.skew import set_hot_apart
 from rentmark.sources.scratch import checkpoint
 from rentmark.sources.tables import small_table
 
@@ -53,13 +53,9 @@ def running_counts(counts: DataFrame, keys: Sequence[str], order: Sequence[str])
 
     Ordinary groups take a plain window. Hot groups are cut into sorted slices that are summed in parallel.
     """
-    hot = hot_keys(counts, keys)
-    if hot is None:
-        return _within_windows(counts, keys, order)
-    hot = F.broadcast(hot.select(F.struct(*keys).alias("_hot")))
-    is_hot = F.struct(*keys) == F.col("_hot")
-    ordinary = _within_windows(counts.join(hot, is_hot, "left_anti"), keys, order)
-    return ordinary.unionByName(_across_slices(counts.join(hot, is_hot, "left_semi"), keys, order))
+    ordinary, hot = set_hot_apart(counts, keys)
+    ranked = _within_windows(ordinary, keys, order)
+    return ranked if hot is None else ranked.unionByName(_across_slices(hot, keys, order))
 
 
 def _within_windows(counts: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -40,6 +40,16 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return None if hot.isEmpty() else hot
 
 
+def set_hot_apart(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, which are safe to shuffle by key, and those of :func:`hot_keys`, if there are any."""
+    hot = hot_keys(rows, keys)
+    if hot is None:
+        return rows, None
+    hot = F.broadcast(hot.select(*[F.col(key).alias(f"_hot_{key}") for key in keys]))
+    is_hot = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
+    return rows.join(hot, is_hot, "left_anti"), rows.join(hot, is_hot, "left_semi")
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a checkpointed or stored table, text included, and say whether it is small enough to broadcast."""
     sizes = [f"{_BYTES_PER_ROW + _BYTES_PER_FIELD * len(table.columns)}L"]

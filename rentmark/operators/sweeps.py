@@ -16,7 +16,9 @@ from rentmark.operators.baseline import ESTIMATE_KEY, Baseline, mape, tie_breaks
 from rentmark.operators.ranking import first_rows, group_limit
 from rentmark.operators.reducers import bounded_aggregate
 from rentmark.operators.reports import complete
+from rentmark.operators.skew import set_hot_apart
 from rentmark.operators.split import SPLITS, TimeSplit
+from rentmark.session import shuffle_partitions
 from rentmark.sources.tables import collect_small, small_table
 
 ANALOG_COUNTS = range(1, 21)
@@ -49,7 +51,7 @@ def score_baselines(
         else:
             estimates.append(rule.estimate(pairs, "split").withColumn("rule_no", F.lit(number)))
     if nearest:
-        estimates.append(_nearest_estimates(pairs, nearest))
+        estimates += [_nearest_estimates(part, nearest) for part in _gathered_by_object(pairs, nearest)]
     if within or not estimates:
         estimates.append(_tolerance_estimates(pairs, within))
 
@@ -68,6 +70,21 @@ def _steps_until_next(step: str, ordered: WindowSpec, last_step: int) -> Column:
     return F.sequence(step, F.lead(step, 1, last_step + 1).over(ordered) - 1).alias("steps")
 
 
+def _gathered_by_object(pairs: DataFrame, rules: Mapping[int, Baseline]) -> list[DataFrame]:
+    """The pairs in parts, such that ranking them in several orders shuffles most rows only once.
+
+    Ordinary objects are gathered before their rows are copied for each order. Hot ones stay where they are, to be
+    cut down to their first rows before they move.
+    """
+    orderings = {rule.sort_by for rule in rules.values()}
+    compared = with_differences(pairs, [name for sort_by in orderings for name in sort_by])
+    if len(orderings) == 1:
+        return [compared]
+    ordinary, hot = set_hot_apart(compared, ["a_offer_id"])
+    gathered = ordinary.repartition(shuffle_partitions(pairs.sparkSession), "a_offer_id")
+    return [gathered] if hot is None else [gathered, hot]
+
+
 def _nearest_estimates(pairs: DataFrame, rules: Mapping[int, Baseline]) -> DataFrame:
     orderings = list(dict.fromkeys(rule.sort_by for rule in rules.values()))
     reducers = list(dict.fromkeys(rule.reducer for rule in rules.values()))
@@ -78,9 +95,7 @@ def _nearest_estimates(pairs: DataFrame, rules: Mapping[int, Baseline]) -> DataF
         for number, sort_by in enumerate(orderings)
     }
     ties = tie_breaks(pairs)
-    candidates = with_differences(pairs, [name for sort_by in orderings for name in sort_by]).select(
-        "split", "a_offer_id", *ties, stacked("ordering", sort_keys)
-    )
+    candidates = pairs.select("split", "a_offer_id", *ties, stacked("ordering", sort_keys))
     # The id leads the keys because Spark sorts fastest when the first key already tells most rows apart.
     kept = first_rows(candidates, ["a_offer_id", "ordering"], [*keys, *ties], most).where("a_price != 0")
 

@@ -70,7 +70,7 @@ def test_training_stops_when_patience_runs_out(errors, expected):
     assert stopping_point(errors, patience=2) == expected
 
 
-@pytest.mark.parametrize("column", ["a_price", "b_price", "price_coeff", "price_diff", "label", "b_offer_id"])
+@pytest.mark.parametrize("column", ["a_price", "price_coeff", "price_diff", "a_price_per_metre", "label", "b_offer_id"])
 def test_revealing_columns_cannot_be_features(column):
     with pytest.raises(ValueError, match=column):
         FeatureSet(("a_rooms", column))
