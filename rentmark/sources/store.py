@@ -42,12 +42,13 @@ class VersionedFolder:
         """The finished writes, oldest first."""
         return self._parse([marker.getParent().getName() for marker in self._glob(f"*/{_MARKER}")])
 
-    def latest(self) -> Commit:
-        """The newest finished write."""
+    def current(self) -> list[Commit]:
+        """The newest full write and all after it. Fails if no write has finished."""
         commits = self.commits()
         if not commits:
             raise FileNotFoundError(f"nothing has been stored in {self.path}")
-        return commits[-1]
+        start = max((index for index, commit in enumerate(commits) if commit.tag == _FULL), default=0)
+        return commits[start:]
 
     def commit(self, write: Callable[[str], None], note: dict, tag: str = _FULL) -> None:
         """Let ``write`` fill a new folder, then mark that folder as finished. ``note`` is kept in the marker."""
@@ -99,7 +100,10 @@ class StoredTable:
         return {commit.tag for commit in self._folder.commits()}
 
     def replace(self, rows: DataFrame, key: Sequence[str] = (), partition_by: Sequence[str] = ()) -> None:
-        """Make ``rows`` the whole table. ``key`` names the columns by which later changes replace rows."""
+        """Make ``rows`` the whole table.
+
+        ``key`` names the columns by which later changes replace rows. ``partition_by`` is for tables that take none.
+        """
         self._write(rows, _FULL, key, partition_by)
 
     def add(self, rows: DataFrame, tag: str, key: Sequence[str] = ()) -> None:
@@ -109,7 +113,7 @@ class StoredTable:
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The current rows. ``narrow`` may drop keys that the caller has no use for, before anything is shuffled."""
-        live = self._live()
+        live = self._folder.current()
         note = self._folder.note(live[-1])
         schema = StructType.fromJson(note["schema"])
 
@@ -129,15 +133,10 @@ class StoredTable:
 
     def compact(self, after_writes: int = 1) -> None:
         """Fold the changes into one full write, if reading needs more than ``after_writes`` folders."""
-        live = self._live()
+        live = self._folder.current()
         if len(live) > after_writes:
             self.replace(self.read(), self._folder.note(live[-1])["key"])
 
-    def _live(self) -> list[Commit]:
-        commits = self._folder.commits() or [self._folder.latest()]
-        start = max((index for index, commit in enumerate(commits) if commit.tag == _FULL), default=0)
-        return commits[start:]
-
     def _write(self, rows: DataFrame, tag: str, key: Sequence[str], partition_by: Sequence[str]) -> None:
         writer = (rows.coalesce(1) if rows.isLocal() else rows).write.partitionBy(*partition_by)
         self._folder.commit(writer.parquet, {"key": list(key), "schema": rows.schema.jsonValue()}, tag)

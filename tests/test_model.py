@@ -8,17 +8,20 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from rentmark.model.boosting import BoostingParams, Trainer, stopping_point
-from rentmark.model.evaluation import holdout_scores, sweep_analog_counts
+from rentmark.model.boosting import BoostingParams, Trainer
+from rentmark.model.evaluation import holdout_scores, monthly_backtest, sweep_analog_counts
 from rentmark.model.features import CategoryEncoder, FeatureSet
 from rentmark.model.permutation import permutation_importance, with_donors
 from rentmark.model.pricer import Pricer
+from rentmark.model.rounds import stopping_point
 from rentmark.model.selection import TOLERANCE, shrinking_steps
 from rentmark.model.tuning import SEARCH_RANGES, Range, draw_trials
 from rentmark.model.variants import STANDARD_VARIANTS
+from rentmark.operators.split import TimeSplit
 from rentmark.plans import corrections
 from rentmark.plans.pricing import price_with_model
 from rentmark.sources import store
+from rentmark.sources.scratch import checkpoint
 from rentmark.sources.tables import read_arrivals, read_pairs, small_table, table_path
 from rentmark.streaming.arrivals import start_scoring
 from rentmark.streaming.runner import arriving_pairs
@@ -121,6 +124,13 @@ def test_the_saved_model_is_that_of_the_best_round(spark, pairs, run, out):
     assert mean_absolute_error(saved, run.table.where("split = 'train'")) == pytest.approx(best.train_mae)
 
 
+def test_the_model_still_learns_when_most_rows_are_copies_of_one(run):
+    train = run.table.where("split = 'train'")
+    copies = train.where("label BETWEEN 0.9 AND 1.1").limit(1).withColumn("copy", F.expr("explode(sequence(1, 5000))"))
+    model = Trainer(train.union(checkpoint(copies.drop("copy"))), run.val).fit(SHORT)
+    assert model.val_mae < run.val.selectExpr("avg(abs(label - 1))").first()[0] * 0.75
+
+
 def test_missing_labels_leave_a_usable_model(run):
     nothing = run.val.limit(0)
     _, curve = Trainer(run.val, nothing).fit_with_curve(replace(SHORT, max_rounds=2))
@@ -190,6 +200,13 @@ def test_the_backtest_trains_on_the_past_only(pairs, out):
         assert row.mape < row.baseline_mape
 
 
+def test_the_last_months_labels_change_nothing_in_the_backtest(pairs, run):
+    split, brief = TimeSplit(pairs), replace(SHORT, max_rounds=2)
+    (first_of_august,) = split.objects.where("month(first_seen) = 8").agg(F.min("a_offer_id")).first()
+    tampered = run.table.withColumn("label", F.expr(f"if(a_offer_id >= {first_of_august}, 100, label)"))
+    assert_same_rows(monthly_backtest(tampered, split, brief), monthly_backtest(run.table, split, brief))
+
+
 def test_variants_differ_in_rows_and_features_but_not_in_test_objects(spark, pairs, out):
     shortened = {
         name: replace(variant, params=replace(variant.params, max_rounds=3))

@@ -1,3 +1,5 @@
+from unittest.mock import Mock
+
 import pytest
 
 from rentmark.sources.scratch import run_folder, shared_folder
@@ -42,3 +44,11 @@ def test_reading_before_any_write_says_so(spark, out):
 def test_run_folders_are_fresh_and_lie_in_the_shared_folder(spark):
     assert run_folder(spark) != run_folder(spark)
     assert run_folder(spark).startswith(spark.conf.get("spark.checkpoint.dir", shared_folder(spark)))
+
+
+def test_a_cluster_session_must_name_its_shared_folder():
+    cluster = Mock()
+    cluster.sparkContext.master = "yarn"
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
