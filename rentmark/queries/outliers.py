@@ -8,7 +8,10 @@ from rentmark.sources.tables import read_pairs, read_table
 
 
 def cap_outlier_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs whose prices, price gap, room counts and ceiling heights are within the caps of the price study."""
+    """The pairs whose prices, price gap, room counts and ceiling heights are within the caps of the price study.
+
+    Only the capped columns are shown. The job ``plans.prepare.cap_pairs`` stores the kept pairs with all of theirs.
+    """
     return STUDY_CAPS.apply(read_table(spark, data_dir, "analog_pairs")).select(
         *["a_offer_id", "a_target", "a_rooms", "a_ceiling_height_fillna_own", "a_actual_dt"],
         *["b_offer_id", "b_price", "b_rooms", "b_ceiling_height_fillna_own", "b_valid_from", "b_valid_to"],

@@ -9,7 +9,10 @@ from rentmark.sources.tables import read_pairs, read_table
 
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split objects 80/10/10 in time order, so that models are judged on later listings."""
+    """Split objects 80/10/10 in time order, so that models are judged on later listings.
+
+    ``TimeSplit.parts`` gives the pair rows of each split, and the job ``plans.prepare.split_pairs`` stores them.
+    """
     objects = split.TimeSplit(read_pairs(spark, data_dir)).objects
     return objects.select("a_offer_id", "first_seen", "place", "split", "n_rows")
 
