@@ -22,7 +22,6 @@ from rentmark.session import shuffle_partitions
 from rentmark.sources.tables import collect_small, small_table
 
 ANALOG_COUNTS = range(1, 21)
-# The fine quality score rarely ties, so its best count lies further out.
 QUALITY_ANALOG_COUNTS = range(1, 26)
 AREA_TOLERANCES = range(0, 100, 2)
 REQUIRED_COVERAGE = 99
@@ -86,6 +85,7 @@ def _gathered_by_object(pairs: DataFrame, rules: Mapping[int, Baseline]) -> list
 
 
 def _nearest_estimates(pairs: DataFrame, rules: Mapping[int, Baseline]) -> DataFrame:
+    """The estimates of rules that keep a number of analogs: a running reduction over each ordering's first rows."""
     orderings = list(dict.fromkeys(rule.sort_by for rule in rules.values()))
     reducers = list(dict.fromkeys(rule.reducer for rule in rules.values()))
     most = max(rule.analogs_num for rule in rules.values())
@@ -126,6 +126,10 @@ def _nearest_estimates(pairs: DataFrame, rules: Mapping[int, Baseline]) -> DataF
 
 
 def _tolerance_estimates(pairs: DataFrame, rules: Mapping[int, Baseline]) -> DataFrame:
+    """The estimates of means within a tolerance, or over all analogs.
+
+    Each pair is summed once, under the tightest tolerance that admits it. Running sums give the wider ones.
+    """
     steps = [*sorted({rule.max_area_diff for rule in rules.values()} - {None}), None]
     unlimited = len(steps) - 1
     admitted_at = [f"if(area_total_diff <= {float(limit)!r}D, {step}, NULL)" for step, limit in enumerate(steps[:-1])]

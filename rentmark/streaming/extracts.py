@@ -60,7 +60,7 @@ def start_ingest(text: DataFrame, out: str, every: str | None = None) -> Streami
         ).unionByName(sightings.where("is_new").selectExpr("extract_name", "1 AS n_files"), allowMissingColumns=True)
         merge_into(f"{out}/totals", _add_up(contributions), tag, "extract_name", _add_up)
 
-    return start(text, out, ingest, every)
+    return start(text, f"{out}/pairs", ingest, every)
 
 
 def read_totals(spark: SparkSession, out: str) -> DataFrame:

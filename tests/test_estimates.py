@@ -7,8 +7,8 @@ from rentmark.operators.reducers import Quantile, TrimmedMean
 from rentmark.operators.sweeps import score_baselines
 from rentmark.plans.studies import try_pricing_rule
 from rentmark.sources import store
-from rentmark.sources.tables import small_table
-from tests.support import make_pairs
+from rentmark.sources.tables import read_pairs, small_table
+from tests.support import make_pairs, plan_of, settings
 
 # Setting -> the estimates of objects 1, 2 and 3, and their MAPE, all worked by hand.
 WORKED = {
@@ -63,6 +63,21 @@ def test_one_sweep_equals_the_single_runs(pairs):
     assert [(row.n_scored, row.mape) for row in sorted(scores.collect())] == expected
 
 
+def test_nearest_estimates_shuffle_once_and_read_only_their_columns(spark, awkward_dir):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 10_000}):
+        plan = plan_of(Baseline(analogs_num=3, sort_by=BY_AREA).estimate(read_pairs(spark, awkward_dir)))
+    assert plan.count("Exchange") == 1
+    assert plan.split("ReadSchema: ")[1].count(":") == 7
+
+
+def test_a_sweep_shuffles_pairs_once_for_all_its_orderings(pairs):
+    rules = {(number,): Baseline(analogs_num=2, sort_by=order) for number, order in enumerate([BY_AREA, BY_QUALITY])}
+    plan = plan_of(score_baselines(pairs.withColumn("split", F.lit("train")), rules, "number int"))
+    after_shuffle, before_shuffle = plan.split("Exchange hashpartitioning(a_offer_id")
+    assert "Generate inline" in after_shuffle
+    assert "Generate" not in before_shuffle
+
+
 def test_reducers_may_be_named_or_supplied(pairs):
     reducers = {
         "named": "sum",
