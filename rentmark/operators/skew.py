@@ -50,8 +50,11 @@ def set_hot_apart(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Data
     return rows.join(hot, is_hot, "left_anti"), rows.join(hot, is_hot, "left_semi")
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a checkpointed or stored table, text included, and say whether it is small enough to broadcast."""
+def fits_broadcast(table: DataFrame, max_bytes: float = math.inf) -> bool:
+    """Measure a checkpointed or stored table, text included, and say whether it is small enough to broadcast.
+
+    ``max_bytes`` tightens the session's limit.
+    """
     sizes = [f"{_BYTES_PER_ROW + _BYTES_PER_FIELD * len(table.columns)}L"]
     for name, kind in table.dtypes:
         if kind in ("string", "binary"):
@@ -61,7 +64,7 @@ def fits_broadcast(table: DataFrame) -> bool:
         elif kind.startswith(("array", "map", "struct")):
             return False
     n_bytes = table.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
-    return n_bytes <= setting(table.sparkSession, BROADCAST_BYTES)
+    return n_bytes <= min(max_bytes, setting(table.sparkSession, BROADCAST_BYTES))
 
 
 class Lookup:
@@ -73,10 +76,10 @@ class Lookup:
     The table is read several times, so it is checkpointed unless ``stored`` says that it is cheap to read again.
     """
 
-    def __init__(self, table: DataFrame, *keys: str, stored: bool = False):
+    def __init__(self, table: DataFrame, *keys: str, stored: bool = False, max_bytes: float = math.inf):
         self.table = table if stored else checkpoint(table)
         self.keys = keys
-        self.is_small = fits_broadcast(self.table)
+        self.is_small = fits_broadcast(self.table, max_bytes)
 
     def attach(
         self, rows: DataFrame, on: Sequence[str] = (), prefix: str = "", key_source: DataFrame | None = None
