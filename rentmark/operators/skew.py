@@ -59,7 +59,7 @@ def fits_broadcast(table: DataFrame, max_bytes: float = math.inf) -> bool:
     for name, kind in table.dtypes:
         if kind in ("string", "binary"):
             sizes.append(f"coalesce(octet_length(`{name}`), 0)")
-        elif kind in ("array<int>", "array<double>"):
+        elif kind in ("array<int>", "array<bigint>", "array<double>"):
             sizes.append(f"{_BYTES_PER_FIELD} * coalesce(array_size(`{name}`), 0)")
         elif kind.startswith(("array", "map", "struct")):
             return False
