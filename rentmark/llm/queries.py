@@ -5,16 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentmark.llm.embedding_duplicates import embedding_duplicate_groups
 from rentmark.llm.licenses import scan_licenses
+from rentmark.llm.near_duplicates import Similarity, near_duplicate_groups
+from rentmark.llm.packing import pack_documents
 from rentmark.llm.personal_data import CERTAIN, find_personal_data
+from rentmark.llm.presets import CONTEXT_TOKENS, is_held_out, language_mixture, toxicity_model, training_sequences
 from rentmark.llm.quality import apply_quality_rules
 from rentmark.llm.secret_examples import planted_examples
 from rentmark.llm.secret_scan import PATTERNS, find_secrets, fit_secret_tagger
 from rentmark.llm.tables import read_corpus
 from rentmark.llm.token_counts import count_tokens
 from rentmark.llm.tokenizing import tokenizer_path
-
-CONTEXT_TOKENS = 2048
+from rentmark.llm.toxicity import TOXIC_SCORE, score_toxicity
 
 
 def _listed(labels: Column) -> Column:
@@ -77,3 +80,32 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds email and network addresses, and card, phone and account numbers."""
     found = find_personal_data(read_corpus(spark, data_dir))
     return _span_digest(found, [recognizer.kind for recognizer in CERTAIN])
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's number of neighbours at a cosine of 0.9 or more, and the group that they form."""
+    return embedding_duplicate_groups(read_corpus(spark, data_dir, "embeddings"), min_cosine=0.9)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be abusive, and whether its label was held out from learning."""
+    docs = read_corpus(spark, data_dir)
+    scored = score_toxicity(docs, toxicity_model(docs, read_corpus(spark, data_dir, "labels")))
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted, *scored.columns[2:])
+
+
+def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rate at which to sample each document so that languages and sources reach their target shares."""
+    docs = read_corpus(spark, data_dir)
+    return language_mixture(docs, docs, read_corpus(spark, data_dir, "labels")).rates
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of documents that share at least 80 percent of their four-word shingles."""
+    return near_duplicate_groups(read_corpus(spark, data_dir), Similarity(shingle_words=4))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences."""
+    return pack_documents(read_corpus(spark, data_dir), training_sequences())

@@ -36,6 +36,11 @@ def bounded_sample(rows: DataFrame, max_rows: int) -> DataFrame:
     return rows.where(draw < ample_share).orderBy(draw, *rows.columns).limit(max_rows)
 
 
+def stored_lookup(table: DataFrame, *keys: str) -> Lookup:
+    """A stored table with one row per key. Joins broadcast it if it measures small, and otherwise salt hot keys."""
+    return Lookup(table, *keys, stored=True, max_bytes=MAX_BROADCAST_BYTES)
+
+
 def lookup(table: DataFrame, *keys: str) -> Lookup:
-    """Store a table with one row per key. Joins broadcast it if it measures small, and otherwise salt hot keys."""
-    return Lookup(spill(table), *keys, stored=True, max_bytes=MAX_BROADCAST_BYTES)
+    """Store a table, and make a :func:`stored_lookup` of it."""
+    return stored_lookup(spill(table), *keys)
