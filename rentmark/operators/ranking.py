@@ -10,6 +10,8 @@ from rentmark.operators.skew import set_hot_apart
 from rentmark.sources.scratch import checkpoint
 from rentmark.sources.tables import small_table
 
+_COPIES_PER_TASK = 100_000
+
 
 def _ascending(order: Sequence[str]) -> list[Column]:
     return [F.asc_nulls_last(name) for name in order]
@@ -95,3 +97,14 @@ def number_table(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]
     )
     numbered = sliced.join(F.broadcast(shifts), "_slice").select(*rows.columns, F.expr("_id + _shift AS place"))
     return numbered, starts[-1] - 1
+
+
+def numbered_copies(rows: DataFrame, run: int = _COPIES_PER_TASK) -> DataFrame:
+    """Number equal rows from 0 in ``copy``, so that a hash tells them apart whatever their layout.
+
+    Copies are counted in the map tasks and made anew. Those beyond the first ``run`` are shared among tasks.
+    """
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_n"))
+    later_runs = counted.where(F.col("_n") > run).selectExpr("*", f"explode(sequence({run}, _n - 1, {run})) AS _first")
+    runs = counted.selectExpr("*", "0L AS _first").union(later_runs.repartition("_first", "_n"))
+    return runs.select(*rows.columns, F.expr(f"explode(sequence(_first, least(_first + {run}, _n) - 1)) AS copy"))
