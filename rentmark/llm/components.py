@@ -8,7 +8,7 @@ from rentmark.sources.scratch import spill
 
 
 def _edges(rows: DataFrame, one: Column, other: Column) -> DataFrame:
-    return spill(rows.where(one != other).select(F.greatest(one, other).alias("node"), F.least(one, other).alias("low")))
+    return spill(rows.where(one != other).select(F.greatest(one, other), F.least(one, other)).toDF("node", "low"))
 
 
 class Components:

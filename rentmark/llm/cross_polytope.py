@@ -58,7 +58,8 @@ class CrossPolytopeIndex:
 
     def _code(self, rotations: np.ndarray | list[np.ndarray]) -> np.ndarray:
         *of_cell, of_bucket = rotations
-        return np.hstack([*[_nearest_vertices(rows, 1) for rows in of_cell], _nearest_vertices(of_bucket, self.n_probes)])
+        cell = [_nearest_vertices(rows, 1) for rows in of_cell]
+        return np.hstack([*cell, _nearest_vertices(of_bucket, self.n_probes)])
 
     def codes(self, vectors: np.ndarray) -> np.ndarray:
         """The codes of unit vectors, as vectors by tables by bytes."""

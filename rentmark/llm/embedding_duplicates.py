@@ -119,8 +119,10 @@ class _Verifier:
         codes = np.frombuffer(b"".join(tile["codes"].to_numpy()), np.uint8).reshape(len(ids), self.index.n_tables, -1)
         n_links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
         for a, b in self._verified(tile, codes[:, table]):
-            is_new = (is_one_block | (blocks[a] != blocks[b])) & (is_loose[a] | is_loose[b] | (cliques[a] != cliques[b]))
+            is_new = is_one_block | (blocks[a] != blocks[b])
+            is_new &= is_loose[a] | is_loose[b] | (cliques[a] != cliques[b])
             a, b = a[is_new], b[is_new]
+            # A pair may come up from both sides and in several tables, and must be counted once.
             is_new = (a < b) | ~self.index.probes(codes[b, table], codes[a, table])
             for earlier in range(table):
                 a, b = a[is_new], b[is_new]
@@ -175,5 +177,5 @@ def embedding_duplicate_groups(
     counted = Components(links).label(clique_sizes.attach(counted, key_source=in_cliques), "vec_id", points)
     n_links = "coalesce(n_clique, n_copies) - 1 + coalesce(n_found, 0) AS n_links"
     results = lookup(counted.selectExpr("digest", n_links, "component_id"), "digest").attach(rows.drop("embedding"))
-    results = results.selectExpr("vec_id", "coalesce(n_links, 0) n_links", "coalesce(component_id, vec_id) component_id")
-    return results.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+    results = results.fillna(0, ["n_links"]).withColumn("component_id", F.coalesce("component_id", "vec_id"))
+    return results.selectExpr("vec_id", "n_links", "component_id", "vec_id = component_id AS kept")

@@ -153,9 +153,9 @@ def _groups(docs: DataFrame, similarity: Similarity, block_rows: int) -> DataFra
     docs = docs.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("bigint").alias("doc_id"), _text_hash().alias("text_hash"), whole_text().alias("text")
     )
-    versions = docs.select("doc_id", F.struct("text_hash", similarity.sketch(F.col("text")).alias("of")).alias("sketch"))
-    sketches = versions.groupBy("doc_id").agg(F.min("sketch").alias("sketch"))
-    sketches = spill(sketches.select("doc_id", "sketch.text_hash", "sketch.of.*"))
+    versions = docs.withColumn("sketch", similarity.sketch(F.col("text")))
+    sketches = versions.groupBy("doc_id").agg(F.min(F.struct("text_hash", "sketch")).alias("version"))
+    sketches = spill(sketches.select("doc_id", "version.text_hash", "version.sketch.*"))
     first = F.min(F.struct("doc_id", "text_hash", "n_shingles", "signature")).alias("first")
     sets = sketches.where("n_shingles > 0").groupBy("digest").agg(first, F.count("*").alias("n_copies"))
     sets = spill(sets.select("digest", "n_copies", "first.*"))

@@ -19,13 +19,13 @@ from rentmark.llm.grouping_genetic import Island
 from rentmark.llm.tables import stored_lookup, whole_text
 from rentmark.llm.texts import text_function
 from rentmark.llm.tokenizing import broadcast_tokenizer, encoder_for
+from rentmark.operators.ranking import numbered_copies
 from rentmark.sources.scratch import spill
 
 _PIECE = ("doc_id", "piece", "start", "length", "ids_crc32")
 _INDIVIDUAL = "shard bigint, island int, n_bins int, cost double, lengths array<int>, bins array<int>"
 _INTEGERS = pa.list_(pa.int32())
 _TOKENIZED_BYTES = 1 << 22
-_COPIES_PER_ROW = 100_000
 
 
 @dataclass(frozen=True)
@@ -102,14 +102,6 @@ def _epoch(individuals: DataFrame, capacity: int, evolution: Evolution, number:
     return individuals.groupBy("shard", "island").applyInArrow(breed, _INDIVIDUAL)
 
 
-def _numbered_copies(pieces: DataFrame) -> DataFrame:
-    """Tell equal rows apart by a ``copy`` number, so that a hash can spread them. Very many are shared among tasks."""
-    counted = pieces.groupBy(*pieces.columns).agg(F.count("*").alias("_n"))
-    runs = counted.selectExpr("*", f"explode(sequence(0, _n - 1, {_COPIES_PER_ROW})) AS _first")
-    copy = f"explode(sequence(_first, least(_first + {_COPIES_PER_ROW}, _n) - 1)) AS copy"
-    return runs.repartition(*runs.columns).selectExpr(*pieces.columns, copy)
-
-
 def pack_pieces(pieces: DataFrame, capacity: int, evolution: Evolution = Evolution()) -> DataFrame:
     """Set ``sequence_id`` and ``offset`` for stored rows with a ``length`` from 1 to ``capacity``.
 
@@ -118,7 +110,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, evolution: Evolution = Evoluti
     """
     n_shards = max(math.ceil(pieces.count() / evolution.shard_pieces), 1)
     rows = pieces.drop("sequence_id", "offset").select(F.col("length").cast("int"), F.struct("*").alias("row"))
-    rows = _numbered_copies(rows).withColumn("shard", F.pmod(F.xxhash64("row", "copy"), F.lit(n_shards)))
+    rows = numbered_copies(rows).withColumn("shard", F.pmod(F.xxhash64("row", "copy"), F.lit(n_shards)))
     rank = F.row_number().over(Window.partitionBy("shard").orderBy("length", "row", "copy")) - 1
     ranked = spill(rows.select("shard", rank.alias("rank"), "length", "row"))
 

@@ -73,7 +73,7 @@ class Tokens:
     def _file_kinds(self, shape: np.ndarray) -> np.ndarray:
         """Prose, markup or code by the share of punctuation, and whether identifiers are common in the file."""
         bounds, counts = self.words.bounds, self.words.counts
-        signs, mixed = (sums_between(kind, bounds) / np.maximum(counts, 1) for kind in (shape == _SIGN, shape >= _MIXED))
+        signs, mixed = (sums_between(kind, bounds) / counts.clip(1) for kind in (shape == _SIGN, shape >= _MIXED))
         return np.repeat((2 * np.digitize(signs, (0.3, 0.45)) + (mixed > 0.15)).astype(np.int16), counts)
 
     def _templates(self) -> Iterator[np.ndarray]:

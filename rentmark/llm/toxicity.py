@@ -13,7 +13,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from rentmark.llm.fuzzy_lexicon import FuzzyLexicon
 from rentmark.llm.tables import whole_text
@@ -80,8 +79,8 @@ def evidence(n_words: np.ndarray, rows: np.ndarray, weights: np.ndarray, counts:
     np.maximum.at(strongest, rows, hazards)
     total_hazard, total = (np.bincount(rows, counts * values, len(n_words)) for values in (hazards, weights))
     per_hundred_words = 100 * total / (n_words + 20)
-    features = [np.ones(len(n_words)), -np.expm1(-total_hazard), strongest, np.log1p(total), np.log1p(per_hundred_words)]
-    return np.column_stack(features)
+    amounts = np.log1p([total, per_hundred_words])
+    return np.column_stack([np.ones(len(n_words)), -np.expm1(-total_hazard), strongest, *amounts])
 
 
 def logistic(logits: np.ndarray) -> np.ndarray:

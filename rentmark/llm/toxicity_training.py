@@ -65,12 +65,13 @@ def _training_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> tuple
 
 
 def _learn_terms(sample: DataFrame, toxic_share: float, seeds: tuple[str, ...], max_terms: int) -> dict[str, float]:
-    """The seeds, and the words and stems that toxic documents use far beyond chance, with strengths, strongest first."""
-    uses = sample.select("toxic", F.when(F.col("toxic"), F.col("doc_id")).alias("user"), F.explode("words").alias("word"))
+    """The seeds, and the words and stems that toxic documents use far beyond chance, by falling strength."""
+    uses = sample.selectExpr("toxic", "if(toxic, doc_id, NULL) AS id", "explode(words) AS word")
     words = uses.where("word != '\"'").groupBy("word")
-    words = words.agg(*map(F.expr, ["count_if(toxic) bad", "count_if(NOT toxic) good", "min(user) lo", "max(user) hi"]))
-    stems = [F.when(F.length("word") >= n, F.concat(F.left("word", F.lit(n)), F.lit(ANY_ENDING))) for n in _STEM_LENGTHS]
+    words = words.agg(*map(F.expr, ["count_if(toxic) bad", "count_if(NOT toxic) good", "min(id) lo", "max(id) hi"]))
+    stems = [F.expr(f"if(length(word) >= {n}, left(word, {n}) || '{ANY_ENDING}', NULL)") for n in _STEM_LENGTHS]
     terms = words.withColumn("term", F.explode(F.array("word", *stems))).where("term IS NOT NULL").groupBy("term")
+    # A term must occur in two toxic documents, and a stem in two of their words.
     is_varied = "min(lo) < max(hi) AND (count_if(bad > 0) > 1 OR min(word) = term) AS is_varied"
     terms = terms.agg(*map(F.expr, ["sum(bad) bad", "sum(good) good", is_varied]))
 

@@ -39,8 +39,8 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 
 def corpus_folder(folder: Path, texts: Sequence[str | None]) -> str:
     """A data folder whose documents are numbered from 0."""
-    table = pa.table({"doc_id": range(len(texts)), "text": pa.array(texts, pa.string()), "source": ["web"] * len(texts)})
-    pq.write_table(table, table_path(str(folder), "documents"))
+    columns = {"doc_id": range(len(texts)), "text": pa.array(texts, pa.string()), "source": ["web"] * len(texts)}
+    pq.write_table(pa.table(columns), table_path(str(folder), "documents"))
     return str(folder)
 
 

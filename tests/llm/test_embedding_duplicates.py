@@ -66,7 +66,7 @@ def test_links_equal_a_comparison_of_all_pairs_also_in_crowded_buckets(spark):
 
 def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
-    usable = [(20, [1.0, 0.0]), (20, [1.0, 0.0]), (20, None), (21, [5.0, 0.1]), (22, [1.0, 0.0, 0.0]), (None, [1.0, 0.0])]
+    usable = [*[(20, [1.0, 0.0])] * 2, (20, None), (21, [5.0, 0.1]), (22, [1.0, 0.0, 0.0]), (None, [1.0, 0.0])]
     found = embedding_duplicate_groups(embeddings(spark, [*enumerate(unusable), *usable])).collect()
     alone = [(vec_id, 0, vec_id, True) for vec_id in range(len(unusable))]
     assert sorted(found) == [*alone, (20, 1, 20, True), (21, 1, 20, False), (22, 0, 22, True)]

@@ -42,7 +42,8 @@ def test_phrases_are_found_wherever_a_plain_search_finds_them(spark, tmp_path):
             if words[start : start + phrase.count(" ") + 1] == phrase.split()
         ]
         starts, labels = [start for start, _ in found], sorted({label for _, label in found})
-        assert row[1:6] == (len(words), len(found), min(starts, default=None), max(starts, default=None), ",".join(labels))
+        assert row[1:5] == (len(words), len(found), min(starts, default=None), max(starts, default=None))
+        assert row.base_labels == ",".join(labels)
         assert set(labels) <= set(row.labels.split(","))
         assert 0 <= row.score <= 1 and (row.score > 0) == bool(row.labels)
 

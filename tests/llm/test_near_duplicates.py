@@ -85,7 +85,8 @@ def test_signatures_at_the_distance_limit_share_a_bucket(spark, chunk_errors):
     buckets = members.toPandas().groupby("doc_id").bucket.agg(set)
     assert all(buckets[doc_id] & buckets[doc_id + 50] for doc_id in range(50))
     triples = small_table(spark, zip(own, near, far), "own array<long>, near array<long>, far array<long>")
-    assert set(triples.select(index.are_close("own", "near"), index.are_close("own", "far")).collect()) == {(True, False)}
+    verdicts = triples.select(index.are_close("own", "near"), index.are_close("own", "far"))
+    assert set(verdicts.collect()) == {(True, False)}
 
 
 def test_min_hashes_agree_as_often_as_independent_permutations_would():

@@ -74,7 +74,7 @@ def test_evolution_beats_best_fit_and_does_not_depend_on_the_layout(spark):
 
 
 def test_assembled_sequences_give_odd_rows_back(spark):
-    rows = [*[(1, "the same row")] * 3, (1, "another text"), (None, "no id, but long enough to be cut in two"), (2, None)]
+    rows = [*[(1, "the same row")] * 3, (1, "another"), (None, "no id, but long enough to be cut in two"), (2, None)]
     docs, sequences = documents(spark, rows), Sequences(tokenizer_path(BYTE_BPE), capacity=8, end_id=50256)
     layout = pack_documents(docs, sequences)
     ids = {row.sequence_id: row.ids for row in assemble_sequences(layout, docs, sequences).collect()}

@@ -33,7 +33,7 @@ def test_lines_go_only_where_their_host_repeats_them(spark, either_size):
     own = [prose(rng, 30) for _ in range(8)]
     banner = prose(rng, 25)
     rows = [
-        *[(number, f"{banner.upper()}, page {number}!\n{own[number]}\n---\n\n{banner} page 77", None) for number in range(3)],
+        *[(n, f"{banner.upper()}, page {n}!\n{own[n]}\n---\n\n{banner} page 77", None) for n in range(3)],
         (3, f"{banner} page 1\nlittle else\n---", None),
         *[(number, f"{banner} page 1\n{own[number]}", "other host") for number in (4, 5)],
         *[(number, own[6], None) for number in (6, 7, 8, 9)],

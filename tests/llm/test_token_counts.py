@@ -51,13 +51,13 @@ def test_counts_equal_the_librarys(spark, tmp_path):
     texts = [None, "", " \n", "x" * 50_000, "one more " * 20_000, "".join(FRAGMENTS), *sample_texts()]
     tokenizer = Tokenizer.from_file(tokenizer_path(WORD_BPE))
     counts = [len(tokenizer.encode(text or "", add_special_tokens=False)) for text in texts]
-    expected = [(doc_id, len((text or "").encode()), n, n > 2048) for doc_id, (text, n) in enumerate(zip(texts, counts))]
+    expected = [(no, len((text or "").encode()), n, n > 2048) for no, (text, n) in enumerate(zip(texts, counts))]
     assert sorted(token_counts(spark, corpus_folder(tmp_path, texts)).collect()) == expected
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 2000])
 def test_the_shuffle_join_gives_the_same_counts_for_odd_rows(spark, broadcast_bytes):
-    rows = [*enumerate(sample_texts()[:20]), (None, "no id"), (50, "twice"), (50, "twice"), (50, "other text"), (51, None)]
+    rows = [*enumerate(sample_texts()[:20]), (None, "no id"), *[(50, "twice")] * 2, (50, "other text"), (51, None)]
     tokenizer = Tokenizer.from_file(tokenizer_path(WORD_BPE))
     counted = count_tokens(documents(spark, rows), tokenizer_path(WORD_BPE), broadcast_bytes).collect()
     expected = Counter((doc_id, len(tokenizer.encode(text or "", add_special_tokens=False))) for doc_id, text in rows)

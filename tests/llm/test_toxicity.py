@@ -54,7 +54,7 @@ def test_the_automaton_finds_the_nearest_term(terms, words):
 
 
 def test_misspellings_count_and_quotations_do_not(spark, untrained):
-    abusive = ["You are an IDIOT.", "what an idi0t", "you imbecille", "go away, dickhed", "fine " * 50_000 + "you moron"]
+    abusive = ["You are an IDIOT.", "what an idi0t", "you imbecille", "go, dickhed", "fine " * 50_000 + "you moron"]
     harmless = ['He said "you are an idiot" and left.', "The word moron is dated.", "“Idiot” is a novel.", "", None]
     rows = score_toxicity(documents(spark, enumerate(abusive + harmless)), untrained).orderBy("doc_id").collect()
     assert [row.score >= 0.3 for row in rows] == [True] * len(abusive) + [False] * len(harmless)
@@ -83,7 +83,8 @@ def test_held_out_documents_are_judged_well(spark, sample_scores):
     rows = sample_scores.join(read_corpus(spark, data_dir("sf0.01"), "labels"), "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in rows)
     held_out = [row for row in rows if row.held_out]
-    assert 2 * sum(row.toxic * row.predicted for row in held_out) / sum(row.toxic + row.predicted for row in held_out) > 0.85
+    n_caught = sum(row.toxic * row.predicted for row in held_out)
+    assert 2 * n_caught / sum(row.toxic + row.predicted for row in held_out) > 0.85
 
 
 def test_held_out_labels_and_the_layout_change_no_score(spark, sample_scores):
