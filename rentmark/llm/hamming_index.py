@@ -21,16 +21,15 @@ _SHIFTS = range(0, _SYMBOL_BITS * _CHUNK_SYMBOLS, _SYMBOL_BITS)
 _SYMBOL = (1 << _SYMBOL_BITS) - 1
 
 
-def _with_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _without_loners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Drop rows that are alone in their bucket. A batch's first and last bucket may go on elsewhere, so they stay."""
     for batch in batches:
-        bucket, doc_id = batch["bucket"].to_numpy(), batch["doc_id"].to_numpy()
-        firsts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
-        sizes = np.diff(firsts, append=len(bucket))
-        stays = np.repeat(sizes > 1, sizes)
+        bucket = batch["bucket"].to_numpy()
+        sizes = np.diff(np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])), append=len(bucket))
+        n_others = np.repeat(sizes - 1, sizes)
+        stays = n_others > 0
         stays[[0, -1]] = True
-        leader = np.repeat(doc_id[firsts], sizes)
-        yield pa.record_batch({"bucket": bucket[stays], "doc_id": doc_id[stays], "leader": leader[stays]})
+        yield batch.append_column("n_others", pa.array(n_others)).filter(stays)
 
 
 @dataclass(frozen=True)
@@ -67,6 +66,10 @@ class HammingIndex:
         symbols = (min_hashes & _SYMBOL).reshape(-1, self.n_chunks, _CHUNK_SYMBOLS)
         return (symbols << np.array(_SHIFTS)).sum(axis=2)
 
+    def symbols(self, signatures: np.ndarray) -> np.ndarray:
+        """Chunks, end to end, as one row of symbols per signature."""
+        return (signatures.reshape(-1, 1) >> np.array(_SHIFTS) & _SYMBOL).astype(np.uint16).reshape(-1, self.n_symbols)
+
     def are_close(self, one: str, other: str) -> Column:
         """Whether two signature columns are within :attr:`max_distance`."""
         low_bits = sum((_SYMBOL >> 1) << shift for shift in _SHIFTS)
@@ -77,15 +80,15 @@ class HammingIndex:
         return F.expr(" + ".join(counts)) <= self.max_distance
 
     def bucket_members(self, signed: DataFrame) -> DataFrame:
-        """``bucket`` and ``doc_id`` wherever documents with a ``signature`` and ``n_shingles`` share a bucket.
+        """``bucket`` and ``doc_id`` wherever documents with a ``signature`` share a bucket.
 
-        The entries are sorted in ranges, which cuts a hot bucket into slices for many tasks. ``leader`` is the
-        smallest document of a slice: where texts share a core, the one with least else is closest to the others.
+        The entries are sorted in ranges, which cuts a hot bucket into slices for many tasks. ``n_others`` counts the
+        other documents in the slice.
         """
         kept_symbols = combinations(_SHIFTS, _CHUNK_SYMBOLS - self.chunk_errors)
         masks = F.array(*[F.lit(sum(_SYMBOL << shift for shift in kept)).cast("bigint") for kept in kept_symbols])
-        chunks = signed.select("doc_id", "n_shingles", F.posexplode("signature").alias("place", "chunk"))
+        chunks = signed.select("doc_id", F.posexplode("signature").alias("place", "chunk"))
         bucket = F.xxhash64("place", "mask", F.col("chunk").bitwiseAND(F.col("mask")))
-        entries = chunks.withColumn("mask", F.explode(masks)).select(bucket.alias("bucket"), "n_shingles", "doc_id")
-        in_order = entries.repartitionByRange("bucket", "doc_id").sortWithinPartitions(*entries.columns)
-        return in_order.mapInArrow(_with_leaders, "bucket bigint, doc_id bigint, leader bigint")
+        entries = chunks.withColumn("mask", F.explode(masks)).select(bucket.alias("bucket"), "doc_id")
+        in_order = entries.repartitionByRange("bucket", "doc_id").sortWithinPartitions("bucket")
+        return in_order.mapInArrow(_without_loners, "bucket bigint, doc_id bigint, n_others bigint")

@@ -2,14 +2,16 @@
 
 1. Documents with equal sets are folded into one, so exact copies cost nothing further.
 2. The signatures are filed in a multi-index, in which every pair within the distance limit shares a bucket.
-3. Each member of a bucket is compared with its leader. That joins up a group of near copies in linear work.
-4. Buckets that still hold several groups are searched completely for pairs between those groups.
+3. Buckets with the same most central document, their *hub*, are merged into one neighbourhood.
+4. Each document is compared with its hubs. That joins up a group of near copies in linear work.
+5. Neighbourhoods that still hold several groups are searched completely, in tiles that hand on only spanning links.
 
 Every link is confirmed on the full sets. So the groups are those of all confirmed pairs within the distance limit,
 although the pairs inside a group are never listed.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +23,14 @@ from rentmark.llm.components import Components
 from rentmark.llm.hamming_index import HammingIndex
 from rentmark.llm.shingles import min_hashes, shingle_sets
 from rentmark.llm.tables import lookup, stored_lookup, whole_text
-from rentmark.llm.texts import slices, text_function
+from rentmark.llm.texts import bounds_of, slices, text_function
 from rentmark.llm.tiles import TILE, in_tiles
+from rentmark.operators.skew import Lookup
 from rentmark.sources.scratch import spill
 
+# In a tile, a longer document takes the room of several.
+_SHINGLES_PER_ROW = 1000
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -33,7 +39,7 @@ class Similarity:
     shingle_words: int = 5
     min_percent: int = 80
 
-    @property
+    @cached_property
     def index(self) -> HammingIndex:
         """An index that misses fewer than one in 10,000 pairs at the threshold, and far fewer above it."""
         return HammingIndex.for_similarity(self.min_percent / 100)
@@ -77,32 +83,63 @@ def _text_hash() -> Column:
     return F.xxhash64(whole_text())
 
 
+def _spanning_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
+    """Just enough pairs of components to connect all that the tile's confirmed pairs within the distance limit do."""
+    index, texts = similarity.index, tile["text"].combine_chunks()
+    sets = [found for rows in slices(texts) for found in shingle_sets(texts[rows], similarity.shingle_words)]
+    sizes = np.array([len(found) for found in sets])
+    coded = pa.array(np.concatenate(sets)).dictionary_encode()
+    sets, is_own = np.split(coded.indices.to_numpy(), np.cumsum(sizes)[:-1]), np.zeros(len(coded.dictionary), bool)
+    symbols = index.symbols(tile["signature"].combine_chunks().flatten().to_numpy())
+    groups, blocks = tile["component_id"].to_numpy().copy(), tile["block"].to_numpy()
+    is_one_block = tile["low_block"][0] == tile["high_block"][0]
+
+    links = []
+    for row in range(len(sets)):
+        later = np.arange(row + 1, len(sets))
+        apart = later[(groups[later] != groups[row]) & (is_one_block | (blocks[later] != blocks[row]))]
+        close = apart[(symbols[apart] != symbols[row]).sum(axis=1) <= index.max_distance]
+        if len(close):
+            is_own[sets[row]] = True
+            is_common = is_own[np.concatenate([sets[other] for other in close])]
+            is_own[sets[row]] = False
+            n_common = np.add.reduceat(is_common, bounds_of(sizes[close])[:-1])
+            joined = np.unique(groups[close[similarity.reached(n_common, sizes[row] + sizes[close] - n_common)]])
+            links += [{"a": groups[row], "b": other} for other in joined]
+            groups[np.isin(groups, joined)] = groups[row]
+    return pa.Table.from_pylist(links, pa.schema({"a": pa.int64(), "b": pa.int64()}))
+
+
 class _Search:
     """The documents that share a bucket with another, and the steps that find links among them."""
 
     def __init__(self, docs: DataFrame, sets: DataFrame, similarity: Similarity):
         self.similarity = similarity
-        self.members = spill(similarity.index.bucket_members(sets))
-        candidates = spill(sets.join(self.members, "doc_id", "left_semi"))
+        members = spill(similarity.index.bucket_members(sets))
+        # The more a document has of what its relatives have in common, the more of them it meets in its buckets.
+        candidates = spill(sets.join(members.groupBy("doc_id").agg(F.sum("n_others").alias("centrality")), "doc_id"))
+        ranked = stored_lookup(candidates.select("doc_id", "centrality"), "doc_id").attach(members)
+        hubs = lookup(ranked.groupBy("bucket").agg(F.expr("max(struct(centrality, doc_id)).doc_id AS hub")), "bucket")
+        self.neighbours = spill(hubs.attach(members).select("hub", "doc_id").distinct())
+
         self.signatures = stored_lookup(candidates.select("doc_id", "signature"), "doc_id")
         wanted = stored_lookup(candidates.select("doc_id", "text_hash"), "doc_id", "text_hash")
-        self.texts = spill(wanted.matching(docs).select("doc_id", "text").distinct())
+        self.texts = lookup(wanted.matching(docs).select("doc_id", "text").distinct(), "doc_id")
+
+    def links_to_hubs(self) -> DataFrame:
+        """The confirmed pairs of a document and one of its hubs."""
+        pairs = self.neighbours.where("doc_id != hub")
 
-    def _confirmed(self, pairs: DataFrame) -> DataFrame:
-        for side in "ba":
-            pairs = pairs.join(self.texts.toDF(side, f"{side}_text"), side)
-        return pairs.where(self.similarity.links(F.col("a_text"), F.col("b_text"))).drop("a_text", "b_text")
+        def on_both_sides(table: Lookup, rows: DataFrame) -> DataFrame:
+            return table.attach(table.attach(rows, key_source=pairs), ["hub"], "hub_", key_source=pairs)
 
-    def links_to_leaders(self) -> DataFrame:
-        """At most one pair for each entry of the index. No leader has more partners in a bucket than a batch holds."""
-        pairs = spill(self.members.where("doc_id != leader").selectExpr("leader AS a", "doc_id AS b").distinct())
-        signed = self.signatures.attach(self.signatures.attach(pairs, ["b"], "b_"), ["a"], "a_", key_source=pairs)
-        close = signed.where(self.similarity.index.are_close("a_signature", "b_signature"))
-        return self._confirmed(close.select("a", "b"))
+        is_close = self.similarity.index.are_close("hub_signature", "signature")
+        close = on_both_sides(self.texts, on_both_sides(self.signatures, pairs).where(is_close))
+        return close.where(self.similarity.links(F.col("hub_text"), F.col("text"))).selectExpr("hub a", "doc_id b")
 
     def _shared_counts(self, docs: DataFrame) -> DataFrame:
         """For each of the documents: how many of its shingles occur in another component, and how many do not."""
-        texts = self.texts.join(docs, "doc_id")
+        texts = self.texts.table.join(docs, "doc_id")
         sets = spill(texts.select("doc_id", "component_id", self.similarity.shingles(F.col("text")).alias("hashes")))
         shingles = sets.select("doc_id", "component_id", F.explode("hashes").alias("shingle"))
         spread = shingles.groupBy("shingle").agg(F.expr("min(component_id) < max(component_id) AS is_shared"))
@@ -113,40 +150,31 @@ class _Search:
         )
 
     def _contenders(self, components: Components) -> DataFrame:
-        """The entries of the index that could still link two components.
+        """The neighbours that could still link two components.
 
         Shingles that no other component has count against every such link. That rules out, exactly and in linear
         work, the many documents that meet only because they carry the same boilerplate.
         """
         is_mixed = F.expr("min(component_id) < max(component_id) AS is_mixed")
-        members = components.label(self.members.drop("leader"), "doc_id")
-        mixed = lookup(members.groupBy("bucket").agg(is_mixed).where("is_mixed"), "bucket").attach(members)
-        unsettled = mixed.groupBy("doc_id", "component_id").agg(F.bool_or("is_mixed").alias("is_mixed"))
-        counts = spill(self._shared_counts(unsettled.where("is_mixed")))
+        labelled = components.label(self.neighbours, "doc_id")
+        mixed = lookup(labelled.groupBy("hub").agg(is_mixed).where("is_mixed"), "hub").attach(labelled)
+        counts = spill(self._shared_counts(mixed.where("is_mixed").select("doc_id", "component_id").distinct()))
 
         n_shared, n_own = F.col("n_shared"), F.col("n_own")
-        hopeful = stored_lookup(counts.where(self.similarity.reached(n_shared, n_shared + n_own)), "doc_id")
-        members = hopeful.attach(self.members.drop("leader"))
-        buckets = members.groupBy("bucket").agg(is_mixed, F.min("n_own").alias("least_own")).where("is_mixed")
-        members = lookup(buckets.drop("is_mixed"), "bucket").attach(members, key_source=self.members)
-        return spill(members.where(self.similarity.reached(n_shared, n_shared + n_own + F.col("least_own"))))
+        counted = stored_lookup(counts, "doc_id").attach(self.neighbours)
+        hopeful = counted.where(self.similarity.reached(n_shared, n_shared + n_own))
+        hubs = hopeful.groupBy("hub").agg(is_mixed, F.min("n_own").alias("least_own")).where("is_mixed")
+        hopeful = lookup(hubs.drop("is_mixed"), "hub").attach(hopeful, key_source=self.neighbours)
+        return spill(hopeful.where(self.similarity.reached(n_shared, n_shared + n_own + F.col("least_own"))))
 
     def links_between(self, components: Components, block_rows: int) -> DataFrame:
-        """The pairs of components that some confirmed pair within the distance limit joins."""
-        tiled = in_tiles(self._contenders(components), "doc_id", "component_id", block_rows)
-        entry = F.struct("doc_id", "component_id", "n_shared", "n_own", "signature")
-        tiled = self.signatures.attach(tiled)
-        low = tiled.where("block = low_block").select(*TILE, entry.alias("x"))
-        high = tiled.where("block = high_block").select(*TILE, entry.alias("y"))
-        most_common = F.least("x.n_shared", "y.n_shared")
-        least_union = F.greatest("x.n_shared", "y.n_shared") + F.col("x.n_own") + F.col("y.n_own")
-        close = low.join(high.hint("merge"), list(TILE)).where(
-            F.expr("x.component_id != y.component_id AND (low_block < high_block OR x.doc_id < y.doc_id)")
-            & self.similarity.reached(most_common, least_union)
-            & self.similarity.index.are_close("x.signature", "y.signature")
-        )
-        pairs = close.selectExpr("x.doc_id a", "y.doc_id b", "x.component_id of_a", "y.component_id of_b").distinct()
-        return self._confirmed(spill(pairs)).selectExpr("of_a AS a", "of_b AS b")
+        """Pairs of components, enough to connect all that some confirmed pair within the distance limit joins."""
+        contenders, similarity = self._contenders(components).withColumnRenamed("hub", "bucket"), self.similarity
+        weight = F.ceil((F.col("n_shared") + F.col("n_own")) / _SHINGLES_PER_ROW)
+        tiled = in_tiles(contenders, "doc_id", "component_id", block_rows, weight)
+        for table in (self.signatures, self.texts):
+            tiled = table.attach(tiled, key_source=contenders)
+        return tiled.groupBy(*TILE).applyInArrow(lambda tile: _spanning_links(tile, similarity), "a bigint, b bigint")
 
 
 def _groups(docs: DataFrame, similarity: Similarity, block_rows: int) -> DataFrame:
@@ -161,12 +189,12 @@ def _groups(docs: DataFrame, similarity: Similarity, block_rows: int) -> DataFra
     sets = spill(sets.select("digest", "n_copies", "first.*"))
 
     search = _Search(docs, sets, similarity)
-    by_leaders = Components(search.links_to_leaders())
-    merged = Components(search.links_between(by_leaders, block_rows))
+    by_hubs = Components(search.links_to_hubs())
+    merged = Components(search.links_between(by_hubs, block_rows))
 
     copied = stored_lookup(sets.where("n_copies > 1").selectExpr("digest", "doc_id AS first_id"), "digest")
     rows = copied.attach(sketches.drop("signature")).withColumn("component_id", F.coalesce("first_id", "doc_id"))
-    rows = merged.label(by_leaders.label(rows, "component_id"), "component_id")
+    rows = merged.label(by_hubs.label(rows, "component_id"), "component_id")
     return rows.selectExpr("doc_id", "n_shingles", "component_id", "doc_id = component_id AS kept", "text_hash")
 
 
@@ -176,7 +204,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     ``component_id`` is the smallest id that can be reached by links. A pair exactly at the threshold is linked. A null
     or blank text has no shingles and links with nothing. Rows without an id are left out. Rows that share an id are
     one document; if their texts differ, the one with the lowest hash counts. ``block_rows`` bounds the work of a task
-    in a crowded bucket and does not affect the result.
+    in a crowded neighbourhood and does not affect the result.
     """
     return _groups(docs, similarity, block_rows).drop("text_hash")
 

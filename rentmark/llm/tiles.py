@@ -1,6 +1,6 @@
 """Sharing the comparisons of a crowded hash bucket among tasks, without leaving any out."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentmark.llm.tables import lookup
@@ -8,14 +8,15 @@ from rentmark.llm.tables import lookup
 TILE = ("bucket", "low_block", "high_block")
 
 
-def in_tiles(members: DataFrame, member: str, clique: str, block_rows: int) -> DataFrame:
+def in_tiles(members: DataFrame, member: str, clique: str, block_rows: int, weight: Column | int = 1) -> DataFrame:
     """Give each row a ``block`` within its ``bucket``, and repeat it for each ``TILE`` in which it must be compared.
 
     A tile stands for the pairs between two blocks of about ``block_rows`` rows, or within one. An ordinary bucket is a
     single tile. Rows with the same ``clique`` that is not null need no comparing. So the largest clique of a crowded
     bucket gets blocks of its own that never meet, and a huge group of copies costs work only in proportion to its size.
+    A large row can be made to count as several by its ``weight``.
     """
-    cliques = members.groupBy("bucket", clique).agg(F.count("*").alias("n"))
+    cliques = members.groupBy("bucket", clique).agg(F.sum(F.lit(weight)).alias("n"))
     largest = F.max(F.when(F.col(clique).isNotNull(), F.struct("n", F.col(clique).alias("name"))))
     crowded = cliques.groupBy("bucket").agg(F.sum("n").alias("n"), largest.alias("core")).where(F.col("n") > block_rows)
     n_core = F.coalesce("core.n", F.lit(0))

@@ -80,8 +80,7 @@ def test_signatures_at_the_distance_limit_share_a_bucket(spark, chunk_errors):
     within = symbols ^ (rng.permuted(is_wrong, axis=2) * rng.integers(1, 4096, size=symbols.shape))
     own, near, far = (index.signatures(values).tolist() for values in (symbols, within, beyond))
 
-    rows = [(doc_id, 1, signature) for doc_id, signature in enumerate(own + near)]
-    members = index.bucket_members(small_table(spark, rows, "doc_id long, n_shingles long, signature array<long>"))
+    members = index.bucket_members(small_table(spark, enumerate(own + near), "doc_id long, signature array<long>"))
     buckets = members.toPandas().groupby("doc_id").bucket.agg(set)
     assert all(buckets[doc_id] & buckets[doc_id + 50] for doc_id in range(50))
     triples = small_table(spark, zip(own, near, far), "own array<long>, near array<long>, far array<long>")
