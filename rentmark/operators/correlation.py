@@ -12,55 +12,63 @@ from rentmark.operators.reports import complete
 # Smaller correlations are rounding noise, and are reported as 0.
 LEAST_CORRELATION = 1e-9
 
-_SUMS = ("n", "x", "y", "xx", "yy", "xy")
-_EXTREMES = ("min_x", "min_y", "max_x", "max_y")
+_FIELDS = ("n", "mean_x", "mean_y", "xx", "yy", "xy", "min_x", "min_y", "max_x", "max_y")
+_PAIR = ("measure_x", "measure_y")
 
 
 def pairwise_correlation(measures: DataFrame) -> DataFrame:
-    """``measure_x, measure_y, n, pearson_r`` for every two numeric columns of a checkpointed table.
+    """``measure_x, measure_y, n, pearson_r`` for every two numeric columns, from one pass over the table.
 
-    Each task reduces its rows to a few matrices of sums by matrix products, and Spark adds those up. The
-    correlation is null where either column is constant among the rows that have both.
+    Every two columns are centred on the rows that have both, so a huge value in any other row does no harm. The
+    moments of batches and of tasks are merged as by Chan, Golub and LeVeque (1979). The correlation is null where
+    either column is constant among those rows.
     """
-    names = measures.columns
-    # Sums of squares are taken around the column means, which keeps them free of cancellation.
-    centres = np.array(measures.selectExpr(*[f"coalesce(avg({name}), 0D)" for name in names]).first())
-    fields = (*_SUMS, *_EXTREMES)
+    names, fields = measures.columns, _FIELDS
 
     def task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Entry [i, j] of a matrix describes column j over the rows in which column i is present as well.
         width = len(names)
-        count, total, squares, products = np.zeros((4, width, width))
+        count, mean, squares, products = np.zeros((4, width, width))
         least, greatest = np.full((width, width), np.inf), np.full((width, width), -np.inf)
         for batch in batches:
             values = np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
             is_present = ~np.isnan(values)
-            present, centred = is_present.astype(float), np.where(is_present, values - centres, 0.0)
-            count += present.T @ present
-            total += present.T @ centred
-            squares += present.T @ centred**2
-            products += centred.T @ centred
-            for index in range(width):
-                shared = values[is_present[:, index]]
+            present = is_present.astype(float)
+            own_count = present.T @ present
+            own_mean = present.T @ np.where(is_present, values, 0.0) / np.maximum(own_count, 1)
+            for index, rows in enumerate(is_present.T):
+                shared = values[rows]
+                centred = np.where(is_present[rows], shared - own_mean[index], 0.0)
+                squares[index] += np.einsum("ij,ij->j", centred, centred)
+                products[index] += np.einsum("ij,ij->j", centred, shared[:, [index]] - own_mean[:, index])
                 least[index] = np.fmin(least[index], np.fmin.reduce(shared, initial=np.inf))
                 greatest[index] = np.fmax(greatest[index], np.fmax.reduce(shared, initial=-np.inf))
-        matrices = (count, total.T, total, squares.T, squares, products, least.T, least, greatest.T, greatest)
+            shift, own_share = own_mean - mean, own_count / np.maximum(count + own_count, 1)
+            squares += count * own_share * shift**2
+            products += count * own_share * shift * shift.T
+            mean += own_share * shift
+            count += own_count
+        matrices = (count, mean.T, mean, squares.T, squares, products, least.T, least, greatest.T, greatest)
         labels = {"measure_x": np.repeat(names, width), "measure_y": np.tile(names, width)}
         yield pa.record_batch(labels | {field: matrix.ravel() for field, matrix in zip(fields, matrices)})
 
     schema = ", ".join(["measure_x string", "measure_y string", *[f"{field} double" for field in fields]])
+    of_pair = f"OVER (PARTITION BY {', '.join(_PAIR)})"
+    shifts = [f"mean_{axis} - sum(n * mean_{axis}) {of_pair} / sum(n) {of_pair} AS shift_{axis}" for axis in "xy"]
     moments = (
         measures.selectExpr(*[f"double({name}) AS {name}" for name in names])
         .mapInArrow(task_moments, schema)
-        .groupBy("measure_x", "measure_y")
+        .where("n > 0")
+        .selectExpr("*", *shifts)
+        .groupBy(*_PAIR)
         .agg(
-            *[F.sum(field).alias(field) for field in _SUMS],
+            F.sum("n").alias("n"),
+            *[F.expr(f"sum({a}{b} + n * shift_{a} * shift_{b}) AS {a}{b}") for a, b in ("xx", "yy", "xy")],
             F.expr("min(min_x) < max(max_x) AND min(min_y) < max(max_y) AS both_vary"),
         )
     )
-    correlations = moments.withColumn(
-        "r", F.expr("if(both_vary, try_divide(n * xy - x * y, sqrt((n * xx - x * x) * (n * yy - y * y))), NULL)")
-    ).selectExpr(
+    correlations = moments.withColumn("r", F.expr("if(both_vary, try_divide(xy, sqrt(xx) * sqrt(yy)), NULL)"))
+    correlations = correlations.selectExpr(
         "measure_x",
         "measure_y",
         "bigint(n) AS n",

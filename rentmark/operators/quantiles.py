@@ -11,12 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentmark.operators.ranking import running_counts
+from rentmark.session import shuffle_partitions
 from rentmark.sources.scratch import checkpoint
 
 QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
 FENCE_WIDTH = 1.5
 # A sketch of this accuracy misses a quantile's position by at most 0.04 percent of the values.
 SKETCH_ACCURACY = 2_500
+MAX_SKETCHES = 2_048
 
 
 def value_counts(rows: DataFrame, *columns: Column | str, name: str = "n") -> DataFrame:
@@ -86,10 +88,15 @@ def with_fences(rows: DataFrame, column: str) -> DataFrame:
 
 
 def sketched_quantiles(values: DataFrame, keys: Sequence[str], points: Mapping[str, float]) -> DataFrame:
-    """Each group's exact ``n_values`` and approximate quantiles, from one pass that shuffles only sketches."""
+    """Each group's exact ``n_values`` and approximate quantiles.
+
+    The values are first dealt evenly to a bounded number of tasks, so a group has at most that many sketches to merge.
+    """
     sketch = F.percentile_approx("value", list(points.values()), SKETCH_ACCURACY)
     return (
-        values.groupBy(*keys)
+        values.select(*keys, "value")
+        .repartition(min(shuffle_partitions(values.sparkSession), MAX_SKETCHES))
+        .groupBy(*keys)
         .agg(F.count("value").alias("n_values"), sketch.alias("sketch"))
         .select(*keys, "n_values", *[F.col("sketch")[index].alias(name) for index, name in enumerate(points)])
     )

@@ -1,5 +1,6 @@
 """Mean rents per day, with intervals. Every pair row counts, so a listing weighs as much as it has rows."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,6 +16,9 @@ from rentmark.session import shuffle_partitions
 Z_99 = 2.5758293
 RESAMPLES = 1000
 _DAY = ["side", "valued_on"]
+_BLOCK_ROWS = 256
+# The step and the two multipliers of the SplitMix64 generator.
+_STEP, _FIRST_MIX, _SECOND_MIX = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 
 
 def daily_prices(pairs: DataFrame) -> DataFrame:
@@ -36,6 +40,24 @@ def normal_intervals(prices: DataFrame, z: float = Z_99) -> DataFrame:
     return days.withColumns(bounds).drop("margin")
 
 
+def poisson_draws(means: np.ndarray, seeds: np.ndarray, n_draws: int) -> np.ndarray:
+    """A row of Poisson numbers for each whole mean, which depends only on that row's seed.
+
+    Uniform numbers come from a counter, and are looked up in one table of cumulative chances per distinct mean.
+    """
+    state = seeds.astype(np.uint64)[:, None] + _STEP * np.arange(1, n_draws + 1, dtype=np.uint64)
+    state = (state ^ state >> np.uint64(30)) * _FIRST_MIX
+    state = (state ^ state >> np.uint64(27)) * _SECOND_MIX
+    draws = (state >> np.uint64(11)) * 2.0**-53
+    for mean in np.unique(means):
+        reach = 9 * math.isqrt(mean) + 20
+        outcomes = np.arange(max(mean - reach, 0), mean + reach)
+        log_chances = np.append(0, np.cumsum(np.log(mean / outcomes[1:])))
+        cumulative = np.cumsum(np.exp(log_chances - log_chances.max()))
+        draws[means == mean] = outcomes[np.searchsorted(cumulative / cumulative[-1], draws[means == mean])]
+    return draws
+
+
 def bootstrap_intervals(
     prices: DataFrame, level: float = 0.99, resamples: int = RESAMPLES, seed: int = SEED
 ) -> DataFrame:
@@ -51,12 +73,12 @@ def bootstrap_intervals(
         for batch in batches:
             sums = []
             for key, rows in batch.groupby(day, sort=False):
-                totals, sizes = np.zeros((2, resamples))
-                for value, count, own_seed in zip(rows["value"], rows["n"], rows["seed"]):
-                    drawn = np.random.default_rng(own_seed).poisson(count, resamples)
-                    totals += value * drawn
-                    sizes += drawn
-                sums.append((*key, totals, sizes))
+                values, counts, seeds = (rows[name].to_numpy() for name in ("value", "n", "seed"))
+                factors, both = np.stack([values, np.ones(len(rows))]), np.zeros((2, resamples))
+                for first in range(0, len(rows), _BLOCK_ROWS):
+                    block = slice(first, first + _BLOCK_ROWS)
+                    both += factors[:, block] @ poisson_draws(counts[block], seeds[block], resamples)
+                sums.append((*key, *both))
             yield pd.DataFrame(sums, columns=[*day, "totals", "sizes"])
 
     counts = value_counts(prices, *day, "value")

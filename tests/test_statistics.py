@@ -1,6 +1,7 @@
 """Bins, drift and correlation on known values, and the approximate queries against exact answers."""
 
 import math
+import re
 from datetime import date
 
 import numpy as np
@@ -15,11 +16,12 @@ from rentmark.operators.distributions import histograms
 from rentmark.operators.drift import decile_drift, fixed_range_drift
 from rentmark.operators.flats import canonical_flats
 from rentmark.operators.prices import price_populations
+from rentmark.operators.quantiles import QUARTILES, sketched_quantiles
 from rentmark.operators.split import hashed_split
-from rentmark.operators.trends import bootstrap_intervals
+from rentmark.operators.trends import bootstrap_intervals, poisson_draws
 from rentmark.queries import flat_profiles, pair_profiles, splits
 from rentmark.sources.tables import read_pairs, small_table
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows, plan_of, settings
 
 
 def test_rounding_follows_numpy(spark):
@@ -71,6 +73,16 @@ def test_correlation_skips_nulls_by_pair_and_survives_a_large_offset(spark):
     assert math.isnan(matrix.loc["gappy", "step"])
 
 
+@pytest.mark.parametrize("outlier", [1e9, 1e15])
+def test_a_huge_value_without_a_partner_leaves_the_correlation_exact(spark, outlier):
+    noise = np.random.default_rng(7).normal(size=(2, 200))
+    frame = pd.DataFrame({"deposit": [outlier, *(50 + noise[0])], "area": [None, *noise.sum(axis=0)]})
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 30}):
+        rows = pairwise_correlation(spark.createDataFrame(frame).replace(np.nan, None).repartition(2)).collect()
+    expected = frame.corr().stack().to_dict()
+    assert {row[:2]: row.pearson_r for row in rows} == pytest.approx(expected, abs=1e-9)
+
+
 def assert_near_quantile(found, values, p):
     slack = 0.001 * len(values) + 1
     assert found in set(values)
@@ -89,6 +101,23 @@ def test_sketched_fences_are_close_and_their_outliers_exact(spark, awkward_dir):
         assert (row.n_values, row.n_outliers) == (len(values), (~values.between(row.low_fence, row.high_fence)).sum())
 
 
+def test_sketches_are_few_and_keep_their_rank_bound_on_many_values(spark):
+    values = spark.range(0, 200_000, 1, 40).selectExpr("'gap' AS name", "exp(randn(1)) AS value")
+    report = sketched_quantiles(values, ["name"], QUARTILES)
+    assert re.search(r"partial_percentile_approx.*\n.*RoundRobinPartitioning\(8\)", plan_of(report))
+    found, exact = report.first(), values.toArrow()["value"].to_numpy()
+    for name, p in QUARTILES.items():
+        assert_near_quantile(found[name], exact, p)
+
+
+def test_poisson_draws_have_the_right_moments_and_depend_only_on_their_seed():
+    means = np.array([1, 1, 7, 10**7])
+    draws = poisson_draws(means, np.arange(4), 100_000)
+    np.testing.assert_allclose([draws.mean(axis=1), draws.var(axis=1)], [means, means], rtol=0.03)
+    assert abs(np.corrcoef(draws[:2])[0, 1]) < 0.02
+    assert (poisson_draws(means[2:3], np.array([2]), 100_000) == draws[2]).all()
+
+
 def test_sketched_attribute_quantiles_are_close(spark, awkward_dir):
     flats = canonical_flats(read_pairs(spark, awkward_dir)).toPandas()
     report = flat_profiles.approx_attribute_quantiles(spark, awkward_dir).collect()
