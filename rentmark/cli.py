@@ -18,6 +18,7 @@ from rentmark.model.boosting import BoostingParams
 from rentmark.model.tuning import SEARCH_RANGES, Range
 from rentmark.operators.baseline import Baseline
 from rentmark.operators.caps import Caps
+from rentmark.operators.corrected import Averaging
 from rentmark.operators.fill_policy import FillPolicy
 from rentmark.plans import corrections, ingest, prepare, pricing, studies, updates
 from rentmark.queries import catalog
@@ -27,7 +28,7 @@ from rentmark.sources.extracts import read_lines
 from rentmark.sources.tables import TABLE_SCHEMAS, rename_target
 from rentmark.streaming import arrivals
 from rentmark.streaming.extracts import start_ingest
-from rentmark.streaming.runner import arriving_pairs, arriving_text
+from rentmark.streaming.runner import FILES_PER_BATCH, arriving_pairs, arriving_text
 
 
 def _run_query(spark: SparkSession, name: str, data: str, out: str | None = None) -> DataFrame:
@@ -43,22 +44,30 @@ JOBS = {
     "estimate-extracts": ingest.estimate_from_extracts,
     "cap-pairs": prepare.cap_pairs,
     "split-pairs": prepare.split_pairs,
+    "split-randomly": prepare.split_pairs_randomly,
+    "hold-out": prepare.hold_out,
     "fit-fill": prepare.fit_fill_statistics,
     "prepare-baseline": prepare.prepare_baseline,
     "prepare-corrections": prepare.prepare_corrections,
     "study-prices": studies.study_prices,
     "study-attributes": studies.study_attributes,
     "study-baselines": studies.study_baselines,
+    "study-policies": studies.study_fill_policies,
+    "choose-baseline": studies.choose_baseline,
+    "replay": studies.replay_valuations,
     "try-rule": studies.try_pricing_rule,
     "train": corrections.train_and_estimate,
     "learning-curve": corrections.trace_learning,
     "compare-variants": corrections.compare_model_variants,
     "challenge-baselines": corrections.challenge_baselines,
+    "choose-settings": corrections.choose_settings,
+    "retrain": corrections.retrain,
     "backtest": corrections.backtest,
     "tune": corrections.tune,
     "shrink-features": corrections.shrink_features,
     "store-history": pricing.store_history,
     "price-baseline": pricing.price_with_baseline,
+    "price-setting": pricing.price_with_setting,
     "price-model": pricing.price_with_model,
     "start-flats": updates.start_flats,
     "merge-flats": updates.merge_flats,
@@ -78,7 +87,7 @@ class Option(NamedTuple):
     """How the text of an option becomes a job's argument."""
 
     help: str
-    read: Callable[[SparkSession, str], object] = lambda spark, text: text
+    read: Callable[..., object] = lambda spark, text: text
 
 
 def _table(name: str) -> Callable[[SparkSession, str], DataFrame]:
@@ -93,6 +102,28 @@ def _json(build: Callable[[dict], object]) -> Callable[[SparkSession, str], obje
     return lambda spark, text: build(json.loads(text if text.startswith("{") else Path(text).read_text("utf-8")))
 
 
+def _integer(spark: SparkSession, text: str) -> int:
+    return int(text)
+
+
+def _count(text: str) -> int | None:
+    return None if text == "all" else int(text)
+
+
+def _listed(read: Callable[[str], object] = str) -> Callable[[SparkSession, str], list]:
+    return lambda spark, text: [read(part) for part in text.split(",")]
+
+
+def _averaging(spark: SparkSession, text: str) -> Averaging:
+    count, *reducer = text.split(",")
+    return Averaging(_count(count), *reducer)
+
+
+def _grid(given: dict) -> dict[tuple[str, int], Baseline]:
+    return {(study, int(value)): Baseline(**rule) for study, rules in given.items() for value, rule in rules.items()}
+
+
+_STREAMS = ("stream", "text")
 OPTIONS = {
     "name": Option("a name from 'list'"),
     "data": Option("folder of the input tables"),
@@ -102,19 +133,31 @@ OPTIONS = {
     "lines": Option("folder of CSV extracts", read_lines),
     "pairs": Option("pairs, as Parquet or as a stored table", _table("analog_pairs")),
     "deliveries": Option("new pairs with their delivered_at, as Parquet", _table("pair_arrivals")),
+    "policies": Option("a table of fill policies, as Parquet", _table("fill_policies")),
+    "configs": Option("a table of baseline settings, as Parquet", _table("baseline_configs")),
+    "setting_path": Option("the 'setting' folder that choose-baseline stored"),
     "history": Option("output folder of store-history"),
     "model_path": Option("the 'model' folder that a training job stored"),
     "stream": Option("folder in which Parquet deliveries arrive", arriving_pairs),
     "text": Option("folder in which CSV extracts arrive", arriving_text),
     "every": Option("keep running and look for files this often, e.g. '5 minutes'; default: stop when caught up"),
-    "analogs_num": Option("analogs per estimate", lambda spark, text: int(text)),
-    "n_trials": Option("number of trials", lambda spark, text: int(text)),
-    "features": Option("comma-separated numeric columns", lambda spark, text: text.split(",")),
+    "analogs_num": Option("analogs per estimate", _integer),
+    "averaging": Option("analogs per estimate or 'all', and perhaps a reducer, e.g. 12 or all,median", _averaging),
+    "analog_counts": Option("numbers of analogs to try, e.g. 8,12,all", _listed(_count)),
+    "reducers": Option("reducers to try, e.g. mean,median", _listed()),
+    "losses": Option("losses to try, of absolute,squared", _listed()),
+    "train_percent": Option("chance of train", _integer),
+    "val_percent": Option("chance of validation", _integer),
+    "test_percents": Option("sizes of the holdouts, e.g. 20,50", _listed(int)),
+    "seed": Option("seed of the random draws", _integer),
+    "n_trials": Option("number of trials", _integer),
+    "features": Option("comma-separated numeric columns", _listed()),
+    "grid": Option('JSON or a JSON file by rule and value, e.g. {"near": {"3": {"analogs_num": 3}}}', _json(_grid)),
     "coefficient": Option("SQL, e.g. 'try_divide(a_area_total, b_area_total)'", lambda spark, text: F.expr(text)),
     "policy": Option('JSON or a JSON file, e.g. {"price": "keep", "quality": "mean"}', _json(FillPolicy)),
     "caps": Option('JSON or a JSON file, e.g. {"rooms": 10}', _json(lambda given: Caps(**given))),
     "baseline": Option('JSON or a JSON file, e.g. {"max_area_diff": 6}', _json(lambda given: Baseline(**given))),
-    "params": Option('JSON or a JSON file, e.g. {"max_depth": 6}', _json(lambda given: BoostingParams(**given))),
+    "params": Option('JSON or a JSON file, e.g. {"loss": "squared"}', _json(lambda given: BoostingParams(**given))),
     "ranges": Option(
         'JSON or a JSON file of [low, high, is_log] per parameter, e.g. {"max_depth": [2, 6, false]}',
         _json(lambda given: SEARCH_RANGES | {name: Range(*ends) for name, ends in given.items()}),
@@ -137,6 +180,8 @@ def build_parser() -> argparse.ArgumentParser:
             if name in OPTIONS:
                 is_required = parameter.default is inspect.Parameter.empty
                 command.add_argument(f"--{name.replace('_', '-')}", required=is_required, help=OPTIONS[name].help)
+            if name in _STREAMS:
+                command.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="the most per batch")
     return parser
 
 
@@ -153,7 +198,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error(f"no query is named {given['name']!r}; 'list' shows them all")
 
     spark = SparkSession.getActiveSession() or build_session()
-    arguments = {name: OPTIONS[name].read(spark, text) for name, text in given.items() if text is not None}
+    batch_size = given.pop("files_per_batch", None)
+    arguments = {
+        name: OPTIONS[name].read(spark, text, batch_size) if name in _STREAMS else OPTIONS[name].read(spark, text)
+        for name, text in given.items()
+        if text is not None
+    }
     if "spark" in inspect.signature(JOBS[job]).parameters:
         arguments["spark"] = spark
     result = JOBS[job](**arguments)

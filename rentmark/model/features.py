@@ -4,13 +4,13 @@ import re
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentmark.concurrency import map_concurrently
 from rentmark.operators.skew import Lookup
 from rentmark.schema import ANALOG, OBJECT, RAW_OBJECT_PRICE, TIME_COLUMNS
+from rentmark.sources.scratch import checkpoint
 
 # Columns that identify a row or give its label away.
 NON_FEATURES = frozenset(
@@ -68,13 +68,13 @@ class FeatureSet:
                 entries[f"try_divide({own}, {other})" if is_ratio else f"double({own}) - {other}"] = (own, other)
         return entries
 
-    def vector(self) -> Column:
-        """The input vector of an encoded row.
+    def values(self) -> Column:
+        """The input vector of an encoded row, as an array.
 
         Values are rounded to single precision, so that last-digit noise in fitted means cannot change the trees.
         """
         values = ", ".join(f"coalesce(float({entry}), {MISSING})" for entry in self.inputs())
-        return array_to_vector(F.expr(f"array({values or MISSING})"))
+        return F.expr(f"array({values or MISSING})")
 
 
 class CategoryEncoder:
@@ -89,17 +89,22 @@ class CategoryEncoder:
     @classmethod
     def fit(cls, train: DataFrame, categories: Sequence[str], target: Column) -> "CategoryEncoder":
         """Learn the means over all train rows, and once more for each fold of objects with that fold left out."""
-
-        def fit_one(name: str) -> Lookup:
-            rows = train.where(F.isnotnull(name)).select(F.col(name).alias("category"), _fold(), target.alias("target"))
-            counted = ["true", *[f"fold != {fold}" for fold in range(FOLDS)]]
-            means = [
-                F.expr(f"sum(if({counts}, target, 0)) / (count_if({counts}) + {SMOOTHING_ROWS}) AS {column}")
-                for column, counts in zip(_ENCODING_COLUMNS, counted)
-            ]
-            return Lookup(rows.groupBy("category").agg(*means), "category")
-
-        return cls(dict(zip(categories, map_concurrently(train.sparkSession, fit_one, categories))))
+        if not categories:
+            return cls({})
+        # Decimals add up exactly, in any order.
+        targets = train.select(*categories, _fold(), target.cast("decimal(16, 9)").alias("target"))
+        rows = targets.unpivot(["fold", "target"], list(categories), "name", "category").where("category IS NOT NULL")
+        counted = ["true", *[f"fold != {fold}" for fold in range(FOLDS)]]
+        columns = [
+            F.expr(f"double(sum(if({counts}, target, 0))) / (count_if({counts}) + {SMOOTHING_ROWS}) AS {column}")
+            for column, counts in zip(_ENCODING_COLUMNS, counted)
+        ]
+        means = checkpoint(rows.groupBy("name", "category").agg(*columns))
+
+        def of_column(name: str) -> Lookup:
+            return Lookup(means.where(F.col("name") == name).drop("name"), "category", stored=True)
+
+        return cls(dict(zip(categories, map_concurrently(train.sparkSession, of_column, categories))))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, categories: Sequence[str]) -> "CategoryEncoder":

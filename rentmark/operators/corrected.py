@@ -4,6 +4,7 @@ The coefficient may come from the corrections model or from any rule of the call
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,13 @@ ANALOGS_NUM = 8
 BOTH_PRICED = "a_price IS NOT NULL AND b_price IS NOT NULL"
 
 
+class Averaging(NamedTuple):
+    """How many least corrected analogs make an estimate, None meaning all, and how they are reduced."""
+
+    analogs_num: int | None = ANALOGS_NUM
+    reducer: Reducer = "mean"
+
+
 def with_correction(pairs: DataFrame, coefficient: Column) -> DataFrame:
     """Add ``correction_coeff`` and the analog's ``price_corrected``."""
     scaled = pairs.withColumn("correction_coeff", coefficient)
@@ -74,11 +82,17 @@ def plain_means(pairs: DataFrame, keys: Sequence[str], *more: Column) -> DataFra
 
 
 def corrected_estimates(
-    scored: DataFrame, analogs_num: int | None = ANALOGS_NUM, reducer: Reducer = "mean"
+    scored: DataFrame,
+    analogs_num: int | None = ANALOGS_NUM,
+    reducer: Reducer = "mean",
+    unscored: DataFrame | None = None,
 ) -> DataFrame:
-    """Estimates from the scored pairs with both prices, each beside its ``baseline_price`` and with its error."""
-    priced = scored.where(BOTH_PRICED)
-    both = corrected_prices(priced, analogs_num, reducer).join(plain_means(priced, ESTIMATE_KEY), list(ESTIMATE_KEY))
+    """Estimates from the scored pairs with both prices, each beside its ``baseline_price`` and with its error.
+
+    If scoring is costly, pass the same pairs as ``unscored`` too. The plain mean is then taken from those.
+    """
+    baselines = plain_means((scored if unscored is None else unscored).where(BOTH_PRICED), ESTIMATE_KEY)
+    both = corrected_prices(scored.where(BOTH_PRICED), analogs_num, reducer).join(baselines, list(ESTIMATE_KEY))
     estimates = both.select(*ESTIMATE_KEY, "n_analogs", "baseline_price", "target_price", "mean_correction_coeff")
     return estimates.withColumn("pct_error", pct_error())
 

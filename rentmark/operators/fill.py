@@ -1,6 +1,6 @@
 """Fitting a fill policy on unique flats, and filling flats or pairs with what was fitted."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,10 +90,16 @@ class FillStatistics:
         self._per_wall = per_wall
 
     @classmethod
-    def fit(cls, flats: DataFrame, policy: FillPolicy) -> "FillStatistics":
-        """Fit on checkpointed unique flats, so that a listing counts once however many pairs it is in."""
+    def fit(
+        cls, flats: DataFrame, policy: FillPolicy, fitted: Mapping[FillRule, dict] | None = None
+    ) -> "FillStatistics":
+        """Fit on checkpointed unique flats, so that a listing counts once however many pairs it is in.
+
+        Several policies can share what :func:`fit_rules` has ``fitted`` for all their rules.
+        """
         spark = flats.sparkSession
-        singles = fit_rules(flats, [rule for rule in policy.rules if rule.fills and rule.method != "group"])
+        rules = [rule for rule in policy.rules if rule.fills and rule.method != "group"]
+        singles = fit_rules(flats, rules) if fitted is None else [fitted[rule] for rule in rules]
         group_rule = next((rule for rule in policy.rules if rule.method == "group"), None)
         if group_rule is None:
             return cls(spark, singles)
@@ -128,17 +134,19 @@ class FillStatistics:
     def fill(self, rows: DataFrame, prefixes: Sequence[str] = ("",)) -> DataFrame:
         """Fill the nulls of the fitted attributes that ``rows`` has, under each prefix. Present values never change.
 
-        An area part is filled from the row's own total area, and the group fill goes by the row's filled wall code.
+        Area parts and the group fill come last, and go by the row's filled total area and wall code.
         """
-        columns = rows.columns
-        filled = rows.withColumns(
-            {
-                column: F.coalesce(column, _fill_value(single, prefix))
-                for prefix in prefixes
-                for single in self._singles
-                if (column := prefix + single["attribute_name"]) in columns
-            }
-        )
+        columns, filled = rows.columns, rows
+        for is_area_part in (False, True):
+            filled = filled.withColumns(
+                {
+                    column: F.coalesce(column, _fill_value(single, prefix))
+                    for prefix in prefixes
+                    for single in self._singles
+                    if (single["method"] == "ratio") == is_area_part
+                    if (column := prefix + single["attribute_name"]) in columns
+                }
+            )
         result = filled
         for prefix in prefixes:
             column, wall = prefix + GROUP_FILLED, prefix + GROUP_KEY

@@ -13,9 +13,9 @@ from rentmark.operators.fill import FillStatistics
 from rentmark.operators.fill_policy import BASELINE_POLICY, CORRECTIONS_POLICY, GROUP_FILLED, GROUP_KEY, FillPolicy
 from rentmark.operators.flats import canonical_flats
 from rentmark.operators.reports import complete
-from rentmark.operators.skew import Lookup, spread
+from rentmark.operators.skew import Lookup
 from rentmark.operators.split import TimeSplit
-from rentmark.schema import PREFIXES, SIDES, TIME_COLUMNS
+from rentmark.schema import ANALOG, OBJECT, PREFIXES, SIDES, TIME_COLUMNS
 from rentmark.sources.scratch import checkpoint
 
 
@@ -45,22 +45,32 @@ class Preparation:
             filled = self.statistics.fill(flats).select("offer_id", *self._kept)
             self._flats = Lookup(self._pack_lists(filled, [""]), "offer_id")
 
-        def learn_split() -> None:
-            self.split = TimeSplit(self._pairs)
-            self._labelled = self.split.label(self._pack_lists(spread(self._pairs), PREFIXES))
+        _, self.split = together(pairs.sparkSession, learn_flats, lambda: TimeSplit(self._pairs))
 
-        together(pairs.sparkSession, learn_flats, learn_split)
-
-    def filled_pairs(self) -> DataFrame:
+    def filled_pairs(self, *splits: str) -> DataFrame:
         """One row per pair: its times, both sides' kept attributes and keyword flags, and its ``split``.
 
-        A null takes the value of its listing's filled flat. Present values never change.
+        A null takes the value of its listing's filled flat. Present values never change. If ``splits`` are named, the
+        other pairs are dropped before anything is joined to them.
         """
-        pairs = self._labelled
-        for prefix in PREFIXES:
-            pairs = self._flats.attach(pairs, [prefix + "offer_id"], "_flat_", key_source=self._pairs)
+        pairs, objects, of_objects = self._pack_lists(self._pairs, PREFIXES), self.split.objects, self._flats
+        own_columns, split = pairs.columns, "split"
+        if splits:
+            is_wanted = F.col("split").isin(*splits)
+            pairs, objects = self.split.label(pairs).where(is_wanted), objects.where(is_wanted)
+        elif self._flats.is_small:
+            pairs = self.split.label(pairs)
+        else:
+            # One shuffle by object brings both the split and the flat.
+            labels = objects.selectExpr("a_offer_id AS offer_id", "split")
+            of_objects, split = Lookup(self._flats.table.join(labels, "offer_id"), "offer_id"), "_flat_split AS split"
+
+        def backfilled(joined: DataFrame, prefix: str, label: str) -> DataFrame:
             filled = {prefix + name: f"coalesce({prefix}{name}, _flat_{name}) AS {prefix}{name}" for name in self._kept}
-            pairs = pairs.selectExpr(*[filled.get(column, column) for column in self._labelled.columns])
+            return joined.selectExpr(*[filled.get(column, column) for column in own_columns], label)
+
+        pairs = backfilled(of_objects.attach(pairs, ["a_offer_id"], "_flat_", objects, "n_rows"), OBJECT, split)
+        pairs = backfilled(self._flats.attach(pairs, ["b_offer_id"], "_flat_", self._pairs), ANALOG, "split")
 
         columns = list(TIME_COLUMNS)
         for prefix in PREFIXES:
@@ -68,15 +78,15 @@ class Preparation:
             columns += [flag.alias(name) for text in self._lists for name, flag in unpacked_flags(prefix, text).items()]
         return pairs.select(*columns, "split")
 
-    def baseline_pairs(self) -> DataFrame:
+    def baseline_pairs(self, *splits: str) -> DataFrame:
         """The filled pairs, with the object-to-analog differences of those attributes that the policy keeps."""
-        pairs = self.filled_pairs()
+        pairs = self.filled_pairs(*splits)
         added = [diff.alias(name) for name, diff in differences().items() if name.removesuffix("_diff") in self._kept]
         return pairs.select(*pairs.columns[:-1], *added, "split")
 
-    def training_pairs(self) -> DataFrame:
+    def training_pairs(self, *splits: str) -> DataFrame:
         """The filled pairs without their times, with the price ratio as ``label``."""
-        pairs = self.filled_pairs().drop(*TIME_COLUMNS)
+        pairs = self.filled_pairs(*splits).drop(*TIME_COLUMNS)
         return pairs.select(*pairs.columns[:-1], price_ratio().alias("label"), "split")
 
     def _pack_lists(self, rows: DataFrame, prefixes: Sequence[str]) -> DataFrame:
@@ -93,20 +103,21 @@ def training_pairs(pairs: DataFrame, policy: FillPolicy = CORRECTIONS_POLICY, ca
     return Preparation(pairs, policy, caps).training_pairs()
 
 
+def presence_bits(attributes: Sequence[str], prefix: str = "") -> str:
+    """SQL for a number with one bit for each of the attributes, set if it is not null."""
+    return " | ".join(f"if({prefix}{name} IS NULL, 0L, {1 << bit}L)" for bit, name in enumerate(attributes))
+
+
 def backfill_audit(pairs: DataFrame, policy: FillPolicy = BASELINE_POLICY) -> DataFrame:
     """Per side and attribute, how many pair rows have their own value, their listing's, the policy's, or none.
 
     Only the pattern of nulls matters, so each side is reduced to one bit per attribute and counted before the join.
     """
     kept = policy.kept
-
-    def presence(prefix: str) -> str:
-        return " | ".join(f"if({prefix}{name} IS NULL, 0L, {1 << bit}L)" for bit, name in enumerate(kept))
-
     flats, statistics = fit_flats(pairs, policy, kept)
-    filled = statistics.fill(flats.withColumn("in_listing", F.expr(presence(""))))
-    known = Lookup(filled.selectExpr("offer_id", "in_listing", f"{presence('')} AS in_policy"), "offer_id")
-    sides = ", ".join(f"'{side}', {prefix}offer_id, {presence(prefix)}" for side, prefix in SIDES.items())
+    filled = statistics.fill(flats.withColumn("in_listing", F.expr(presence_bits(kept))))
+    known = Lookup(filled.selectExpr("offer_id", "in_listing", f"{presence_bits(kept)} AS in_policy"), "offer_id")
+    sides = ", ".join(f"'{side}', {prefix}offer_id, {presence_bits(kept, prefix)}" for side, prefix in SIDES.items())
     rows = pairs.selectExpr(f"stack(2, {sides}) AS (side, offer_id, in_row)")
     own = checkpoint(rows.groupBy("side", "offer_id", "in_row").count())
     patterns = known.attach(own).groupBy("side", "in_row", "in_listing", "in_policy").agg(F.sum("count").alias("n"))

@@ -12,30 +12,22 @@ from rentmark.sources.scratch import checkpoint
 _SHARES_PER_TASK = 4
 _BYTES_PER_FIELD = 8
 _BYTES_PER_ROW = 16
-# Spark cuts no file into smaller splits than this. Below the second size, sharing work out costs more than it saves.
-_BYTES_PER_SPLIT = 4 * 1024 * 1024
-_LEAST_BYTES_PER_CORE = 96 * 1024
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Share a small input out over all cores before costly row-level work. A large one has enough splits already."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return rows.repartition(cores) if cores * _LEAST_BYTES_PER_CORE <= n_bytes < cores * _BYTES_PER_SPLIT else rows
-
-
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def hot_keys(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame | None:
     """The keys that hold more than a fair share of the rows, each with its ``n_shares``; None if there are none.
 
     A share is at least a quarter of an average task's rows. So there are fewer than four hot keys per shuffle
-    partition however large the table is, and the result is always safe to broadcast.
+    partition however large the table is, and the result is always safe to broadcast. If the rows have been counted
+    already, ``weight`` names the column that says how many each stands for.
     """
     spark = rows.sparkSession
-    n_rows = rows.count()
+    count = F.count("*") if weight is None else F.sum(weight)
+    n_rows = rows.agg(count).first()[0] or 0
     share = max(setting(spark, ROWS_PER_TASK), math.ceil(n_rows / (_SHARES_PER_TASK * shuffle_partitions(spark))))
     if n_rows <= share:
         return None
-    shares = rows.groupBy(*keys).agg(F.ceil(F.count("*") / share).alias("n_shares"))
+    shares = rows.groupBy(*keys).agg(F.ceil(count / share).alias("n_shares"))
     hot = checkpoint(shares.where("n_shares > 1"))
     return None if hot.isEmpty() else hot
 
@@ -82,12 +74,18 @@ class Lookup:
         self.is_small = fits_broadcast(self.table, max_bytes)
 
     def attach(
-        self, rows: DataFrame, on: Sequence[str] = (), prefix: str = "", key_source: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        on: Sequence[str] = (),
+        prefix: str = "",
+        key_source: DataFrame | None = None,
+        weight: str | None = None,
     ) -> DataFrame:
         """Left-join the table's other columns onto ``rows``, under names that start with ``prefix``.
 
         ``on`` names the key columns in ``rows``, if they differ from the table's. Hot keys are counted in
-        ``key_source``: pass a cheaper table with the same keys when ``rows`` is costly to compute.
+        ``key_source``: pass a cheaper table with the same keys when ``rows`` is costly to compute, and its
+        ``weight`` if it holds counts.
         """
         on = list(on or self.keys)
         key_names = dict(zip(self.keys, on, strict=True))
@@ -95,7 +93,7 @@ class Lookup:
         if self.is_small:
             return rows.join(F.broadcast(table), on, "left")
 
-        hot = hot_keys(rows if key_source is None else key_source, on)
+        hot = hot_keys(rows if key_source is None else key_source, on, weight)
         if hot is None:
             return rows.join(table.hint("merge"), on, "left")
 

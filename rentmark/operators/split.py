@@ -1,13 +1,17 @@
 """Dividing objects into train, validation and test sets. All pairs of an object stay together."""
 
+import math
+from collections.abc import Sequence
+from fractions import Fraction
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentmark.operators.ranking import number_table
+from rentmark.operators.ranking import number_table, numbered_copies
 from rentmark.operators.reports import complete
-from rentmark.operators.skew import Lookup, spread
+from rentmark.operators.skew import Lookup
+from rentmark.sources.scratch import spill
 
 SPLITS = ("train", "val", "test")
 TRAIN_PERCENT = 80
@@ -68,16 +72,39 @@ class TimeSplit:
 
 def with_time_split(pairs: DataFrame) -> DataFrame:
     """Add each pair's ``split`` under :class:`TimeSplit`."""
-    return TimeSplit(pairs).label(spread(pairs))
+    return TimeSplit(pairs).label(pairs)
 
 
-def hashed_split(*keys: str, seed: int = SEED) -> Column:
-    """A random split with chances of 80, 10 and 10 percent, drawn from a row's keys alone.
+def hashed_split(
+    *keys: str, seed: int = SEED, train_percent: int = TRAIN_PERCENT, val_percent: int = VAL_PERCENT
+) -> Column:
+    """A random split with the given chances, drawn from a row's keys alone. Test gets what the others leave.
 
     It needs no shuffle, and a key keeps its split when more data arrives.
     """
+    if min(train_percent, val_percent) < 0 or train_percent + val_percent > 100:
+        raise ValueError(f"cannot split into {train_percent} and {val_percent} percent and a rest")
     draw = F.pmod(F.xxhash64(F.lit(seed), *keys), F.lit(100))
-    return F.when(draw < TRAIN_PERCENT, "train").when(draw < TRAIN_PERCENT + VAL_PERCENT, "val").otherwise("test")
+    return F.when(draw < train_percent, "train").when(draw < train_percent + val_percent, "val").otherwise("test")
+
+
+def sized_holdouts(rows: DataFrame, test_percents: Sequence[int], seed: int = SEED) -> DataFrame:
+    """Every row once per ``test_pct``, with ``is_test`` for exactly that share of the rows, rounded up.
+
+    Each row, and each copy of a row, draws a number from its values, and the lowest draws are held out. So the layout
+    does not matter, and a smaller holdout lies within a larger one.
+    """
+    if not test_percents or not all(0 <= percent <= 100 for percent in test_percents):
+        raise ValueError(f"expected one or more percentages from 0 to 100, got {test_percents}")
+    # The hash skips nulls, so it is told where they are.
+    draw = F.xxhash64(F.lit(seed), "copy", *rows.columns, *map(F.isnull, rows.columns))
+    drawn = spill(numbered_copies(rows).select(*rows.columns, draw.alias("draw")))
+    numbered, n_rows = number_table(drawn.select("draw"), ["draw"])
+    sizes = {percent: math.ceil(Fraction(n_rows * percent, 100)) for percent in test_percents}
+    last_draws = dict(numbered.where(F.col("place").isin(*sizes.values())).select("place", "draw").collect())
+    is_held_out = {percent: F.lit(size > 0 and F.col("draw") <= last_draws[size]) for percent, size in sizes.items()}
+    holdouts = [F.struct(F.lit(pct).alias("test_pct"), test.alias("is_test")) for pct, test in is_held_out.items()]
+    return drawn.select(*rows.columns, F.inline(F.array(*holdouts)))
 
 
 def with_shuffled_split(pairs: DataFrame, seed: int = SEED) -> DataFrame:

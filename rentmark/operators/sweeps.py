@@ -160,6 +160,21 @@ def score_configs(pairs: DataFrame, configs: DataFrame) -> DataFrame:
     return scores.select("config_id", "split", "is_valid", "n_scored", "mape")
 
 
+def rule_coverage(pairs: DataFrame, rules: Mapping[int, Baseline]) -> DataFrame:
+    """By ``config_id``, the ``coverage``: the percentage of objects for which the rule keeps at least one analog."""
+
+    def covers(rule: Baseline) -> Column:
+        if rule.max_area_diff is None:
+            return F.lit(rule.analogs_num is None or rule.analogs_num > 0)
+        return F.col("min_area_diff") <= rule.max_area_diff
+
+    objects = with_differences(pairs, ["area_total_diff"]).groupBy("a_offer_id")
+    gaps = objects.agg(F.min("area_total_diff").alias("min_area_diff"))
+    shares = [100 * F.avg(F.when(covers(rule), 1).otherwise(0)) for rule in rules.values()]
+    found = gaps.agg(*shares).first() if shares else ()
+    return small_table(pairs.sparkSession, zip(rules, found), "config_id bigint, coverage double")
+
+
 def nearest_area_gaps(pairs: DataFrame, split: TimeSplit) -> DataFrame:
     """Each object's ``split`` and ``min_area_diff``, the area difference to its closest analog."""
     gaps = with_differences(pairs, ["area_total_diff"]).groupBy("a_offer_id")

@@ -1,8 +1,9 @@
 """Jobs that start from CSV extracts."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from rentmark.concurrency import together
 from rentmark.functions.pricing import COMPARED_ATTRIBUTES
 from rentmark.operators.baseline import MEAN_BY_QUALITY_CLASS, Baseline, mape
 from rentmark.operators.fill_policy import BASELINE_POLICY, FillPolicy
@@ -10,18 +11,17 @@ from rentmark.operators.prepare import baseline_pairs
 from rentmark.operators.reports import complete
 from rentmark.operators.split import SPLITS
 from rentmark.sources import store
-from rentmark.sources.extracts import read_lines, sort_records
+from rentmark.sources.extracts import ACCEPTED, REJECTED, read_lines, sort_records
 
 
 def load_lines(lines: DataFrame, out: str) -> DataFrame:
     """Parse numbered extract lines into ``pairs``, which is returned, and ``quarantine``. A rerun replaces both."""
-    accepted, rejected = sort_records(lines)
-    pairs, _ = together(
-        lines.sparkSession,
-        lambda: store.save(accepted.drop("extract_name"), f"{out}/pairs"),
-        lambda: store.save(rejected, f"{out}/quarantine"),
-    )
-    return pairs
+    parsed = f"{out}/_parsed/{uuid.uuid4().hex}"
+    accepted, rejected = sort_records(lines, parsed)
+    pairs, quarantine = (store.StoredTable(lines.sparkSession, f"{out}/{name}") for name in ("pairs", "quarantine"))
+    quarantine.adopt(f"{parsed}/{REJECTED}", rejected.schema)
+    pairs.adopt(f"{parsed}/{ACCEPTED}", accepted.drop("extract_name").schema)
+    return pairs.read()
 
 
 def load_folder(spark: SparkSession, folder: str, out: str) -> DataFrame:

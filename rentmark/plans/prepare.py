@@ -1,5 +1,7 @@
 """Jobs that clean, split and store pairs for modelling."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,15 @@ from rentmark.operators.caps import NO_CAPS, STUDY_CAPS, Caps
 from rentmark.operators.census import null_profile
 from rentmark.operators.fill_policy import BASELINE_POLICY, CORRECTIONS_POLICY, FillPolicy
 from rentmark.operators.prepare import baseline_pairs, fit_flats, training_pairs
-from rentmark.operators.split import split_sizes, with_time_split
+from rentmark.operators.split import (
+    SEED,
+    TRAIN_PERCENT,
+    VAL_PERCENT,
+    TimeSplit,
+    hashed_split,
+    sized_holdouts,
+    split_sizes,
+)
 from rentmark.sources import store
 from rentmark.sources.tables import small_table
 
@@ -30,8 +40,23 @@ def cap_pairs(pairs: DataFrame, out: str, caps: Caps = STUDY_CAPS) -> DataFrame:
 
 
 def split_pairs(pairs: DataFrame, out: str) -> DataFrame:
-    """Store the unfilled ``pairs`` by time split."""
-    return _save_splits(with_time_split(pairs), out)
+    """Store the unfilled ``pairs`` by time split, and the ``objects`` with their splits, which are returned."""
+    split = TimeSplit(pairs)
+    _save_splits(split.label(pairs), out)
+    return store.save(split.objects.select("a_offer_id", "first_seen", "place", "split", "n_rows"), f"{out}/objects")
+
+
+def split_pairs_randomly(
+    pairs: DataFrame, out: str, train_percent: int = TRAIN_PERCENT, val_percent: int = VAL_PERCENT, seed: int = SEED
+) -> DataFrame:
+    """Store the unfilled ``pairs`` by a random split in which the rows of one object and analog stay together."""
+    split = hashed_split("a_offer_id", "b_offer_id", seed=seed, train_percent=train_percent, val_percent=val_percent)
+    return _save_splits(pairs.withColumn("split", split), out)
+
+
+def hold_out(pairs: DataFrame, out: str, test_percents: Sequence[int] = (20, 50), seed: int = SEED) -> DataFrame:
+    """Store random ``holdouts`` of exactly the given shares of the rows, and their remainders, a folder each."""
+    return store.save(sized_holdouts(pairs, test_percents, seed), f"{out}/holdouts", ["test_pct", "is_test"])
 
 
 def fit_fill_statistics(pairs: DataFrame, out: str, policy: FillPolicy = BASELINE_POLICY) -> DataFrame:

@@ -1,19 +1,33 @@
-"""The studies that come before modelling: prices, attributes and the choice of baseline."""
+"""The studies that come before modelling: prices, attributes, fill policies and the choice of baseline."""
+
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentmark.concurrency import together
 from rentmark.functions.pricing import COMPARED_ATTRIBUTES
-from rentmark.operators.baseline import BY_AREA, BY_QUALITY, BY_QUALITY_CLASS, MEAN_OF_ALL, TIE_BREAKS, Baseline, mape
+from rentmark.operators.baseline import (
+    BY_AREA,
+    BY_QUALITY,
+    BY_QUALITY_CLASS,
+    ESTIMATE_KEY,
+    MEAN_OF_ALL,
+    TIE_BREAKS,
+    Baseline,
+    mape,
+)
 from rentmark.operators.caps import NO_CAPS, Caps
 from rentmark.operators.census import pair_census
-from rentmark.operators.corrected import ANALOGS_NUM, estimate_by_rule
+from rentmark.operators.corrected import ANALOGS_NUM, estimate_by_rule, mape_against_baseline
 from rentmark.operators.fill_policy import BASELINE_POLICY, FillPolicy
 from rentmark.operators.flats import canonical_flats
+from rentmark.operators.point_in_time import replayed_estimates
+from rentmark.operators.policy_trials import compare_policies, read_policies
 from rentmark.operators.prepare import Preparation
 from rentmark.operators.prices import LISTING_POPULATIONS, price_populations, train_errors
 from rentmark.operators.reports import complete, mark_best
+from rentmark.operators.split import SPLITS
 from rentmark.operators.summaries import attribute_report, summarize
 from rentmark.operators.sweeps import (
     ANALOG_COUNTS,
@@ -21,10 +35,12 @@ from rentmark.operators.sweeps import (
     QUALITY_ANALOG_COUNTS,
     area_coverage,
     nearest_area_gaps,
+    rule_coverage,
     score_baselines,
 )
 from rentmark.sources import store
 from rentmark.sources.scratch import checkpoint
+from rentmark.sources.tables import collect_small
 
 # (study, value tried) -> the baseline with that setting.
 BASELINE_GRID = {
@@ -57,30 +73,82 @@ def study_attributes(pairs: DataFrame, out: str) -> DataFrame:
     return store.save(attribute_report(checkpoint(canonical_flats(pairs))), f"{out}/attributes")
 
 
+def study_fill_policies(pairs: DataFrame, policies: DataFrame, out: str) -> DataFrame:
+    """Store the ``comparison`` of a table of fill policies, which is returned, and their ``invalid_entries``."""
+    valid, invalid = read_policies(policies)
+    store.save(invalid, f"{out}/invalid_entries")
+    return store.save(compare_policies(pairs, valid), f"{out}/comparison")
+
+
+def replay_valuations(pairs: DataFrame, out: str) -> DataFrame:
+    """Store ``estimates`` from the prices known at each valuation, and their ``mape`` beside that of all rows."""
+    estimates = store.save(replayed_estimates(pairs), f"{out}/estimates")
+    both = estimates.dropna(subset=["target_price", "paired_price"]).withColumnRenamed("paired_price", "baseline_price")
+    store.save(mape_against_baseline(both).withColumnRenamed("baseline_mape", "paired_mape"), f"{out}/mape")
+    return estimates
+
+
+def _search_input(preparation: Preparation, rules: Iterable[Baseline]) -> DataFrame:
+    """The prepared pairs, checkpointed, with just the columns that the rules read."""
+    read = [name for rule in rules for name in (*rule.sort_by, rule.price_column)]
+    needed = dict.fromkeys(["split", "a_offer_id", *TIE_BREAKS, *BY_AREA, *read])
+    return checkpoint(preparation.baseline_pairs().select(*needed))
+
+
+def choose_baseline(pairs: DataFrame, configs: DataFrame, out: str, policy: FillPolicy = BASELINE_POLICY) -> DataFrame:
+    """Price all splits by that one of a table of baseline settings which has the lowest error on train.
+
+    Stores the ``estimates``, which are returned, their ``mape``, the winning ``setting``, the ``grid`` of all valid
+    settings with their train error and the percentage of train objects that they cover, and the ``invalid_settings``.
+    Without a winner there are no estimates.
+    """
+    rules = {row.config_id: Baseline.from_config(row) for row in collect_small(configs, "baseline settings")}
+    valid = {config_id: rule for config_id, rule in rules.items() if rule is not None}
+    store.save(configs.where(~F.col("config_id").isin(*valid)), f"{out}/invalid_settings")
+    prepared = _search_input(Preparation(pairs, policy.only(COMPARED_ATTRIBUTES)), valid.values())
+    scores = score_baselines(prepared, {(key,): rule for key, rule in valid.items()}, "config_id bigint", ["train"])
+    coverage = F.broadcast(rule_coverage(prepared.where("split = 'train'"), valid))
+    grid = store.save(mark_best(scores, "split", "config_id").join(coverage, "config_id"), f"{out}/grid")
+
+    (winner,) = grid.where("is_best").select("config_id").first() or [None]
+    store.save(configs.where(F.col("config_id") == winner), f"{out}/setting")
+    estimates = MEAN_OF_ALL.estimate(prepared, "split").limit(0)
+    if winner is not None:
+        estimates = valid[winner].estimate(prepared, "split")
+    columns = [*ESTIMATE_KEY, "split", F.lit(winner).cast("bigint").alias("config_id"), "n_analogs", "target_price"]
+    estimates = store.save(estimates.select(*columns, "pct_error"), f"{out}/estimates")
+    store.save(complete(mape(estimates, "split"), {"split": SPLITS}, zeros=["n_scored"]), f"{out}/mape")
+    return estimates
+
+
 def study_baselines(
-    pairs: DataFrame, out: str, policy: FillPolicy = BASELINE_POLICY, caps: Caps = NO_CAPS
+    pairs: DataFrame,
+    out: str,
+    policy: FillPolicy = BASELINE_POLICY,
+    caps: Caps = NO_CAPS,
+    grid: Mapping[tuple[str, int | None], Baseline] = BASELINE_GRID,
 ) -> DataFrame:
     """Search each rule for choosing analogs on train, and store its ``best`` setting with its test error.
 
-    Also stores the error at every point of the ``grid``, and the ``coverage`` of every area tolerance.
+    ``grid`` maps a rule's name and a value tried to the baseline with that setting. Also stores the error at every
+    point of the ``grid``, and the ``coverage`` of every area tolerance.
     """
     preparation = Preparation(pairs, policy.only(COMPARED_ATTRIBUTES), caps)
-    needed = dict.fromkeys(["split", "a_offer_id", *TIE_BREAKS, *BY_QUALITY_CLASS, *BY_QUALITY])
-    prepared = checkpoint(preparation.baseline_pairs().select(*needed))
-    scores = score_baselines(prepared, BASELINE_GRID, "study string, value int", ["train", "test"])
+    prepared = _search_input(preparation, grid.values())
+    scores = score_baselines(prepared, grid, "study string, value int", ["train", "test"])
     coverage = area_coverage(nearest_area_gaps(prepared, preparation.split))
-    grid, _ = together(
+    scores, _ = together(
         pairs.sparkSession, lambda: store.save(scores, f"{out}/grid"), lambda: store.save(coverage, f"{out}/coverage")
     )
 
-    by_setting = grid.groupBy("study", "value").agg(
+    by_setting = scores.groupBy("study", "value").agg(
         F.expr("max(mape) FILTER (WHERE split = 'train') AS mape"),
         F.expr("max(mape) FILTER (WHERE split = 'test') AS test_mape"),
         F.expr("max(n_scored) FILTER (WHERE split = 'test') AS n_test_scored"),
     )
     best = mark_best(by_setting, "study", "value").where("is_best OR value IS NULL")
     best = best.selectExpr("study", "value AS best_value", "mape AS train_mape", "test_mape", "n_test_scored")
-    studies = list(dict.fromkeys(study for study, _ in BASELINE_GRID))
+    studies = list(dict.fromkeys(study for study, _ in grid))
     return store.save(complete(best, {"study": studies}, zeros=["n_test_scored"]), f"{out}/best")
 
 

@@ -1,6 +1,7 @@
 """Keeping stored tables current with new deliveries, without rereading the history.
 
-A merge reads only the stored rows that its deliveries mention and writes only those that change, in one commit.
+Tables are sorted by listing id. A merge reads only the stretches that its deliveries' ids fall in, and writes only the
+rows that change, in one commit.
 """
 
 import uuid
@@ -13,7 +14,7 @@ from rentmark.operators.baseline import ESTIMATE_KEY
 from rentmark.operators.flats import canonical_flats, precedence
 from rentmark.operators.skew import Lookup
 from rentmark.sources.scratch import checkpoint
-from rentmark.sources.store import COMPACT_AFTER_WRITES, StoredTable
+from rentmark.sources.store import StoredTable
 
 
 def _merge_tag() -> str:
@@ -42,10 +43,9 @@ def merge_flats(deliveries: DataFrame, out: str) -> DataFrame:
     table = StoredTable(deliveries.sparkSession, f"{out}/flats")
     sightings = Lookup(canonical_flats(deliveries), "offer_id")
     rank = f"struct({', '.join(precedence())})"
-    stored = table.read(sightings.matching).selectExpr("offer_id", f"{rank} AS old_rank", "merge_status AS old_status")
+    stored = table.read_matching(sightings).selectExpr("offer_id", f"{rank} AS old_rank", "merge_status AS old_status")
     changed = sightings.table.join(stored, "offer_id", "left").where(f"old_rank IS NULL OR {rank} > old_rank")
     table.add(_with_merge_status(changed.drop("old_rank")), _merge_tag(), ["offer_id"])
-    table.compact(COMPACT_AFTER_WRITES)
     return table.read()
 
 
@@ -75,7 +75,8 @@ def merge_estimates(deliveries: DataFrame, out: str) -> DataFrame:
     table, ledger = (StoredTable(deliveries.sparkSession, f"{out}/{name}") for name in ("estimates", "ledger"))
     sums = _price_sums(deliveries, "delivered_at", *ESTIMATE_KEY)
     if ledger.exists():
-        applied = Lookup(ledger.read().where(F.col("tag").isin(*table.tags())), "delivered_at", stored=True)
+        stopped = ledger.tags() - table.tags()
+        applied = Lookup(ledger.read().where(~F.col("tag").isin(*stopped)), "delivered_at", stored=True)
         sums = applied.attach(sums, key_source=deliveries).where("tag IS NULL").drop("tag")
     fresh = checkpoint(sums)
     if fresh.isEmpty():
@@ -83,7 +84,7 @@ def merge_estimates(deliveries: DataFrame, out: str) -> DataFrame:
 
     added = fresh.where("a_price IS NOT NULL").drop("delivered_at")
     mentioned = Lookup(added.select(*ESTIMATE_KEY).distinct(), *ESTIMATE_KEY)
-    stored = table.read(mentioned.matching).selectExpr(*added.columns, "merge_status AS old_status")
+    stored = table.read_matching(mentioned).selectExpr(*added.columns, "merge_status AS old_status")
     merged = (
         stored.unionByName(added, allowMissingColumns=True)
         .groupBy(*ESTIMATE_KEY)
@@ -96,5 +97,4 @@ def merge_estimates(deliveries: DataFrame, out: str) -> DataFrame:
     tag = _merge_tag()
     ledger.add(fresh.select("delivered_at", F.lit(tag).alias("tag")).distinct(), tag)
     table.add(_with_merge_status(_with_estimate(merged)), tag, ESTIMATE_KEY)
-    table.compact(COMPACT_AFTER_WRITES)
     return table.read()

@@ -7,7 +7,7 @@ from rentmark.operators import baseline, sweeps
 from rentmark.operators.baseline import Baseline
 from rentmark.operators.reports import mark_best
 from rentmark.operators.split import TimeSplit, with_time_split
-from rentmark.plans.studies import study_baselines
+from rentmark.plans.studies import choose_baseline, replay_valuations, study_baselines
 from rentmark.sources.scratch import run_folder
 from rentmark.sources.tables import read_pairs, read_table
 
@@ -77,3 +77,14 @@ def evaluate_baseline_configs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check and score the analysts' whole table of baseline settings in one job."""
     configs = read_table(spark, data_dir, "baseline_configs")
     return sweeps.score_configs(with_time_split(read_pairs(spark, data_dir)), configs)
+
+
+def price_with_best_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search the analysts' baseline settings on train objects, store the winner, and price every split with it."""
+    configs = read_table(spark, data_dir, "baseline_configs")
+    return choose_baseline(read_pairs(spark, data_dir), configs, run_folder(spark))
+
+
+def point_in_time_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay every valuation with the analog prices known then, to show how future and outdated pairs distort it."""
+    return replay_valuations(read_pairs(spark, data_dir), run_folder(spark))

@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentmark.operators import prices
 from rentmark.operators.caps import STUDY_CAPS
+from rentmark.plans.prepare import cap_pairs
+from rentmark.sources.scratch import run_folder
 from rentmark.sources.tables import read_pairs, read_table
 
 
 def cap_outlier_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs whose prices, price gap, room counts and ceiling heights are within the caps of the price study.
 
-    Only the capped columns are shown. The job ``plans.prepare.cap_pairs`` stores the kept pairs with all of theirs.
+    They are stored with all their columns, of which the capped ones are shown.
     """
-    return STUDY_CAPS.apply(read_table(spark, data_dir, "analog_pairs")).select(
+    return cap_pairs(read_table(spark, data_dir, "analog_pairs"), run_folder(spark)).select(
         *["a_offer_id", "a_target", "a_rooms", "a_ceiling_height_fillna_own", "a_actual_dt"],
         *["b_offer_id", "b_price", "b_rooms", "b_ceiling_height_fillna_own", "b_valid_from", "b_valid_to"],
     )

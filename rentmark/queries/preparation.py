@@ -9,6 +9,7 @@ from rentmark.operators.fill_policy import BASELINE_POLICY
 from rentmark.operators.flats import canonical_flats
 from rentmark.operators.split import with_time_split
 from rentmark.plans.prepare import fit_fill_statistics, prepare_baseline, prepare_corrections
+from rentmark.plans.studies import study_fill_policies
 from rentmark.schema import ATTRIBUTES, PREFIXES
 from rentmark.sources.scratch import checkpoint, run_folder
 from rentmark.sources.tables import read_pairs, read_table
@@ -35,6 +36,12 @@ def policy_fill_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_policy_table(flats, read_table(spark, data_dir, "fill_policies"))
 
 
+def compare_fill_policies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepare the pairs under every analyst's fill policy, and compare the gaps left and the baseline's error."""
+    policies = read_table(spark, data_dir, "fill_policies")
+    return study_fill_policies(read_pairs(spark, data_dir), policies, run_folder(spark))
+
+
 def backfill_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the values of the prepared pairs come from: the row, its listing, the fill policy, or nowhere."""
     return prepare.backfill_audit(read_pairs(spark, data_dir))

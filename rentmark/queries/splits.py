@@ -4,17 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentmark.operators import drift, split
 from rentmark.operators.quantiles import value_counts
+from rentmark.plans import prepare
 from rentmark.schema import MEASURE_TYPES, RAW_PAIR_TYPES
+from rentmark.sources.scratch import run_folder
 from rentmark.sources.tables import read_pairs, read_table
 
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split objects 80/10/10 in time order, so that models are judged on later listings.
-
-    ``TimeSplit.parts`` gives the pair rows of each split, and the job ``plans.prepare.split_pairs`` stores them.
-    """
-    objects = split.TimeSplit(read_pairs(spark, data_dir)).objects
-    return objects.select("a_offer_id", "first_seen", "place", "split", "n_rows")
+    """Split objects 80/10/10 in time order, so that models are judged on later listings, and store their pairs."""
+    return prepare.split_pairs(read_table(spark, data_dir, "analog_pairs"), run_folder(spark))
 
 
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,9 +27,17 @@ def random_object_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A random holdout of single pairs, and how many held-out objects it leaks into train."""
-    pairs = read_pairs(spark, data_dir)
-    return split.split_overlap(pairs.withColumn("split", split.hashed_split("a_offer_id", "b_offer_id")))
+    """Store a random holdout of single pairs, and report how many held-out objects it leaks into train."""
+    stored = prepare.split_pairs_randomly(read_table(spark, data_dir, "analog_pairs"), run_folder(spark))
+    return split.split_overlap(stored)
+
+
+def sized_holdouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold out exactly 20 and exactly 50 percent of the pair rows at random, and store the rows of both parts."""
+    return prepare.hold_out(read_table(spark, data_dir, "analog_pairs"), run_folder(spark)).select(
+        *["test_pct", "a_offer_id", "a_target", "a_actual_dt"],
+        *["b_offer_id", "b_price", "b_valid_from", "b_valid_to", "is_test"],
+    )
 
 
 def feature_stability(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,6 @@
 -- The validity of each of the analysts' settings, and its error on each split.
--- uses: splits, split_pairs
-WITH configs AS (
-    SELECT *, [
-            list_position(['area_total_diff', 'repair_class_id_diff', 'quality_class_id_diff', 'quality_diff'], name)
-            FOR name IN coalesce(sort_by, [])
-        ] AS key_numbers,
-        coalesce(agg_function, 'mean') IN ('mean', 'median', 'min', 'max')
-            AND list_count(key_numbers) = len(key_numbers) AS is_valid
-    FROM baseline_configs
-), ranked AS (
+-- uses: configs, splits, split_pairs
+WITH ranked AS (
     SELECT *, row_number() OVER (
         PARTITION BY config_id, a_offer_id
         ORDER BY list_select([area_total_diff, repair_class_id_diff, quality_class_id_diff, quality_diff], key_numbers),

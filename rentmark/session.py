@@ -13,22 +13,10 @@ _DEFAULTS = {
     BROADCAST_BYTES: 64 * 1024 * 1024,
     # A key with at most this many rows is never treated as hot.
     ROWS_PER_TASK: 100_000,
-    # Models that are trained at the same time in searches and comparisons.
+    # The most models that are trained at the same time in searches and comparisons.
     CONCURRENT_FITS: 8,
 }
 
-# Pair rows are 35 to 95 columns wide, just under Spark's limit for fusing operators into one generated method. The JVM
-# compiles methods of that size late or never. With a lower limit, wide steps get many small methods instead.
-_FUSED_FIELDS = ("spark.sql.codegen.maxFields", "20")
-
-
-def suit_wide_rows(spark: SparkSession) -> SparkSession:
-    """Adapt code generation to wide rows, unless the session has its own value. This affects speed only."""
-    name, value = _FUSED_FIELDS
-    if spark.conf.get(name, None) is None:
-        spark.conf.set(name, value)
-    return spark
-
 
 def setting(spark: SparkSession, name: str) -> int:
     """The session's value for one of the library's settings, or its default."""
@@ -51,7 +39,10 @@ def build_session(master: str | None = None, settings: Mapping[str, object] | No
             # Jobs here build wide plans and repeat stages, so skip call-site capture and keep compiled code longer.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "1000",
+            # Pair rows are 35 to 95 columns wide, just under Spark's limit for fusing operators into one generated
+            # method. The JVM compiles methods of that size late or never; a lower limit gives many small ones.
+            "spark.sql.codegen.maxFields": "20",
             **(settings or {}),
         }
     )
-    return suit_wide_rows((builder.master(master) if master else builder).getOrCreate())
+    return (builder.master(master) if master else builder).getOrCreate()

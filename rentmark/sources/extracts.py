@@ -8,21 +8,24 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentmark.functions.pricing import price_ratio
-from rentmark.operators.skew import Lookup, spread
-from rentmark.schema import RAW_PAIR_TYPES
-from rentmark.sources.scratch import checkpoint
+from rentmark.operators.skew import Lookup
+from rentmark.schema import RAW_OBJECT_PRICE, RAW_PAIR_TYPES
+from rentmark.sources.scratch import run_folder, spill
 from rentmark.sources.tables import rename_target
 
 # Why a record is rejected, in the order in which the reasons are tried.
 REASONS = ("malformed", "bad_value", "missing_id")
 NULL_MARKERS = ("", "NaN", "nan", "NULL")
 LINES_PER_FILE = 100_000
+# The folders into which sort_records puts the records.
+ACCEPTED, REJECTED = "is_accepted=true", "is_accepted=false"
 
 # The folders that write_files makes, and the name that Spark gives to the folder of an empty value.
 _LAYOUT = r"/extract_name=([^/]*)/file_id=(-?\d+)/skipped=(\d+)/[^/]*$"
 _EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
-# One field, quoted or bare, and the comma after it. Each match must start where the last one ended.
-_FIELD = r'\G("(?:[^"]++|"")*+"|[^,"]*+),'
+# One field, quoted or bare, and the comma after it. Each match must start where the last one ended. A quote is
+# special only at the start of a field.
+_FIELD = r'\G("(?:[^"]++|"")*+"|(?!")[^,]*+),'
 # Type -> what a cell must look like, and SQL for its value. A cast alone would also let through padding, 'Infinity',
 # '1d' and partial dates. The value is null where the look is right but the content is not, as in 2023-02-30.
 _READERS = {
@@ -54,7 +57,7 @@ def number_lines(text: DataFrame) -> DataFrame:
     pass through one task. Folders as made by :func:`write_files` name the extract and the file. Any other file is an
     extract of its own, with a hash of its path as id.
     """
-    lines = checkpoint(text.withColumn("row_id", F.monotonically_increasing_id()))
+    lines = spill(text.withColumn("row_id", F.monotonically_increasing_id()))
     blocks = lines.groupBy("file_path", "block").agg(F.min("row_id").alias("first_id"), F.count("*").alias("n"))
     n_before = F.sum("n").over(Window.partitionBy("file_path").orderBy("block")) - F.col("n")
     path = _unescape(F.col("file_path"))
@@ -142,7 +145,7 @@ def _first_unreadable(kind: str) -> str:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """One row per record: its origin, the 73 typed pair columns, and a ``reason`` and ``detail`` if it is rejected.
 
-    Only rejected records keep their ``line_text``. Checkpoint the result before filtering it, or Spark copies the
+    Only rejected records keep their ``line_text``. Store the result before filtering it, or Spark copies the
     whole parse into the filter. Cells are handled as one array per type, which keeps the generated code small.
     """
     layouts = _headers(lines).selectExpr(
@@ -153,7 +156,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
             for kind in _COLUMNS_OF_TYPE
         ],
     )
-    records = Lookup(layouts, "file_id").attach(spread(lines).where("line_no != 1 AND line_text != ''"))
+    records = Lookup(layouts, "file_id").attach(lines.where("line_no != 1 AND line_text != ''"))
     cell = f"if(get(fields, at) IN {NULL_MARKERS}, NULL, get(fields, at))"
     columns = [
         f"{kind}_values[{index}] AS {name}"
@@ -165,7 +168,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .selectExpr(
             *lines.columns,
             *[f"transform({kind}_positions, at -> {cell}) AS {kind}_cells" for kind in _COLUMNS_OF_TYPE],
-            "CASE WHEN width IS NULL THEN 'no readable header' WHEN fields IS NULL THEN 'unclosed or stray quote' "
+            "CASE WHEN width IS NULL THEN 'no readable header' WHEN fields IS NULL THEN 'unclosed quote' "
             "WHEN size(fields) != width THEN concat(size(fields), ' fields, but the header has ', width) END AS defect",
         )
         .selectExpr("*", *[f"{_values_of(kind)} AS {kind}_values" for kind in _COLUMNS_OF_TYPE])
@@ -190,15 +193,19 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def sort_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parse lines once, and return the accepted records and the rejected ones.
+def sort_records(lines: DataFrame, folder: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Parse lines and write them once, as Parquet in a new ``folder``. Returns the accepted and the rejected records.
 
     The accepted have ``extract_name, file_id, line_no``, the pair columns and ``price_coeff``.
     """
-    records = checkpoint(parse_lines(lines))
-    accepted = records.where("reason IS NULL").selectExpr("extract_name", "file_id", "line_no", *RAW_PAIR_TYPES)
-    rejected = records.where("reason IS NOT NULL").drop(*RAW_PAIR_TYPES)
-    return rename_target(accepted).withColumn("price_coeff", price_ratio()), rejected
+    folder = folder or run_folder(lines.sparkSession)
+    added = {"price_coeff": price_ratio(), "is_accepted": F.isnull("reason")}
+    parsed = rename_target(parse_lines(lines)).withColumns(added)
+    parsed.write.partitionBy("is_accepted").parquet(folder)
+    records = lines.sparkSession.read.schema(parsed.schema).parquet(folder)
+    values = [*["a_price" if name == RAW_OBJECT_PRICE else name for name in RAW_PAIR_TYPES], "price_coeff"]
+    accepted = records.where("is_accepted").selectExpr("extract_name", "file_id", "line_no", *values)
+    return accepted, records.where("NOT is_accepted").drop(*values, "is_accepted")
 
 
 def audit_files(lines: DataFrame) -> DataFrame:

@@ -5,19 +5,26 @@ exists. A reader therefore sees a write wholly or not at all, and nothing is eve
 """
 
 import json
+import operator
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
-# Tables that are upserted again and again are compacted once a reader has to combine this many writes.
+from rentmark.operators.skew import Lookup
+
+# Tables that are added to again and again are compacted once a reader has to combine this many writes.
 COMPACT_AFTER_WRITES = 32
 
 _MARKER = "_COMMITTED"
 _FULL = "full"
+# A write tagged fold-7 takes the place of all writes from number 7 up to itself.
+_FOLD = "fold-"
+_KEY_RANGES = 32
 _FOLDER_NAME = re.compile(r"(\d+)-([\w-]+)")
 
 
@@ -29,6 +36,13 @@ class Commit:
     tag: str
     path: str
 
+    @property
+    def first_number(self) -> int:
+        """The number of the earliest write whose place this one takes; its own if it only adds rows."""
+        if self.tag.startswith(_FOLD):
+            return int(self.tag.removeprefix(_FOLD))
+        return 0 if self.tag == _FULL else self.number
+
 
 class VersionedFolder:
     """A folder of numbered writes, on any file system that Spark can reach. It allows one writer at a time."""
@@ -42,17 +56,23 @@ class VersionedFolder:
         """The finished writes, oldest first."""
         return self._parse([marker.getParent().getName() for marker in self._glob(f"*/{_MARKER}")])
 
+    def has(self, tag: str | None = None) -> bool:
+        """Whether a write has finished, with this ``tag`` if one is given. Only the markers in question are read."""
+        return any(tag in (None, write.tag) and self._is_finished(write) for write in reversed(self._started()))
+
     def current(self) -> list[Commit]:
-        """The newest full write and all after it. Fails if no write has finished."""
-        commits = self.commits()
-        if not commits:
+        """The writes that make up the present state, oldest first. Fails if no write has finished."""
+        live = []
+        for write in reversed(self._started()):
+            if (not live or write.number < live[0].first_number) and self._is_finished(write):
+                live.insert(0, write)
+        if not live:
             raise FileNotFoundError(f"nothing has been stored in {self.path}")
-        start = max((index for index, commit in enumerate(commits) if commit.tag == _FULL), default=0)
-        return commits[start:]
+        return live
 
     def commit(self, write: Callable[[str], None], note: dict, tag: str = _FULL) -> None:
         """Let ``write`` fill a new folder, then mark that folder as finished. ``note`` is kept in the marker."""
-        started = self._parse([folder.getName() for folder in self._glob("*")])
+        started = self._started()
         name = f"{started[-1].number + 1 if started else 1:06d}-{tag}"
         if not _FOLDER_NAME.fullmatch(name):
             raise ValueError(f"a tag may hold only letters, digits, '_' and '-': {tag!r}")
@@ -75,6 +95,23 @@ class VersionedFolder:
         finally:
             stream.close()
 
+    def n_bytes(self, commit: Commit) -> int:
+        """The size of a write."""
+        return self._files.getContentSummary(self._hadoop_path(commit.path)).getLength()
+
+    def move_in(self, source: str, folder: str) -> None:
+        """Fill a new write's ``folder`` by renaming ``source``. Spark makes none for no rows, so it may be absent."""
+        self._files.mkdirs(self._hadoop_path(source))
+        self._files.mkdirs(self._hadoop_path(self.path))
+        if not self._files.rename(self._hadoop_path(source), self._hadoop_path(folder)):
+            raise OSError(f"could not move {source} to {folder}")
+
+    def _started(self) -> list[Commit]:
+        return self._parse([folder.getName() for folder in self._glob("*")])
+
+    def _is_finished(self, write: Commit) -> bool:
+        return self._files.exists(self._hadoop_path(f"{write.path}/{_MARKER}"))
+
     def _glob(self, pattern: str) -> list:
         found = self._files.globStatus(self._hadoop_path(f"{self.path}/{pattern}"))
         return [status.getPath() for status in found or []]
@@ -84,8 +121,22 @@ class VersionedFolder:
         return sorted(Commit(int(match[1]), match[2], f"{self.path}/{match[0]}") for match in matches)
 
 
+def _note(key: Sequence[str], schema: StructType) -> dict:
+    return {"key": list(key), "schema": schema.jsonValue()}
+
+
+def _within_ranges(keys: DataFrame, name: str) -> Column:
+    """A few ranges that cover a column's values, as a filter that Parquet can test against its statistics."""
+    key = F.col(name)
+    ranges = keys.agg(F.min(key), F.max(key)).collect()
+    ((low, high),) = ranges
+    if low != high and isinstance(keys.schema[name].dataType, IntegralType):
+        ranges = keys.groupBy(F.floor(key / ((high - low) / _KEY_RANGES))).agg(F.min(key), F.max(key)).collect()
+    return reduce(operator.or_, [key.between(first, last) for *_, first, last in ranges])
+
+
 class StoredTable:
-    """A Parquet table: its newest full write, plus the changes stored since."""
+    """A Parquet table: its newest full write, plus the changes stored since. With a key, its files are sorted by it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
@@ -93,7 +144,11 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._folder.commits())
+        return self._folder.has()
+
+    def has(self, tag: str) -> bool:
+        """Whether a write with this tag has finished."""
+        return self._folder.has(tag)
 
     def tags(self) -> set[str]:
         """The tags of all finished writes."""
@@ -104,16 +159,23 @@ class StoredTable:
 
         ``key`` names the columns by which later changes replace rows. ``partition_by`` is for tables that take none.
         """
-        self._write(rows, _FULL, key, partition_by)
+        self._write(rows.repartitionByRange(*key) if key else rows, _FULL, key, partition_by)
+
+    def adopt(self, folder: str, schema: StructType) -> None:
+        """Make the Parquet files that the job has just written to ``folder`` the whole table, without copying them."""
+        self._folder.commit(lambda target: self._folder.move_in(folder, target), _note((), schema))
 
     def add(self, rows: DataFrame, tag: str, key: Sequence[str] = ()) -> None:
         """Append ``rows``, or upsert them by ``key``. A tag is applied once, so replaying a write changes nothing."""
-        if tag not in self.tags():
+        if not self.has(tag):
             self._write(rows, tag, key, ())
+            self.compact(COMPACT_AFTER_WRITES)
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The current rows. ``narrow`` may drop keys that the caller has no use for, before anything is shuffled."""
-        live = self._folder.current()
+        return self._combined(self._folder.current(), narrow)
+
+    def _combined(self, live: list[Commit], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         note = self._folder.note(live[-1])
         schema = StructType.fromJson(note["schema"])
 
@@ -131,15 +193,30 @@ class StoredTable:
         untouched = base.join(changes, [base[name].eqNullSafe(changes[name]) for name in note["key"]], "left_anti")
         return untouched.select(*schema.names).union(newest.select(*schema.names))
 
+    def read_matching(self, wanted: Lookup) -> DataFrame:
+        """The current rows with the ``wanted`` keys. Stretches of the files that hold none of them are skipped."""
+        is_near = _within_ranges(wanted.table, wanted.keys[0])
+        return self.read(lambda rows: wanted.matching(rows.where(is_near)))
+
     def compact(self, after_writes: int = 1) -> None:
-        """Fold the changes into one full write, if reading needs more than ``after_writes`` folders."""
+        """Fold the newest writes into one, if reading needs more than ``after_writes`` folders.
+
+        An older write is left alone while it is over twice as large as all that follows it. So a row is rewritten a
+        logarithmic number of times, and small changes never cause a large table to be copied.
+        """
         live = self._folder.current()
-        if len(live) > after_writes:
-            self.replace(self.read(), self._folder.note(live[-1])["key"])
+        if len(live) <= after_writes:
+            return
+        sizes = [self._folder.n_bytes(commit) for commit in live]
+        first = next((at for at in range(len(live) - 2) if sizes[at] <= 2 * sum(sizes[at + 1 :])), len(live) - 2)
+        rows, key = self._combined(live[first:]), self._folder.note(live[-1])["key"]
+        arranged = rows.repartitionByRange(*key) if key else rows.hint("rebalance")
+        self._write(arranged, f"{_FOLD}{live[first].first_number}" if first else _FULL, key, ())
 
     def _write(self, rows: DataFrame, tag: str, key: Sequence[str], partition_by: Sequence[str]) -> None:
-        writer = (rows.coalesce(1) if rows.isLocal() else rows).write.partitionBy(*partition_by)
-        self._folder.commit(writer.parquet, {"key": list(key), "schema": rows.schema.jsonValue()}, tag)
+        rows = rows.coalesce(1) if rows.isLocal() else rows
+        writer = (rows.sortWithinPartitions(*key) if key else rows).write.partitionBy(*partition_by)
+        self._folder.commit(writer.parquet, _note(key, rows.schema), tag)
 
 
 def save(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

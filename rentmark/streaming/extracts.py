@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rentmark.concurrency import together
+from rentmark.operators.skew import Lookup
 from rentmark.sources.extracts import number_lines, sort_records
 from rentmark.sources.store import StoredTable
 from rentmark.sources.tables import small_table
@@ -46,7 +47,8 @@ def start_ingest(text: DataFrame, out: str, every: str | None = None) -> Streami
             lambda: files.add(arrived, tag),
         )
 
-        sightings = files.read().groupBy("extract_name", "file_id").agg(F.every(F.col("tag") == tag).alias("is_new"))
+        sightings = files.read_matching(Lookup(arrived.select("file_id"), "file_id"))
+        sightings = sightings.groupBy("extract_name", "file_id").agg(F.every(F.col("tag") == tag).alias("is_new"))
         loaded = accepted.selectExpr(
             "extract_name",
             "1 AS n_loaded",

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from rentmark.session import build_session
@@ -8,7 +10,13 @@ from tests.support import AS_IF_HUGE, settings
 @pytest.fixture(scope="session")
 def spark():
     return build_session(
-        "local[*]", {"spark.sql.shuffle.partitions": 8, "spark.driver.memory": "6g", "spark.log.level": "ERROR"}
+        "local[*]",
+        {
+            "spark.sql.shuffle.partitions": 8,
+            "spark.driver.memory": "6g",
+            "spark.log.level": "ERROR",
+            "spark.executorEnv.PYTHONPATH": str(Path(__file__).resolve().parents[1]),
+        },
     )
 
 

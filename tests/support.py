@@ -8,9 +8,11 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from rentmark.session import BROADCAST_BYTES, ROWS_PER_TASK
+from rentmark.sources import store
 from rentmark.sources.tables import TABLE_SCHEMAS, rename_target, small_table, table_path
 
 # Makes small tables take the paths of huge ones: nothing is broadcast, and a few rows make a key hot.
@@ -19,6 +21,8 @@ AS_IF_HUGE = {BROADCAST_BYTES: -1, ROWS_PER_TASK: 3, "spark.sql.autoBroadcastJoi
 
 def data_dir(scale: str) -> str:
     """The folder of the sample tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds the sample tables sf0.001, sf0.01 and sf0.1")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
@@ -38,6 +42,29 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def stopped_at(table: str, after_commit: bool, skip: int = 0) -> Iterator[None]:
+    """Fail a write to ``table``, after ``skip`` good ones, with its data on disk and with or without its marker."""
+    commit, writes = store.VersionedFolder.commit, []
+
+    def failing_commit(folder, write, *details):
+        if Path(folder.path).name == table:
+            writes.append(write)
+        if Path(folder.path).name != table or len(writes) <= skip:
+            return commit(folder, write, *details)
+
+        def write_and_stop(path):
+            write(path)
+            raise OSError("stopped")
+
+        commit(folder, write if after_commit else write_and_stop, *details)
+        raise OSError("stopped")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        patch.setattr(store.VersionedFolder, "commit", failing_commit)
+        yield
+
+
 def make_pairs(spark: SparkSession, rows: list[dict], table: str = "analog_pairs") -> DataFrame:
     """Loaded pairs with the given values, and null in every other column."""
     raw = [{"a_target" if name == "a_price" else name: value for name, value in row.items()} for row in rows]

@@ -3,8 +3,10 @@ import inspect
 import pytest
 
 from rentmark.cli import JOBS, OPTIONS, main
+from rentmark.operators.baseline import Baseline
 from rentmark.sources import store
 from rentmark.sources.tables import read_pairs, table_path
+from tests import made_up
 
 
 @pytest.mark.parametrize("job", JOBS)
@@ -28,3 +30,25 @@ def test_queries_are_listed_and_run_by_name(spark, awkward_dir, out, capsys):
     assert store.load(spark, f"{out}/pair_census").count() == 1
     with pytest.raises(SystemExit):
         main(["query", "--name", "no_such_query", "--data", awkward_dir])
+
+
+@pytest.mark.parametrize(
+    ("option", "text", "value"),
+    [
+        ("averaging", "12", (12, "mean")),
+        ("averaging", "all,median", (None, "median")),
+        ("analog_counts", "8,all", [8, None]),
+        ("grid", '{"near": {"3": {"analogs_num": 3}}}', {("near", 3): Baseline(analogs_num=3)}),
+    ],
+)
+def test_options_are_read(option, text, value):
+    assert OPTIONS[option].read(None, text) == value
+
+
+def test_a_backlog_is_worked_off_in_batches_of_the_given_size(spark, tmp_path, out):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for number, row in enumerate(made_up.awkward_tables()["pair_arrivals"][:3]):
+        made_up.write_parquet([row], "pair_arrivals", landing / f"{number}.parquet")
+    main(["stream-analogs", "--stream", str(landing), "--out", out, "--files-per-batch", "2"])
+    assert store.StoredTable(spark, f"{out}/latest_analogs").tags() == {"batch-0", "batch-1"}

@@ -1,11 +1,12 @@
 import gzip
+from pathlib import Path
 
 from rentmark.plans.ingest import estimate_from_extracts, load_folder
 from rentmark.sources import store
 from rentmark.sources.extracts import read_lines, sort_records, write_files
 from rentmark.sources.tables import TABLE_SCHEMAS, read_pairs, read_table, small_table
 from tests.made_up import csv_line
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows, plan_of, settings
 
 
 def test_pairs_survive_a_round_trip_through_csv(spark, awkward_dir):
@@ -47,7 +48,7 @@ def test_a_folder_is_loaded_by_each_files_header_and_a_rerun_doubles_nothing(spa
         ("april", 4, "malformed", "2 fields, but the header has 3", "1,2"),
         ("april", 5, "bad_value", "unreadable a_target", "1,2,x"),
         ("april", 6, "missing_id", None, ",2,5"),
-        ("april", 7, "malformed", "unclosed or stray quote", '1,2,"5'),
+        ("april", 7, "malformed", "unclosed quote", '1,2,"5'),
     ]
 
 
@@ -55,3 +56,18 @@ def test_estimates_from_extracts_are_stored_with_their_errors(spark, awkward_dir
     estimates = estimate_from_extracts(read_table(spark, awkward_dir, "extract_lines"), out).toPandas()
     stored = store.load(spark, f"{out}/mape").toPandas().set_index("split").n_scored
     assert stored.to_dict() == estimates.groupby("split").pct_error.count().to_dict()
+
+
+def test_a_quote_inside_a_bare_field_is_text_and_records_are_written_once(spark, tmp_path, out):
+    # A made-up file; its last line is broken on purpose.
+    lines = ["a_offer_id,b_offer_id,a_region", '1,2,ЖК "Север"', '3,4,5" pipe', '5,6,"ЖК ""Юг']
+    (tmp_path / "june.csv").write_text("\n".join(lines), encoding="utf-8")
+    pairs = load_folder(spark, str(tmp_path / "june.csv"), out)
+    assert dict(pairs.select("a_offer_id", "a_region").collect()) == {1: 'ЖК "Север"', 3: '5" pipe'}
+    assert store.load(spark, f"{out}/quarantine").select("line_no", "detail").collect() == [(4, "unclosed quote")]
+    assert sorted(path.parts[-3] for path in Path(out).rglob("part-*.parquet")) == ["pairs", "quarantine"]
+
+
+def test_readers_of_parsed_records_read_only_their_columns(spark, awkward_dir):
+    accepted, _ = sort_records(read_table(spark, awkward_dir, "extract_lines"))
+    assert "ReadSchema: struct<a_price:double>" in plan_of(accepted.select("a_price"))

@@ -1,10 +1,11 @@
-"""The corrections model on a made-up market. Fits are short, so the tests check held-out accuracy and invariants."""
+"""The corrections model, mostly in short fits on a made-up market: held-out accuracy and invariants."""
 
 import math
 from collections import Counter
 from dataclasses import replace
 from datetime import date
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,21 +15,24 @@ from rentmark.model.features import CategoryEncoder, FeatureSet
 from rentmark.model.permutation import permutation_importance, with_donors
 from rentmark.model.pricer import Pricer
 from rentmark.model.rounds import stopping_point
+from rentmark.model.scale import LabelScale
 from rentmark.model.selection import TOLERANCE, shrinking_steps
 from rentmark.model.tuning import SEARCH_RANGES, Range, draw_trials
 from rentmark.model.variants import STANDARD_VARIANTS
+from rentmark.operators.corrected import Averaging, explain_pairs
 from rentmark.operators.split import TimeSplit
 from rentmark.plans import corrections
 from rentmark.plans.pricing import price_with_model
+from rentmark.queries.corrections import corrections_vs_baseline
 from rentmark.sources import store
 from rentmark.sources.scratch import checkpoint
 from rentmark.sources.tables import read_arrivals, read_pairs, small_table, table_path
 from rentmark.streaming.arrivals import start_scoring
 from rentmark.streaming.runner import arriving_pairs
 from tests import made_up
-from tests.support import AS_IF_HUGE, assert_same_rows, settings
+from tests.support import AS_IF_HUGE, assert_same_rows, data_dir, plan_of, settings, stopped_at
 
-SHORT = BoostingParams(max_rounds=8, learning_rate=0.4)
+SHORT = BoostingParams(max_rounds=8, learning_rate=0.4, max_depth=2)
 
 
 @pytest.fixture(scope="module")
@@ -113,8 +117,9 @@ def test_size_leads_the_importances_and_constants_have_none(spark, trained):
     assert shares["a_source"] == shares["a_region"] == shares["b_deposit"] == 0
 
 
-def test_the_saved_model_is_that_of_the_best_round(spark, pairs, run, out):
-    overshooting = BoostingParams(max_rounds=14, learning_rate=3.0, max_depth=2, patience=3)
+@pytest.mark.parametrize("depth", [2, 8])
+def test_the_saved_model_is_that_of_the_best_round(spark, pairs, run, out, depth):
+    overshooting = BoostingParams(max_rounds=14, learning_rate=3.0, max_depth=depth, patience=3)
     curve = corrections.trace_learning(pairs, out, overshooting).orderBy("round_no").collect()
     (best,) = [row for row in curve if row.is_best]
     assert best.val_mae == min(row.val_mae for row in curve)
@@ -252,3 +257,95 @@ def test_selection_keeps_what_matters_and_holds_the_error(spark, pairs, out):
     assert len(selected) < len(verdicts) / 2
     assert verdicts[0].selected_val_mae <= verdicts[0].full_val_mae * (1 + TOLERANCE)
     assert set(Pricer.load(spark, f"{out}/model").model.features.names) == selected
+
+
+def test_depths_and_rounds_are_searched_evenly():
+    trials = draw_trials(SEARCH_RANGES, 30)
+    assert Counter(trial.max_depth for trial in trials) == dict.fromkeys(range(1, 11), 3)
+    assert sorted(trial.max_rounds for trial in trials) == pytest.approx(np.linspace(57.5, 492.5, 30), abs=8.5)
+
+
+def test_the_label_scale_keeps_every_ratio_and_their_order(spark):
+    scale, ratios = LabelScale.around(0.8, 1.0, 1.25), [-40.0, -1.0, 0.0, 0.01, 1.0, 10.0, 11.0, 1e6]
+    scaled = np.array(spark.range(1).select(*[scale.of(F.lit(ratio)) for ratio in ratios]).first())
+    assert (np.diff(scaled) > 0).all()
+    assert scale.ratio(scaled) == pytest.approx(ratios, rel=1e-12, abs=1e-12)
+    assert np.isfinite(scale.ratio(np.array([-1e9, 1e9]))).all()
+
+
+def test_the_model_depends_on_neither_the_layout_nor_the_parallelism(spark, monkeypatch):
+    table = corrections.TrainingRun(read_pairs(spark, data_dir("sf0.01"))).table
+    sampling, scores = replace(SHORT, max_rounds=4, max_depth=3, row_share=0.5, max_bins=32), []
+    for n_tasks in (2, 7):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", n_tasks)
+        with settings(spark, {"spark.sql.shuffle.partitions": n_tasks}):
+            model = Trainer.of_splits(table.repartition(n_tasks)).fit(sampling)
+        scores.append(Counter(model.score(table.where("split = 'test'")).collect()))
+    assert model.n_train_rows > 10_000
+    assert scores[0] == scores[1]
+
+
+def test_all_views_of_a_full_length_fit_agree(spark, out):
+    pairs = read_pairs(spark, data_dir("sf0.001"))
+    curve = corrections.trace_learning(pairs, out).toPandas()
+    run, model = corrections.TrainingRun(pairs), Pricer.load(spark, f"{out}/model").model
+    (best,) = curve[curve.is_best].itertuples()
+    assert sorted(curve.round_no) == list(range(1, min(best.round_no + 30, 100) + 1))
+    assert best.val_mae == curve.val_mae.min() == pytest.approx(mean_absolute_error(model, run.val))
+
+    key = ["a_offer_id", "a_price"]
+    estimates, scored = model.estimate(run.test).toPandas(), explain_pairs(model.score(run.test)).toPandas()
+    from_pairs = scored[scored.is_used].groupby(key).price_corrected.mean()
+    assert from_pairs.to_dict() == pytest.approx(estimates.set_index(key).target_price.to_dict())
+    sweep = sweep_analog_counts(model, run.table).toPandas().set_index(["split", "analogs_num"]).mape
+    assert sweep["test", 8] == pytest.approx(estimates.pct_error.mean())
+    comparison = corrections_vs_baseline(spark, data_dir("sf0.001")).toPandas().set_index("method").mape
+    assert comparison.corrected_mean == pytest.approx(sweep["test", 12])
+
+
+def test_an_estimate_joins_each_category_once(spark, model, run):
+    joins = [line for line in plan_of(model.estimate(run.test)).splitlines() if "Join" in line]
+    assert sum("house_guid" in line for line in joins) == len(model.used.categories) == 2
+
+
+def test_labels_are_clipped_only_on_request(spark):
+    rows = spark.range(100).selectExpr("id AS a_offer_id", "int(id < 20) AS a_rooms", "if(id < 20, 9D, 1D) AS label")
+    trainer, one_tree = Trainer(rows, rows), BoostingParams(max_rounds=1, max_depth=1)
+    assert trainer.fit(one_tree).val_mae == pytest.approx(0, abs=1e-9)
+    assert trainer.fit(replace(one_tree, clip_labels=True)).val_mae == pytest.approx(1.6)
+
+
+def test_the_chosen_setting_is_the_best_on_validation_and_is_saved(spark, market_dir, pairs, model, run, out):
+    rows = corrections.choose_settings(pairs, out, params=SHORT).collect()
+    errors = {row[:4]: row.mape for row in rows}
+    assert len(errors) == len(set(errors.values())) == 24
+    for count, reducer in [(12, "mean"), (8, "median"), (None, "median")]:
+        single = model.estimate(run.test, Averaging(count, reducer)).agg(F.avg("pct_error")).first()[0]
+        assert errors["absolute", reducer, count, "test"] == pytest.approx(single)
+    on_test, on_val = sorted(row for row in rows if row.is_chosen)
+    assert on_val.mape == min(row.mape for row in rows if row.split == "val")
+    assert store.load(spark, f"{out}/estimates").agg(F.avg("pct_error")).first()[0] == pytest.approx(on_test.mape)
+
+    arrivals, saved = read_arrivals(spark, market_dir), Averaging(on_val.analogs_num, on_val.reducer)
+    assert saved != Averaging()
+    by_default = price_with_model(arrivals, f"{out}/model", out)
+    assert_same_rows(by_default, price_with_model(arrivals, f"{out}/model", out, saved))
+
+
+def test_only_a_better_model_goes_live_and_a_stop_leaves_the_old_one(spark, pairs, tmp_path, out):
+    history, deliveries = pairs.where("a_offer_id < 380"), pairs.where("a_offer_id >= 380")
+    stump = replace(SHORT, max_rounds=1, max_depth=1)
+    live = corrections.train_model(history, str(tmp_path / "live"), stump)
+
+    def live_rows():
+        return Pricer.load(spark, live).model.n_train_rows
+
+    with stopped_at("model", after_commit=False, skip=1):
+        corrections.retrain(history, deliveries, live, out, SHORT)
+    assert Pricer.load(spark, live).model.describe()["n_rounds"] == 1
+    current, retrained = sorted(corrections.retrain(history, deliveries, live, out, SHORT).collect())
+    assert (current.is_live, retrained.is_live, live_rows()) == (False, True, retrained.n_train_rows)
+    assert current.n_scored == retrained.n_scored <= 20 and current.n_train_rows < retrained.n_train_rows
+    fewer = deliveries.where("a_offer_id < 395")
+    kept, refused = sorted(corrections.retrain(history, fewer, live, out, stump).collect())
+    assert (kept.is_live, refused.is_live, live_rows()) == (True, False, retrained.n_train_rows)

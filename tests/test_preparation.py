@@ -1,19 +1,30 @@
+import math
+import re
 from collections import Counter
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
 
-from rentmark.operators.caps import Caps
+from rentmark.operators.caps import STUDY_CAPS, Caps
 from rentmark.operators.fill import FillStatistics
 from rentmark.operators.fill_policy import BASELINE_POLICY, FillPolicy
-from rentmark.operators.prepare import baseline_pairs, fit_flats
-from rentmark.operators.split import SPLITS, TimeSplit, with_shuffled_split
-from rentmark.plans.prepare import prepare_baseline, prepare_corrections, read_split
+from rentmark.operators.prepare import Preparation, baseline_pairs, fit_flats
+from rentmark.operators.ranking import numbered_copies
+from rentmark.operators.split import SPLITS, TimeSplit, sized_holdouts, with_shuffled_split
+from rentmark.plans.prepare import (
+    cap_pairs,
+    hold_out,
+    prepare_baseline,
+    prepare_corrections,
+    read_split,
+    split_pairs,
+    split_pairs_randomly,
+)
 from rentmark.schema import PREFIXES
 from rentmark.sources import store
 from rentmark.sources.tables import read_pairs, read_table
-from tests.support import assert_same_rows, make_pairs, plan_of
+from tests.support import AS_IF_HUGE, assert_same_rows, make_pairs, plan_of, settings
 
 APRIL, MAY = datetime(2023, 4, 1), datetime(2023, 5, 1)
 
@@ -100,3 +111,54 @@ def test_training_table_is_stored_with_its_features(spark, awkward_dir, out):
     assert (len(table.columns), len(features)) == (84, 78)
     assert {*table.columns} - {*features} == {"a_offer_id", "b_offer_id", "a_price", "b_price", "label", "split"}
     assert sorted(filter(features.get, features)) == ["a_house_guid", "a_region", "b_house_guid", "b_region"]
+
+
+def test_unwanted_splits_are_dropped_before_both_joins_to_the_flats(spark, awkward_dir):
+    with settings(spark, AS_IF_HUGE):
+        preparation = Preparation(read_pairs(spark, awkward_dir), BASELINE_POLICY.only(["price", "quality"]))
+        val = preparation.filled_pairs("val")
+        lines = plan_of(val).splitlines()
+        assert_same_rows(val, preparation.filled_pairs().where("split = 'val'"))
+    backfills = [number for number, line in enumerate(lines) if re.search(r"coalesce\([ab]_quality", line)]
+    # Spark turns the filter into an inner join with the validation objects, and a test of the date in the only scan.
+    (narrowing,) = [number for number, line in enumerate(lines) if re.search(r"SortMergeJoin \[a_offer.*Inner", line)]
+    assert len(backfills) == 2 and max(backfills) + 1 < narrowing
+    assert sum("FileScan" in line for line in lines) == 1
+    assert any(re.search(r"Filter .*a_actual_dt#\d+ >=", line) for line in lines[narrowing:])
+
+
+def test_stored_splits_and_caps_hold_the_rows_unchanged(spark, awkward_dir, out):
+    raw = read_table(spark, awkward_dir, "analog_pairs")
+    objects = split_pairs(raw, out)
+    assert_same_rows(store.load(spark, f"{out}/pairs").select(*raw.columns), raw)
+    in_val = raw.join(objects.where("split = 'val'"), "a_offer_id", "left_semi")
+    assert_same_rows(read_split(spark, out, "val").drop("split"), in_val)
+
+    halves = split_pairs_randomly(raw, out, train_percent=50, val_percent=0)
+    assert_same_rows(halves.drop("split"), raw)
+    sizes = Counter(row.split for row in halves.select("a_offer_id", "b_offer_id", "split").distinct().collect())
+    assert sizes["val"] == 0 and sizes["test"] == pytest.approx(sizes["train"], rel=0.3)
+    assert_same_rows(cap_pairs(raw, out), STUDY_CAPS.apply(raw))
+
+
+def test_holdouts_have_their_exact_size_divide_copies_and_ignore_the_layout(spark, awkward_dir, out):
+    raw = read_table(spark, awkward_dir, "analog_pairs")
+    stored, percents = hold_out(raw, out, [0, 33, 50, 100]), [0, 33, 50, 100]
+    sizes = Counter(row.test_pct for row in stored.where("is_test").select("test_pct").collect())
+    assert [sizes[percent] for percent in percents] == [math.ceil(raw.count() * percent / 100) for percent in percents]
+    assert_same_rows(stored.where("test_pct = 33").select(*raw.columns), raw)
+    assert_same_rows(sized_holdouts(raw.repartition(5), percents), stored)
+
+    alone = spark.read.parquet(str(next(Path(out).glob("holdouts/*/test_pct=50/is_test=true"))))
+    ((most_copied, n_copies),) = Counter(raw.collect()).most_common(1)
+    assert alone.columns == raw.columns
+    assert 0.25 < alone.collect().count(most_copied) / n_copies < 0.75
+    assert dict(sized_holdouts(spark.range(11), [20, 50]).where("is_test").groupBy("test_pct").count().collect()) == {
+        20: 3,
+        50: 6,
+    }
+
+
+def test_copies_are_numbered_across_runs(spark):
+    rows = numbered_copies(spark.range(12).selectExpr("if(id < 10, NULL, 1) AS value"), run=3).collect()
+    assert Counter(rows) == Counter([*[(None, copy) for copy in range(10)], (1, 0), (1, 1)])

@@ -2,9 +2,12 @@ from unittest.mock import Mock
 
 import pytest
 
+from rentmark.operators.skew import Lookup
+from rentmark.sources import store
 from rentmark.sources.scratch import run_folder, shared_folder
 from rentmark.sources.store import StoredTable, load, save
-from rentmark.sources.tables import small_table
+from rentmark.sources.tables import read_table, small_table
+from tests.support import plan_of
 
 
 def rents(spark, **by_flat):
@@ -52,3 +55,33 @@ def test_a_cluster_session_must_name_its_shared_folder():
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+@pytest.mark.parametrize("key", [["id"], []])
+def test_small_changes_are_folded_without_rewriting_a_large_table(spark, out, monkeypatch, key):
+    monkeypatch.setattr(store, "COMPACT_AFTER_WRITES", 3)
+    table = StoredTable(spark, out)
+    table.replace(spark.range(20_000).selectExpr("id", "xxhash64(id) AS rent"), key)
+    for number in [0, 1, 2, 3, 4, 1]:
+        table.add(small_table(spark, [(number % 2, number)], "id bigint, rent bigint"), f"change-{number}", key)
+    rows = table.read()
+    assert {path.split("/")[-2] for path in rows.inputFiles()} == {"000001-full", "000008-fold-2"}
+    assert rows.count() == (20_000 if key else 20_005)
+    assert sorted(row.rent for row in rows.where("rent BETWEEN 0 AND 9").collect()) == ([3, 4] if key else [*range(5)])
+
+
+def test_the_keys_of_a_merge_reach_the_scan(spark, out):
+    table = StoredTable(spark, out)
+    table.replace(spark.range(1000), ["id"])
+    found = table.read_matching(Lookup(small_table(spark, [(5,), (7,), (900,)], "id bigint"), "id"))
+    assert sorted(row.id for row in found.collect()) == [5, 7, 900]
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(id," in plan_of(found)
+    assert table.read_matching(Lookup(spark.range(0), "id")).isEmpty()
+
+
+def test_reading_a_table_leaves_the_sessions_settings_alone(spark, awkward_dir):
+    other = spark.newSession()
+    other.conf.unset("spark.sql.codegen.maxFields")
+    before = other.conf.getAll
+    read_table(other, awkward_dir, "analog_pairs")
+    assert other.conf.getAll == before
