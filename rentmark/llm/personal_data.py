@@ -6,7 +6,7 @@ A regular expression proposes spans, a validator confirms them, and words nearby
 import operator
 from collections import defaultdict
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,8 @@ _CHARS_BEFORE, _CHARS_AFTER = 40, 20
 _SUPPORT, _DOUBT = 0.35, 0.25
 # Words that suggest a number of some other kind.
 _DOUBTING_WORDS = "order|invoice|serial|version|build|isbn|sku|tracking|ticket|sample|dummy"
+_CARD_WORDS = "card|credit|debit|visa|mastercard|amex"
+_PHONE_WORDS = "phone|tel|call|mobile|fax"
 
 
 def _digits(value: Column) -> Column:
@@ -74,7 +76,8 @@ def is_social_security_number(value: Column) -> Column:
 class Recognizer:
     """One kind of personal data. The strings after ``kind`` are Java regular expressions.
 
-    Every match holds a ``telltale``, so texts without one need not be searched.
+    Every match holds a ``telltale``, so texts without one need not be searched. A recognizer that ``yields`` does
+    not report a span that lies within another.
     """
 
     kind: str
@@ -83,6 +86,7 @@ class Recognizer:
     score: float
     supporting_words: str
     telltale: str = "[0-9]"
+    yields: bool = False
 
 
 # Quantifiers are possessive and matches start only where a run of their characters does. That finds the same spans as
@@ -97,25 +101,33 @@ CERTAIN = (
         telltale="@",
     ),
     Recognizer("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", is_ip_address, 0.8, "ip|address|host|client|server"),
-    Recognizer("card", r"[0-9](?:[ -]?[0-9]){11,}+", is_card_number, 0.85, "card|credit|debit|visa|mastercard|amex"),
-    Recognizer("phone", r"\+[0-9][ ().0-9-]+[0-9]", is_phone_number, 0.8, "phone|tel|call|mobile|fax"),
+    Recognizer("card", r"[0-9](?:[ -]?[0-9]){11,}+", is_card_number, 0.85, _CARD_WORDS),
+    Recognizer("phone", r"\+[0-9][ ().0-9-]+[0-9]", is_phone_number, 0.8, _PHONE_WORDS),
 )
-# These count only as far as the words around them allow.
+# These count only as far as the words around them allow. Their fixed formats also find a card or phone number that
+# stands next to another number, where the patterns above take both for one and drop it.
 CONTEXTUAL = (
+    Recognizer(
+        "card_number",
+        r"(?<![0-9])[2-6][0-9]{3}(?:[0-9]{11,12}|(?:[ -][0-9]{4}){3})(?![0-9])",
+        is_card_number,
+        0.6,
+        _CARD_WORDS,
+    ),
     Recognizer("iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", is_iban, 0.85, "iban|bank"),
     Recognizer(
         "national_phone",
-        r"(?=[(0-9])(?<![0-9.-]|\+[0-9] )(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}(?![0-9])",
+        r"(?=[(0-9])(?<![0-9.-])(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}(?![0-9])",
         is_phone_number,
         0.55,
-        "phone|tel|call|mobile|fax",
+        _PHONE_WORDS,
     ),
     Recognizer(
         "ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", is_social_security_number, 0.55, "ssn|security"
     ),
     Recognizer("routing", r"(?<![0-9])[0-9]{9}(?![0-9])", is_routing_number, 0.25, "routing|aba|bank"),
 )
-RECOGNIZERS = (*CERTAIN, *CONTEXTUAL)
+RECOGNIZERS = (*CERTAIN, *[replace(recognizer, yields=True) for recognizer in CONTEXTUAL])
 
 
 def _score(recognizer: Recognizer, before: Column, after: Column) -> Column:
@@ -158,13 +170,24 @@ def _confirmed(text: Column, recognizer: Recognizer, rank: int) -> Column:
     return let(F.regexp_extract_all(text, F.lit(recognizer.pattern), 0), if_any)
 
 
+def _without_nested(spans: Column, kinds: Sequence[str]) -> Column:
+    """Sorted spans, without those of the given kinds that end no later than an earlier one."""
+
+    def outermost(reach: Column) -> Column:
+        return F.filter(spans, lambda span, i: ~span["kind"].isin(*kinds) | (span["end"] > reach[i]))
+
+    return let(running(spans["end"], F.greatest), outermost)
+
+
 def personal_spans(text: Column, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = 0.5) -> Column:
     """The confirmed spans of a text that reach ``min_score``, by start and then by the ``rank`` of their recognizer."""
     by_telltale = defaultdict(list)
     for rank, recognizer in enumerate(recognizers):
         by_telltale[recognizer.telltale].append(_confirmed(text, recognizer, rank))
     spans = [F.when(text.rlike(sign), F.concat(*found)).otherwise(F.array()) for sign, found in by_telltale.items()]
-    return F.sort_array(F.filter(F.concat(*spans), lambda span: span["score"] >= min_score))
+    in_order = F.sort_array(F.filter(F.concat(*spans), lambda span: span["score"] >= min_score))
+    yielding = [recognizer.kind for recognizer in recognizers if recognizer.yields]
+    return let(in_order, lambda found: _without_nested(found, yielding))
 
 
 def redacted(text: Column, spans: Column) -> Column:

@@ -62,6 +62,9 @@ def test_checksums_and_context_decide(spark):
         "mine is 666-09-9999": [],
         "try (202) 555-0142": ["national_phone"],
         "try +1 (202) 555-0142": ["phone"],
+        f"try +1 (202) 555-0142 {CARD}": ["national_phone", "card_number"],
+        "4111111111111111 10.0.0.1": ["card_number", "ip"],
+        CARD: ["card"],
         "7" * 200_000 + " @" + "a." * 100_000 + " +1" + " " * 100_000: [],
     }
     rows = find_personal_data(documents(spark, enumerate(kinds))).orderBy("doc_id").collect()
