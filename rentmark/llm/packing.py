@@ -20,6 +20,7 @@ from rentmark.llm.tables import stored_lookup, whole_text
 from rentmark.llm.texts import text_function
 from rentmark.llm.tokenizing import broadcast_tokenizer, encoder_for
 from rentmark.operators.ranking import numbered_copies
+from rentmark.session import shuffle_partitions
 from rentmark.sources.scratch import spill
 
 _PIECE = ("doc_id", "piece", "start", "length", "ids_crc32")
@@ -73,7 +74,7 @@ def cut_pieces(docs: DataFrame, sequences: Sequences, with_ids: bool = False) ->
     return each.select("doc_id", "piece", "part.*").select(*_PIECE, *(["ids"] if with_ids else []))
 
 
-def _epoch(individuals: DataFrame, capacity: int, evolution: Evolution, number: int) -> DataFrame:
+def run_epoch(individuals: DataFrame, capacity: int, evolution: Evolution, number: int) -> DataFrame:
     """Let every island breed. Its survivors stay, and a copy of the best is addressed to the next island."""
 
     def breed(group: pa.Table) -> pa.Table:
@@ -118,8 +119,10 @@ def pack_pieces(pieces: DataFrame, capacity: int, evolution: Evolution = Evoluti
     individuals = shards.agg(F.sort_array(F.collect_list("length")).alias("lengths")).selectExpr(
         "*", f"explode(sequence(0, {evolution.n_islands - 1})) AS island", "cast(NULL AS array<int>) AS bins"
     )
+    # Islands are few bytes but much work, so Spark must not merge their tasks by size.
+    n_tasks = min(n_shards * evolution.n_islands, shuffle_partitions(pieces.sparkSession))
     for number in range(evolution.n_epochs):
-        individuals = _epoch(individuals.repartition("shard", "island"), capacity, evolution, number)
+        individuals = run_epoch(individuals.repartition(n_tasks, "shard", "island"), capacity, evolution, number)
     winners = individuals.groupBy("shard").agg(F.min(F.struct("n_bins", "cost", "bins")).alias("best"))
     places = winners.select("shard", F.posexplode("best.bins").alias("rank", "bin"))
 

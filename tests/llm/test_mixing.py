@@ -39,9 +39,10 @@ def test_targets_share_out_what_the_named_groups_leave():
 
 
 def test_mixed_and_empty_texts_get_soft_posteriors(spark, classifier):
-    rows = [(0, "if do var if\nlex jus\tact lex"), (1, None)]
-    mixed, empty = classifier.posteriors(documents(spark, rows)).orderBy("doc_id").collect()
-    assert (mixed.n_tokens, empty.n_tokens) == (8, 0)
+    rows = [(0, "if do var if\nlex jus\tact lex"), (1, None), (2, "lex jus " * 200_000)]
+    mixed, empty, long = classifier.posteriors(documents(spark, rows)).orderBy("doc_id").collect()
+    assert (mixed.n_tokens, empty.n_tokens, long.n_tokens) == (8, 0, 400_000)
+    assert long.posteriors == pytest.approx([0, 1, 0])
     assert min(mixed.posteriors[:2]) > 0.2 > mixed.posteriors[2]
     assert empty.posteriors == pytest.approx(np.exp(classifier.log_priors))
 

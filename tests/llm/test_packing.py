@@ -5,7 +5,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from rentmark.llm.grouping_genetic import Island
-from rentmark.llm.packing import Evolution, Sequences, assemble_sequences, pack_documents, pack_pieces
+from rentmark.llm.packing import Evolution, Sequences, assemble_sequences, pack_documents, pack_pieces, run_epoch
 from rentmark.llm.queries import packed_sequences
 from rentmark.llm.tokenizing import tokenizer_path
 from rentmark.sources.tables import small_table
@@ -73,6 +73,14 @@ def test_evolution_beats_best_fit_and_does_not_depend_on_the_layout(spark):
     assert sorted(pack_pieces(pieces.repartition(3), 1000, evolution).collect()) == sorted(rows)
 
 
+def test_each_islands_best_packing_migrates_to_the_next(spark):
+    columns = "shard bigint, island int, lengths array<int>, bins array<int>"
+    last_island = small_table(spark, [(0, 2, triplets(30).tolist(), None)], columns)
+    migrant, *survivors = sorted(run_epoch(last_island, 1000, Evolution(n_islands=3, island_size=4), 0).collect())
+    assert [row.island for row in (migrant, *survivors)] == [0, 2, 2, 2, 2]
+    assert migrant.bins == survivors[0].bins
+
+
 def test_assembled_sequences_give_odd_rows_back(spark):
     rows = [*[(1, "the same row")] * 3, (1, "another"), (None, "no id, but long enough to be cut in two"), (2, None)]
     docs, sequences = documents(spark, rows), Sequences(tokenizer_path(BYTE_BPE), capacity=8, end_id=50256)
