@@ -1,7 +1,9 @@
 """Cross-polytope hashing (Andoni et al., 2015): rotate a vector at random and name the signed axis nearest to it."""
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 
@@ -10,6 +12,7 @@ _AXES = 64
 N_VERTICES = 2 * _AXES
 _SIGN_FLIPS = 3
 _SIMULATED_PAIRS = 8000
+SKETCH_BITS = 4 * _AXES
 
 
 def hadamard(columns: np.ndarray) -> np.ndarray:
@@ -21,6 +24,19 @@ def hadamard(columns: np.ndarray) -> np.ndarray:
     return columns.reshape(size, -1)
 
 
+def _rotations(vectors: np.ndarray, seed: int) -> Iterator[np.ndarray]:
+    """The leading coordinates of the vectors under one pseudo-random rotation after another."""
+    size = max(1 << (vectors.shape[1] - 1).bit_length(), _AXES)
+    padded = np.zeros((size, len(vectors)), np.float32)
+    padded[: vectors.shape[1]] = vectors.T
+    random = np.random.default_rng(seed)
+    while True:
+        columns = padded
+        for signs in random.choice(np.float32([-1, 1]), (_SIGN_FLIPS, size, 1)):
+            columns = hadamard(columns * signs)
+        yield np.ascontiguousarray(columns[:_AXES].T)
+
+
 def _nearest_vertices(rows: np.ndarray, count: int) -> np.ndarray:
     """The ``count`` signed axes nearest to each row, the nearest first."""
     axes = np.argsort(-np.abs(rows), axis=1, kind="stable")[:, :count] if count > 1 else np.abs(rows).argmax(1)[:, None]
@@ -63,18 +79,8 @@ class CrossPolytopeIndex:
 
     def codes(self, vectors: np.ndarray) -> np.ndarray:
         """The codes of unit vectors, as vectors by tables by bytes."""
-        size = max(1 << (vectors.shape[1] - 1).bit_length(), _AXES)
-        padded = np.zeros((size, len(vectors)), np.float32)
-        padded[: vectors.shape[1]] = vectors.T
-        random = np.random.default_rng(self.seed)
-
-        def rotated() -> np.ndarray:
-            columns = padded
-            for signs in random.choice(np.float32([-1, 1]), (_SIGN_FLIPS, size, 1)):
-                columns = hadamard(columns * signs)
-            return np.ascontiguousarray(columns[:_AXES].T)
-
-        tables = [self._code([rotated() for _ in range(self.cell_hashes + 1)]) for _ in range(self.n_tables)]
+        rotations = _rotations(vectors, self.seed)
+        tables = [self._code(list(islice(rotations, self.cell_hashes + 1))) for _ in range(self.n_tables)]
         return np.stack(tables, axis=1)
 
     def probes(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -85,3 +91,35 @@ class CrossPolytopeIndex:
         """For pairs of codes in one table: whether they are compared there."""
         same_cell = (one[:, : self.cell_hashes] == other[:, : self.cell_hashes]).all(axis=1)
         return same_cell & (self.probes(one, other) | self.probes(other, one))
+
+
+@dataclass(frozen=True)
+class SignSketch:
+    """The signs of rotated coordinates. Two vectors differ in each with a chance of their angle over pi.
+
+    A pair whose sketches differ in more than ``max_flips`` signs is not worth verifying (Charikar, 2002).
+    """
+
+    max_flips: int
+    seed: int = 1
+
+    @classmethod
+    def tuned(cls, min_cosine: float, max_miss: float) -> "SignSketch":
+        """The strictest sketch that rules out at most that share of the pairs at ``min_cosine``."""
+        chance, n = math.acos(min_cosine) / math.pi, SKETCH_BITS
+        by_flips = [math.comb(n, k) * chance**k * (1 - chance) ** (n - k) for k in range(n + 1)]
+        return cls(next(k for k in range(n + 1) if sum(by_flips[k + 1 :]) <= max_miss))
+
+    @property
+    def min_product(self) -> int:
+        """The dot product of the :meth:`signs` of two sketches that differ in ``max_flips`` places."""
+        return SKETCH_BITS - 2 * self.max_flips
+
+    def of(self, vectors: np.ndarray) -> np.ndarray:
+        """The sketches of unit vectors, as vectors by bytes."""
+        return np.packbits(np.hstack(list(islice(_rotations(vectors, self.seed), SKETCH_BITS // _AXES))) < 0, axis=1)
+
+    @staticmethod
+    def signs(sketches: np.ndarray) -> np.ndarray:
+        """Sketches as rows of 1 and -1."""
+        return 1 - 2 * np.unpackbits(sketches, axis=1).astype(np.float32)

@@ -1,7 +1,11 @@
 """Group embeddings that point nearly the same way.
 
-Cross-polytope hashing proposes pairs, and the task that holds their cell verifies them by their cosine in double
-precision. A task hands on only counts and a spanning forest, never the pairs. Equal vectors are folded into one first.
+1. Each vector is reduced to a digest, its cross-polytope codes and a sign sketch. Equal vectors are folded into one.
+2. Codes and sketches go to their cell in every table, where probing proposes pairs and the sketches screen them.
+3. Only the vectors of the remaining pairs are fetched, and only to the cell in which the pair first meets. There it is
+   verified by its cosine in double precision. So the cost of a table does not grow with the dimension.
+4. A task hands on only counts and a spanning forest, never the pairs.
+
 Where near copies crowd a bucket, those within half the threshold angle of a pivot form a *clique*: by the triangle
 inequality they are all linked, so they are counted and not compared with each other.
 """
@@ -16,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentmark.llm.components import Components
-from rentmark.llm.cross_polytope import CrossPolytopeIndex
+from rentmark.llm.cross_polytope import SKETCH_BITS, CrossPolytopeIndex, SignSketch
 from rentmark.llm.tables import lookup
 from rentmark.llm.tiles import TILE, in_tiles
 from rentmark.sources.scratch import spill
@@ -24,6 +28,10 @@ from rentmark.sources.scratch import spill
 _MAX_PIVOTS = 1024
 _MATRIX_ROWS = 1024
 _STRIP_ROWS = 64
+# The sketches may lose this many links for each one that the tables lose.
+_SKETCH_MISS_SHARE = 0.01
+# Positions within a tile, in bounded portions.
+_Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
 
 
 def _unit_rows(vectors: pa.Array) -> np.ndarray:
@@ -34,34 +42,65 @@ def _unit_rows(vectors: pa.Array) -> np.ndarray:
 
 
 def _matrices(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The positions and :func:`_unit_rows` of bounded runs of vectors with the same length."""
-    lengths = vectors.value_lengths().to_numpy()
-    for length in np.unique(lengths):
+    """The positions and :func:`_unit_rows` of bounded runs of vectors with the same length. Nulls are skipped."""
+    lengths = vectors.value_lengths().fill_null(0).to_numpy()
+    for length in np.unique(lengths[lengths > 0]):
         alike = np.flatnonzero(lengths == length)
         for first in range(0, len(alike), _MATRIX_ROWS):
             places = alike[first : first + _MATRIX_ROWS]
             yield places, _unit_rows(vectors.take(places))
 
 
-def _codes(index: CrossPolytopeIndex) -> Column:
-    @F.arrow_udf("binary")
-    def codes(vectors: pa.Array) -> pa.Array:
-        found = np.zeros((len(vectors), index.n_tables, index.code_bytes), np.uint8)
+def _byte_rows(column: pa.ChunkedArray) -> np.ndarray:
+    """Binary values of one length as a matrix."""
+    return np.frombuffer(b"".join(column.to_numpy()), np.uint8).reshape(len(column), -1)
+
+
+def _versions(vectors: DataFrame) -> DataFrame:
+    """Each row's ``vec_id``, and for a usable vector its ``embedding`` and a 128-bit ``digest``."""
+    is_finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
+    usable = F.when(is_finite & F.exists("embedding", lambda x: x != 0), F.col("embedding"))
+    rows = vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"), usable.alias("embedding"))
+    halves = [F.lpad(F.hex(F.xxhash64(F.lit(half), "embedding")), 16, "0") for half in range(2)]
+    digest = F.when(F.col("embedding").isNotNull(), F.unhex(F.concat(*halves)))
+    return rows.where("vec_id IS NOT NULL").withColumn("digest", digest)
+
+
+def _fingerprints(versions: DataFrame, index: CrossPolytopeIndex, sketch: SignSketch) -> DataFrame:
+    """Per ``vec_id``: ``digest``, ``dimension``, ``codes`` and ``sketch``. An unusable one has just its own digest."""
+
+    @F.arrow_udf("codes binary, sketch binary")
+    def hashed(vectors: pa.Array) -> pa.Array:
+        codes = np.zeros((len(vectors), index.n_tables, index.code_bytes), np.uint8)
+        signs = np.zeros((len(vectors), SKETCH_BITS // 8), np.uint8)
         for places, rows in _matrices(vectors):
-            found[places] = index.codes(rows)
-        return pa.array([code.tobytes() for code in found], pa.binary())
+            codes[places], signs[places] = index.codes(rows), sketch.of(rows)
+        columns = [pa.array([row.tobytes() for row in matrix], pa.binary()) for matrix in (codes, signs)]
+        return pa.StructArray.from_arrays(columns, ["codes", "sketch"])
+
+    version = F.struct("digest", F.size("embedding").alias("dimension"), hashed("embedding").alias("hashes"))
+    narrow = versions.select("vec_id", F.when(F.col("digest").isNotNull(), version).alias("version"))
+    digest = F.coalesce("version.digest", F.hex("vec_id").cast("binary")).alias("digest")
+    least = narrow.groupBy("vec_id").agg(F.min("version").alias("version"))
+    return least.select("vec_id", digest, "version.dimension", "version.hashes.*")
 
-    return codes("embedding")
 
+def _embeddings_of(points: DataFrame, versions: DataFrame) -> DataFrame:
+    """``vec_id`` and ``embedding`` of the given points."""
+    wanted = lookup(points.select("vec_id", "digest"), "vec_id", "digest")
+    return wanted.matching(versions).select("vec_id", "embedding").dropDuplicates(["vec_id"])
 
-def _with_cliques(points: DataFrame, index: CrossPolytopeIndex, min_cosine: float, crowd: int) -> DataFrame:
+
+def _with_cliques(
+    points: DataFrame, versions: DataFrame, index: CrossPolytopeIndex, min_cosine: float, crowd: int
+) -> DataFrame:
     """Add ``clique``: the id of the first pivot near the vector. Each first-table bucket above ``crowd`` gives one."""
-    bucket = [F.size("embedding"), F.substring("codes", 1, index.cell_hashes + 1)]
+    bucket = ["dimension", F.substring("codes", 1, index.cell_hashes + 1)]
     buckets = points.groupBy(*bucket).agg(F.count("*").alias("n"), F.min_by("vec_id", F.xxhash64("vec_id")).alias("id"))
     ids = [row.id for row in buckets.where(F.col("n") > crowd).select("id").collect()]
     if not ids:
         return points.withColumn("clique", F.lit(None).cast("bigint"))
-    chosen = points.where(F.col("vec_id").isin(ids)).select("vec_id", "embedding").toArrow().sort_by("vec_id")
+    chosen = _embeddings_of(points.where(F.col("vec_id").isin(ids)), versions).toArrow().sort_by("vec_id")
     pivot_ids = chosen["vec_id"].to_numpy()
     by_length = {rows.shape[1]: (pivot_ids[at], rows) for at, rows in _matrices(chosen["embedding"].combine_chunks())}
     pivots = points.sparkSession.sparkContext.broadcast(by_length)
@@ -77,7 +116,8 @@ def _with_cliques(points: DataFrame, index: CrossPolytopeIndex, min_cosine: floa
                 names[places], is_loose[places] = own_ids[is_near.argmax(axis=1)], ~is_near.any(axis=1)
         return pa.array(names, mask=is_loose)
 
-    return spill(points.withColumn("clique", clique("embedding")))
+    members = versions.select("digest", clique("embedding").alias("clique")).where("clique IS NOT NULL")
+    return lookup(members.groupBy("digest").agg(F.min("clique").alias("clique")), "digest").attach(points)
 
 
 def _merge(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -91,13 +131,15 @@ def _merge(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class _Verifier:
+class _TileSearch:
+    """The work within one tile. A row's ``codes`` are those of all tables up to the tile's own."""
+
     index: CrossPolytopeIndex
+    sketch: SignSketch
     min_cosine: float
 
-    def _verified(self, tile: pa.Table, own_codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """In bounded portions, the positions of similar vectors of which the first probes the second's bucket."""
-        rows = _unit_rows(tile["embedding"].combine_chunks())
+    def _probed_pairs(self, rows: np.ndarray, own_codes: np.ndarray, min_product: float) -> _Pairs:
+        """The pairs of rows that reach the dot product, and of which the first probes the second's bucket."""
         probes = own_codes[:, self.index.cell_hashes :]
         by_bucket = np.argsort(probes[:, 0], kind="stable")
         is_probed = np.zeros((probes.max() + 1, len(rows)), bool)
@@ -106,41 +148,59 @@ class _Verifier:
             members = by_bucket[first : first + _STRIP_ROWS]
             is_candidate = is_probed[probes[members, 0]]
             visitors = np.flatnonzero(is_candidate.any(axis=0))
-            is_similar = rows[members] @ rows[visitors].T >= self.min_cosine
+            is_similar = rows[members] @ rows[visitors].T >= min_product
             member, visitor = np.nonzero(is_candidate[:, visitors] & is_similar)
             if len(member):
                 yield visitors[visitor], members[member]
 
-    def links(self, tile: pa.Table) -> pa.Table:
-        """For each vector with links that this tile is the first to find: their weight, and a vector joined to it."""
-        ids, weights, blocks = (tile[name].to_numpy() for name in ("vec_id", "n_copies", "block"))
-        table, is_one_block = tile["table"][0].as_py(), tile["low_block"][0] == tile["high_block"][0]
+    def _new_pairs(self, tile: pa.Table, rows: np.ndarray, min_product: float) -> _Pairs:
+        """Those of the probed pairs that no clique, other tile or earlier table accounts for, each once."""
+        blocks, is_one_block = tile["block"].to_numpy(), tile["low_block"][0] == tile["high_block"][0]
         is_loose, cliques = tile["clique"].is_null().to_numpy(), tile["clique"].fill_null(0).to_numpy()
-        codes = np.frombuffer(b"".join(tile["codes"].to_numpy()), np.uint8).reshape(len(ids), self.index.n_tables, -1)
-        n_links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
-        for a, b in self._verified(tile, codes[:, table]):
+        *earlier, own = _byte_rows(tile["codes"]).reshape(len(rows), -1, self.index.code_bytes).swapaxes(0, 1)
+        for a, b in self._probed_pairs(rows, own, min_product):
             is_new = is_one_block | (blocks[a] != blocks[b])
             is_new &= is_loose[a] | is_loose[b] | (cliques[a] != cliques[b])
             a, b = a[is_new], b[is_new]
-            # A pair may come up from both sides and in several tables, and must be counted once.
-            is_new = (a < b) | ~self.index.probes(codes[b, table], codes[a, table])
-            for earlier in range(table):
+            # A pair may come up from both sides and in several tables.
+            is_new = (a < b) | ~self.index.probes(own[b], own[a])
+            for codes in earlier:
                 a, b = a[is_new], b[is_new]
-                is_new = ~self.index.meet(codes[a, earlier], codes[b, earlier])
-            a, b = a[is_new], b[is_new]
+                is_new = ~self.index.meet(codes[a], codes[b])
+            yield a[is_new], b[is_new]
+
+    def candidates(self, tile: pa.Table) -> pa.Table:
+        """The rows whose ``sketch`` is close to that of a new partner, without that column."""
+        is_wanted = np.zeros(len(tile), bool)
+        for a, b in self._new_pairs(tile, self.sketch.signs(_byte_rows(tile["sketch"])), self.sketch.min_product):
+            is_wanted[a] = is_wanted[b] = True
+        return tile.drop_columns("sketch").filter(is_wanted)
+
+    def links(self, tile: pa.Table) -> pa.Table:
+        """For each vector with links that this tile is the first to find: their weight, and a vector joined to it."""
+        ids, weights = tile["vec_id"].to_numpy(), tile["n_copies"].to_numpy()
+        n_links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
+        for a, b in self._new_pairs(tile, _unit_rows(tile["embedding"].combine_chunks()), self.min_cosine):
             np.add.at(n_links, np.concatenate([a, b]), weights[np.concatenate([b, a])])
             roots = _merge(roots, a, b)
         return pa.table({"vec_id": ids, "n_links": n_links, "joined_to": ids[roots]}).filter(n_links > 0)
 
 
-def _one_per_id(vectors: DataFrame) -> DataFrame:
-    """``vec_id``, and for a usable vector its ``embedding`` and a 128-bit ``digest``."""
-    is_finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
-    usable = F.when(is_finite & F.exists("embedding", lambda x: x != 0), F.col("embedding"))
-    rows = vectors.where(F.col("vec_id").isNotNull()).groupBy(F.col("vec_id").cast("bigint").alias("vec_id"))
-    halves = [F.hex(F.xxhash64(F.lit(half), "embedding")) for half in range(2)]
-    digest = F.when(F.col("embedding").isNotNull(), F.concat_ws("-", *halves))
-    return rows.agg(F.min(usable).alias("embedding")).withColumn("digest", F.coalesce(digest, F.hex("vec_id")))
+def _verified_links(points: DataFrame, versions: DataFrame, search: _TileSearch, block_rows: int) -> DataFrame:
+    """The rows of :meth:`_TileSearch.links` from the tiles of all tables."""
+    index = search.index
+    table_start = F.col("table") * index.code_bytes
+    cell = F.substring("codes", table_start + 1, index.cell_hashes)
+    entries = points.withColumn("table", F.explode(F.lit(list(range(index.n_tables))))).select(
+        F.concat_ws("-", "table", "dimension", F.hex(cell)).alias("bucket"),
+        F.substring("codes", 1, table_start + index.code_bytes).alias("codes"),
+        *["vec_id", "n_copies", "clique", "sketch"],
+    )
+    tiled = in_tiles(entries, "vec_id", "clique", block_rows)
+    wanted = spill(tiled.groupBy(*TILE).applyInArrow(lambda tile: search.candidates(tile), tiled.drop("sketch").schema))
+    embeddings = _embeddings_of(points.join(wanted.select("vec_id").distinct(), "vec_id", "left_semi"), versions)
+    tiles = lookup(embeddings, "vec_id").attach(wanted).groupBy(*TILE)
+    return spill(tiles.applyInArrow(lambda tile: search.links(tile), "vec_id long, n_links long, joined_to long"))
 
 
 def embedding_duplicate_groups(
@@ -153,22 +213,19 @@ def embedding_duplicate_groups(
 
     Vectors that are null, empty or zero, or hold a null or non-finite component, link with nothing; vectors of
     different lengths do not link with each other. Rows without an id are left out. Rows that share an id are one
-    vector, the least of their usable ones. A task holds at most two blocks of about ``block_rows`` vectors.
+    vector, the usable one with the lowest hash. A task holds at most two blocks of about ``block_rows`` vectors.
+    ``vectors`` is read several times, so it should be stored.
     """
-    rows = spill(_one_per_id(vectors))
-    n_vectors = rows.count()
+    versions = _versions(vectors)
+    n_vectors = versions.count()
     index = CrossPolytopeIndex.tuned(n_vectors, block_rows, min_cosine, max_miss)
-    distinct = rows.where("embedding IS NOT NULL").groupBy("digest")
-    points = distinct.agg(*map(F.expr, ["min(vec_id) vec_id", "count(*) n_copies", "first(embedding) embedding"]))
-    points = spill(points.withColumn("codes", _codes(index)))
-    points = _with_cliques(points, index, min_cosine, crowd=max(block_rows // 32, n_vectors // _MAX_PIVOTS, 1))
-
-    entries = points.drop("digest").withColumn("table", F.explode(F.lit(list(range(index.n_tables)))))
-    cell = F.substring("codes", F.col("table") * index.code_bytes + 1, index.cell_hashes)
-    entries = entries.withColumn("bucket", F.concat_ws("-", "table", F.size("embedding"), F.hex(cell)))
-    verifier = _Verifier(index, min_cosine)
-    tiles = in_tiles(entries, "vec_id", "clique", block_rows).groupBy(*TILE)
-    found = spill(tiles.applyInArrow(lambda tile: verifier.links(tile), "vec_id long, n_links long, joined_to long"))
+    sketch = SignSketch.tuned(min_cosine, _SKETCH_MISS_SHARE * max_miss)
+    rows = spill(_fingerprints(versions, index, sketch))
+    distinct = rows.where("codes IS NOT NULL").groupBy("digest", "dimension", "codes", "sketch")
+    points = spill(distinct.agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("n_copies")))
+    crowd = max(block_rows // 32, n_vectors // _MAX_PIVOTS, 1)
+    points = _with_cliques(points, versions, index, min_cosine, crowd)
+    found = _verified_links(points, versions, _TileSearch(index, sketch, min_cosine), block_rows)
 
     in_cliques = points.where("clique IS NOT NULL")
     links = found.selectExpr("vec_id AS a", "joined_to AS b").union(in_cliques.select("vec_id", "clique"))
@@ -176,6 +233,6 @@ def embedding_duplicate_groups(
     counted = points.join(found.groupBy("vec_id").agg(F.sum("n_links").alias("n_found")), "vec_id", "left")
     counted = Components(links).label(clique_sizes.attach(counted, key_source=in_cliques), "vec_id", points)
     n_links = "coalesce(n_clique, n_copies) - 1 + coalesce(n_found, 0) AS n_links"
-    results = lookup(counted.selectExpr("digest", n_links, "component_id"), "digest").attach(rows.drop("embedding"))
+    results = lookup(counted.selectExpr("digest", n_links, "component_id"), "digest").attach(rows)
     results = results.fillna(0, ["n_links"]).withColumn("component_id", F.coalesce("component_id", "vec_id"))
     return results.selectExpr("vec_id", "n_links", "component_id", "vec_id = component_id AS kept")

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rentmark.llm.cross_polytope import CrossPolytopeIndex, hadamard
+from rentmark.llm.cross_polytope import CrossPolytopeIndex, SignSketch, hadamard
 from rentmark.llm.embedding_duplicates import embedding_duplicate_groups
 from rentmark.sources.tables import small_table
 from tests.llm.corpora import CLASHING, smallest_reachable
@@ -44,6 +44,19 @@ def test_pairs_at_the_threshold_meet_and_random_ones_rarely_do(dimension, n_vect
     assert share_met(near[::-1]) < 0.04
 
 
+@pytest.mark.parametrize("dimension", [3, 20, 64, 768])
+def test_sketches_keep_pairs_at_the_threshold_and_rule_out_merely_related_ones(dimension):
+    rng, sketch = np.random.default_rng(4), SignSketch.tuned(0.9, max_miss=1e-5)
+    rows = unit(rng.normal(size=(2000, dimension)))
+
+    def share_kept(cosine):
+        own, other = sketch.signs(sketch.of(rows)), sketch.signs(sketch.of(at_cosine(rows, cosine, rng)))
+        return np.mean((own * other).sum(axis=1) >= sketch.min_product)
+
+    assert share_kept(0.9) == 1
+    assert share_kept(0.5) < 0.01
+
+
 def test_links_equal_a_comparison_of_all_pairs_also_in_crowded_buckets(spark):
     rng = np.random.default_rng(3)
     centres = unit(rng.normal(size=(60, 64)))
@@ -72,5 +85,12 @@ def test_unusable_vectors_link_with_nothing(spark):
     assert sorted(found) == [*alone, (20, 1, 20, True), (21, 1, 20, False), (22, 0, 22, True)]
 
 
+def test_an_id_with_two_vectors_counts_as_the_same_one_of_them_in_any_row_order(spark):
+    rows = [(1, [1.0, 0.01]), (2, [0.01, 1.0]), (3, [1.0, 0.0]), (3, [0.0, 1.0])]
+    one, other = (sorted(embedding_duplicate_groups(embeddings(spark, some)).collect()) for some in (rows, rows[::-1]))
+    assert one == other
+    assert sorted(row.n_links for row in one) == [0, 1, 1] and not one[2].kept
+
+
 def test_an_empty_table(spark):
     assert embedding_duplicate_groups(embeddings(spark, [])).collect() == []
