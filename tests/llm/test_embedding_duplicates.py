@@ -57,7 +57,7 @@ def test_sketches_keep_pairs_at_the_threshold_and_rule_out_merely_related_ones(d
     assert share_kept(0.5) < 0.01
 
 
-def test_links_equal_a_comparison_of_all_pairs_also_in_crowded_buckets(spark):
+def test_links_equal_a_comparison_of_all_pairs_also_in_crowded_buckets(spark, either_size):
     rng = np.random.default_rng(3)
     centres = unit(rng.normal(size=(60, 64)))
     crowd = centres[[0] * 100]
