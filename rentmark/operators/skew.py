@@ -80,12 +80,16 @@ class Lookup:
         prefix: str = "",
         key_source: DataFrame | None = None,
         weight: str | None = None,
+        row_id: str | None = None,
     ) -> DataFrame:
         """Left-join the table's other columns onto ``rows``, under names that start with ``prefix``.
 
         ``on`` names the key columns in ``rows``, if they differ from the table's. Hot keys are counted in
         ``key_source``: pass a cheaper table with the same keys when ``rows`` is costly to compute, and its
         ``weight`` if it holds counts.
+
+        Name a ``row_id`` for rows that are joined on one key again and again. They are then salted by it and not by
+        their partition, which would let rows that once met in a task stay together for good.
         """
         on = list(on or self.keys)
         key_names = dict(zip(self.keys, on, strict=True))
@@ -99,7 +103,7 @@ class Lookup:
 
         # The input partition is the salt: it spreads identical rows too, and a retried task draws the same one.
         n_shares = F.coalesce("n_shares", F.lit(1))
-        salt = F.spark_partition_id() % n_shares
+        salt = F.spark_partition_id() % n_shares if row_id is None else F.pmod(F.xxhash64(row_id), n_shares)
         salted = rows.join(F.broadcast(hot), on, "left").withColumn("_salt", salt)
         every_salt = F.explode(F.sequence(F.lit(0), n_shares - 1))
         copies = table.join(F.broadcast(hot), on, "left").withColumn("_salt", every_salt)
