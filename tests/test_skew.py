@@ -27,6 +27,13 @@ def test_a_large_lookup_spreads_hot_keys_over_tasks(spark):
     assert max(n_rows for _, n_rows, _ in tasks) < 8000 / 3
 
 
+def test_row_ids_spread_a_hot_key_whose_rows_have_gathered_in_one_task(spark):
+    with settings(spark, AS_IF_HUGE | {"spark.sql.adaptive.enabled": "false"}):
+        joined = Lookup(names(spark), "key").attach(spark.range(0, 8000, 1, 1).withColumn("key", F.lit(7)), row_id="id")
+        tasks = dict(joined.groupBy(F.spark_partition_id()).agg(F.count("name")).collect())
+    assert sum(tasks.values()) == 8000 and max(tasks.values()) < 8000 / 3
+
+
 def test_only_keys_above_a_fair_share_are_hot(spark):
     assert hot_keys(facts(spark), ["key"]) is None
     with settings(spark, AS_IF_HUGE):
