@@ -2,11 +2,11 @@
 
 A document belongs to its source wholly, and to each domain by the classifier's posterior. Each document gets its own
 sampling rate. The rates minimise the sum, over all domains and sources, of ``(expected - target)² / natural`` tokens.
-They are found by projected gradient descent: each step is one aggregation over a narrow table of all documents, and
-only the totals of the groups are collected.
+They are found by projected gradient descent: each step is one aggregation over a narrow table of all documents.
+Sources may be as many as the web has hosts, so their totals stay a table. Only those of the few domains are collected.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -14,15 +14,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentmark.llm.domains import DomainClassifier
-from rentmark.llm.tables import lookup, uniform_draw
+from rentmark.llm.tables import lookup, stored_lookup, uniform_draw
 from rentmark.sources.scratch import spill
-from rentmark.sources.tables import collect_small, small_table
+from rentmark.sources.tables import small_table
 
 # Scaled by the natural totals, the domains and the sources each add at most 1 to the curvature. So any step below 1
 # converges, and this one is fastest when the posteriors are sharp.
 _STEP = 2 / 3
 _STEPS_PER_WRITE = 8
 _STALLED = 0.995
+# Joins would lose a null source.
+_SOURCE_KEY = "coalesce('=' || source, '') AS source_key"
 
 
 @dataclass(frozen=True)
@@ -36,14 +38,21 @@ class Targets:
     shares: Mapping[str, float] = field(default_factory=dict)
     power: float = 1.0
 
-    def of(self, names: Sequence[str | None], natural: np.ndarray) -> np.ndarray:
-        """The share of each group, given its tokens in the corpus."""
+    def __post_init__(self) -> None:
         if any(share < 0 for share in self.shares.values()):
             raise ValueError("a target share cannot be negative")
-        named = np.array([self.shares.get(name, 0.0) for name in names]) * (natural > 0)
-        others = np.array([name not in self.shares for name in names]) * (natural > 0) * natural**self.power
-        shares = named + max(1 - named.sum(), 0) * others / (others.sum() or 1)
-        return shares / (shares.sum() or 1)
+
+    def allot(self, groups: DataFrame, budget: float) -> DataFrame:
+        """Share a budget out as ``target_tokens`` among stored groups with a ``name`` and ``natural_tokens``."""
+        natural = F.col("natural_tokens")
+        by_name = [F.when(F.col("name").eqNullSafe(name), float(share)) for name, share in self.shares.items()]
+        asked = F.coalesce(*by_name, F.lit(None).cast("double"))
+        named = F.when((natural > 0) & asked.isNotNull(), asked).otherwise(0.0)
+        other = F.when((natural > 0) & asked.isNull(), natural**self.power).otherwise(0.0)
+        all_named, all_others = (total or 0.0 for total in groups.agg(F.sum(named), F.sum(other)).first())
+        left = max(1 - all_named, 0.0) if all_others else 0.0
+        share = (named + left * other / (all_others or 1)) / (all_named + left or 1)
+        return groups.withColumn("target_tokens", budget * share)
 
 
 @dataclass(frozen=True)
@@ -74,30 +83,81 @@ class Mixture:
         return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "n_copies"))).select("row.*")
 
 
-def _totals(members: DataFrame, n_domains: int) -> dict[str | None, list[float]]:
-    """By source: the expected tokens in each domain, and in all."""
-    shares = [*[f"posteriors[{domain}]" for domain in range(n_domains)], "1"]
-    sums = members.groupBy("source").agg(*[F.expr(f"sum(rate * n_tokens * {share})") for share in shares])
-    return {source: tokens for source, *tokens in collect_small(sums, "sources")}
-
-
-def _group_tokens(totals: dict[str | None, list[float]], sources: Sequence[str | None], n_domains: int) -> np.ndarray:
-    """The tokens of the domains, followed by those of the sources."""
-    table = np.array([totals[source] for source in sources]).reshape(len(sources), n_domains + 1)
-    return np.concatenate([table[:, :-1].sum(axis=0), table[:, -1]])
-
-
-def _stepped_rate(excess: np.ndarray, n_domains: int, max_rate: float) -> Column:
-    """A document's rate after a step against the excess of its groups, put back into the allowed range."""
-    # Rounding keeps the order in which Spark happened to add from changing the rates.
-    moves = [f"{_STEP * value:.9f}D" for value in excess]
-    terms = [f"posteriors[{domain}] * {move}" for domain, move in enumerate(moves[:n_domains])]
-    terms.append(f"array({', '.join(moves[n_domains:])})[source_no]")
-    return F.expr(f"least(greatest(rate - ({' + '.join(terms)}), 0D), double('{max_rate}'))")
+def _source_totals(members: DataFrame, n_domains: int, *carried: str) -> DataFrame:
+    """By source: ``n_docs``, the ``expected_tokens`` at the present rates, and those of them ``in_domains``."""
+    tokens = F.col("rate") * F.col("n_tokens")
+    in_domains = F.array(*[F.sum(tokens * F.col("posteriors")[domain]) for domain in range(n_domains)])
+    totals = members.groupBy("source_key", F.col("source").alias("name"), *carried).agg(
+        F.count("*").alias("n_docs"),
+        F.sum(tokens).alias("expected_tokens"),
+        in_domains.cast("array<double>").alias("in_domains"),
+    )
+    return spill(totals)
+
+
+def _domain_totals(n_domains: int) -> list[Column]:
+    return [F.expr(f"coalesce(sum(in_domains[{domain}]), 0D)") for domain in range(n_domains)]
+
+
+class _Descent:
+    """The ``members`` with their present rates, the ``loss`` of these, and whether they are ``on_target``."""
+
+    def __init__(self, members: DataFrame, domains: tuple[str, ...], recipe: Recipe):
+        self._spark, self._domains, self._recipe, self._n_steps = members.sparkSession, domains, recipe, 0
+        members = members.selectExpr("*", _SOURCE_KEY, "1D AS rate")
+        sources = _source_totals(members, len(domains)).withColumnRenamed("expected_tokens", "natural_tokens")
+        n_tokens, *natural = sources.agg(F.sum("natural_tokens"), *_domain_totals(len(domains))).first()
+        budget = recipe.budget_share * (n_tokens or 0.0)
+
+        of_domains = small_table(self._spark, zip(domains, natural), "name string, natural_tokens double")
+        targets = dict(recipe.domains.allot(of_domains, budget).select("name", "target_tokens").collect())
+        self._natural, self._target = np.array(natural), np.array([targets[name] for name in domains])
+
+        of_sources = recipe.sources.allot(sources, budget).select("source_key", "natural_tokens", "target_tokens")
+        members = stored_lookup(of_sources, "source_key").attach(members, key_source=sources, weight="n_docs")
+        self._move_to(spill(members.withColumn("rate", F.lit(float(min(recipe.budget_share, recipe.max_rate))))))
+
+    def _move_to(self, members: DataFrame) -> None:
+        n_domains, tolerance = len(self._domains), self._recipe.tolerance
+        source_miss = F.col("expected_tokens") - F.col("target_tokens")
+        totals = _source_totals(members, n_domains, "natural_tokens", "target_tokens")
+        self._sources = totals.withColumn("excess", source_miss / F.greatest("natural_tokens", F.lit(1.0)))
+        source_loss, n_sources_off, *expected = self._sources.agg(
+            F.sum(F.col("excess") * source_miss),
+            F.count_if(F.abs(source_miss) > 0.5 + tolerance * F.col("target_tokens")),
+            *_domain_totals(n_domains),
+        ).first()
+
+        self.members, self._expected = members, np.array(expected)
+        self._excess = (self._expected - self._target) / np.maximum(self._natural, 1)
+        self.loss = (source_loss or 0.0) + self._excess @ (self._expected - self._target)
+        self.on_target = not n_sources_off and np.allclose(self._expected, self._target, rtol=tolerance, atol=0.5)
+
+    def step(self) -> None:
+        """Move each rate against the excess of its document's groups, and put it back into the allowed range."""
+        # Rounding keeps the order in which Spark happened to add from changing the rates.
+        of_domains = [f"posteriors[{domain}] * {_STEP * excess:.9f}D" for domain, excess in enumerate(self._excess)]
+        of_sources = self._sources.select("source_key", F.round(_STEP * F.col("excess"), 9).alias("move"))
+        moves = stored_lookup(of_sources, "source_key")
+        moved = F.col("rate") - F.expr(" + ".join([*of_domains, "move"]))
+        rate = F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(self._recipe.max_rate)))
+        members = moves.attach(self.members, key_source=self._sources, weight="n_docs", row_id="doc_id")
+        members = members.withColumn("rate", rate).drop("move")
+        # Steps by broadcast are cheap to repeat. A step by shuffle is not, so its result is stored at once.
+        self._n_steps += 1
+        self._move_to(members if moves.is_small and self._n_steps % _STEPS_PER_WRITE else spill(members))
+
+    def groups(self) -> DataFrame:
+        """The natural, target and expected tokens of every domain and source."""
+        rows = zip(self._domains, self._natural.tolist(), self._target.tolist(), self._expected.tolist())
+        columns = "name string, natural_tokens double, target_tokens double, expected_tokens double"
+        domains = small_table(self._spark, rows, columns)
+        sources = self._sources.selectExpr("'source' AS kind", *domains.columns)
+        return domains.selectExpr("'domain' AS kind", "*").unionByName(sources)
 
 
 def fit_mixture(docs: DataFrame, classifier: DomainClassifier, recipe: Recipe = Recipe()) -> Mixture:
-    """Find the rates for documents with a ``source``, of which there may be up to 10,000. Tokens are counted as words.
+    """Find the rates for documents with a ``source``, of which there may be any number. Tokens are counted as words.
 
     ``rates`` gives ``doc_id``, ``source``, ``n_tokens``, the likeliest ``domain`` (the first on a tie) with its
     ``posterior``, the ``rate``, and ``n_copies``: the rate rounded up or down by a repeatable draw. Targets that cannot
@@ -107,42 +167,24 @@ def fit_mixture(docs: DataFrame, classifier: DomainClassifier, recipe: Recipe =
     source. Rows without an id are left out. Rows that share an id are one document with the tokens of them all, and
     are sampled together.
     """
-    spark, domains = docs.sparkSession, classifier.domains
     identified = docs.where(F.col("doc_id").isNotNull()).selectExpr("doc_id", "string(source) AS source", "text")
-    members = spill(classifier.posteriors(identified))
-
-    totals = _totals(members.withColumn("rate", F.lit(1.0)), len(domains))
-    sources = sorted(totals, key=lambda source: (source is None, source))
-    natural = _group_tokens(totals, sources, len(domains))
-    of_domains, of_sources = np.split(natural, [len(domains)])
-    shares = np.concatenate([recipe.domains.of(domains, of_domains), recipe.sources.of(sources, of_sources)])
-    target = recipe.budget_share * of_sources.sum() * shares
-
-    numbers = F.broadcast(small_table(spark, enumerate(sources), "source_no int, name string"))
-    members = members.join(numbers, F.expr("source <=> name")).drop("name")
-    first_rate = float(min(recipe.budget_share, recipe.max_rate))
-    members, expected, last_loss = members.withColumn("rate", F.lit(first_rate)), first_rate * natural, np.inf
-    for step in range(1, recipe.max_steps + 1):
-        excess = (expected - target) / np.maximum(natural, 1)
-        loss = excess @ (expected - target)
-        if np.allclose(expected, target, rtol=recipe.tolerance, atol=0.5) or loss > _STALLED * last_loss:
+    descent = _Descent(spill(classifier.posteriors(identified)), classifier.domains, recipe)
+    last_loss = np.inf
+    for _ in range(recipe.max_steps):
+        if descent.on_target or descent.loss > _STALLED * last_loss:
             break
-        members = spill(members) if step % _STEPS_PER_WRITE == 0 else members
-        members = members.withColumn("rate", _stepped_rate(excess, len(domains), recipe.max_rate))
-        expected, last_loss = _group_tokens(_totals(members, len(domains)), sources, len(domains)), loss
+        last_loss = descent.loss
+        descent.step()
 
     posterior = F.array_max("posteriors")
     likeliest = (F.array_position("posteriors", posterior) - 1).cast("int")
-    rates = members.select(
+    rates = descent.members.select(
         "doc_id",
         "source",
         "n_tokens",
-        F.get(F.lit(list(domains)).cast("array<string>"), likeliest).alias("domain"),
+        F.get(F.lit(list(classifier.domains)).cast("array<string>"), likeliest).alias("domain"),
         posterior.alias("posterior"),
         "rate",
         F.floor(F.col("rate") + uniform_draw("doc_id", F.lit(recipe.seed))).alias("n_copies"),
     )
-    kinds = ["domain"] * len(domains) + ["source"] * len(sources)
-    groups = zip(kinds, [*domains, *sources], natural.tolist(), target.tolist(), expected.tolist())
-    columns = "kind string, name string, natural_tokens double, target_tokens double, expected_tokens double"
-    return Mixture(rates, small_table(spark, groups, columns))
+    return Mixture(rates, descent.groups())

@@ -9,7 +9,7 @@ from rentmark.llm.domains import fit_domain_classifier
 from rentmark.llm.mixing import Recipe, Targets, fit_mixture
 from rentmark.sources.tables import small_table
 from tests.llm.corpora import documents, prose
-from tests.support import plan_of
+from tests.support import AS_IF_HUGE, plan_of, settings
 
 LABELS = "doc_id bigint, domain string"
 SYLLABLES = {"code": ["if", "do", "var"], "law": ["lex", "jus", "act"], "news": ["to", "day", "now"]}
@@ -31,11 +31,15 @@ def classifier(spark, corpus):
     return fit_domain_classifier(documents(spark, corpus), small_table(spark, labels, LABELS))
 
 
-def test_targets_share_out_what_the_named_groups_leave():
-    natural = np.array([900.0, 400.0, 100.0, 0.0])
-    assert Targets({"a": 0.4, "d": 0.3}, power=0.5).of("abcd", natural) == pytest.approx([0.4, 0.4, 0.2, 0])
-    assert Targets({"a": 3, "b": 1}).of("abcd", natural) == pytest.approx([0.75, 0.25, 0, 0])
-    assert Targets(power=0).of("abcd", natural) == pytest.approx([1 / 3, 1 / 3, 1 / 3, 0])
+def test_targets_share_out_what_the_named_groups_leave(spark):
+    groups = small_table(spark, zip("abcd", [900.0, 400.0, 100.0, 0.0]), "name string, natural_tokens double")
+
+    def shares(targets):
+        return [group.target_tokens for group in sorted(targets.allot(groups, 1.0).collect())]
+
+    assert shares(Targets({"a": 0.4, "d": 0.3}, power=0.5)) == pytest.approx([0.4, 0.4, 0.2, 0])
+    assert shares(Targets({"a": 3, "b": 1})) == pytest.approx([0.75, 0.25, 0, 0])
+    assert shares(Targets(power=0)) == pytest.approx([1 / 3, 1 / 3, 1 / 3, 0])
 
 
 def test_mixed_and_empty_texts_get_soft_posteriors(spark, classifier):
@@ -71,6 +75,26 @@ def test_targets_out_of_reach_push_rates_to_their_bounds(spark, corpus, classifi
     assert 0 <= rates.min()["news"] <= rates.max()["news"] < 0.15
 
 
+def test_rates_for_very_many_sources_beside_a_hot_one_equal_a_plain_descent(spark, corpus, classifier):
+    n_docs, n_steps = 18_000, 2
+    source_no = np.where(np.arange(n_docs) % 3, np.arange(n_docs), 0)
+    rows = [(no, corpus[no % 900][1][:30], f"host {no}" if source_no[no] else None) for no in range(n_docs)]
+    docs = documents(spark, rows)
+    with settings(spark, AS_IF_HUGE):
+        mixture = fit_mixture(docs, classifier, Recipe(Targets(power=0), Targets(power=0.9), max_steps=n_steps))
+
+    known = classifier.posteriors(docs).toPandas().sort_values("doc_id")
+    posteriors, tokens, rates = np.stack(known.posteriors), known.n_tokens.to_numpy(), np.ones(n_docs)
+    natural = np.bincount(source_no, tokens)
+    target = tokens.sum() * natural**0.9 / (natural**0.9).sum()
+    for _ in range(n_steps):
+        of_domains = ((rates * tokens) @ posteriors - tokens.sum() / 3) / (tokens @ posteriors)
+        of_sources = (np.bincount(source_no, rates * tokens) - target) / np.maximum(natural, 1)
+        rates = np.clip(rates - 2 / 3 * (posteriors @ of_domains + of_sources[source_no]), 0, 4)
+    assert mixture.groups.where("kind = 'source'").count() == 12_001
+    np.testing.assert_allclose(mixture.rates.toPandas().sort_values("doc_id").rate, rates, atol=1e-7)
+
+
 def test_odd_rows_without_any_label(spark):
     docs = documents(spark, [(1, "a b", "x"), (1, "a b", "x"), (2, None, None), (3, "", "x"), (None, "c", "x")])
     mixture = fit_mixture(docs, fit_domain_classifier(docs, small_table(spark, [], LABELS)))
