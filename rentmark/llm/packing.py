@@ -31,7 +31,10 @@ _TOKENIZED_BYTES = 1 << 22
 
 @dataclass(frozen=True)
 class Sequences:
-    """A document is its ids by a ``tokenizers`` JSON file and then ``end_id``. A sequence holds ``capacity`` ids."""
+    """A document is its ids and then ``end_id``. A sequence holds ``capacity`` ids.
+
+    The file is a ``tokenizers`` JSON file or a SentencePiece ``.model``.
+    """
 
     tokenizer_file: str
     capacity: int = 2048

@@ -5,28 +5,30 @@ pre-token frequencies and summed. Common pre-tokens, which would be hot keys, ar
 broadcast of bounded size; the long tail is joined by a shuffle.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentmark.llm.tables import whole_text
-from rentmark.llm.texts import slices, sums_between, text_function
-from rentmark.llm.tokenizing import broadcast_tokenizer, encoder_for, pre_tokens
+from rentmark.llm.texts import Words, slices, sums_between, text_function
+from rentmark.llm.tokenizing import broadcast_tokenizer, encoder_for
 from rentmark.sources.scratch import spill
 
 _BYTES_PER_ENTRY = 16
 _FREQUENCIES = "n_common bigint, rare array<struct<pre_token: string, frequency: int>>"
 
 
-def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_uses(cut: Callable[[pa.Array], Words], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         spellings, uses = [], []
         for rows in slices(batch["text"]):
-            words = pre_tokens(batch["text"][rows])
+            words = cut(batch["text"][rows])
             spellings.append(words.distinct)
             uses.append(np.bincount(words.codes))
         merged = pa.concat_arrays(spellings).dictionary_encode()
@@ -34,15 +36,15 @@ def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"pre_token": merged.dictionary.cast(pa.string()), "n_uses": n_uses})
 
 
-def piece_counts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+def _piece_counts(docs: DataFrame, tokenizer: Broadcast) -> DataFrame:
     """Each distinct ``pre_token`` of the corpus, with its ``n_uses`` and the ``n_pieces`` that it is encoded as."""
-    tokenizer = broadcast_tokenizer(docs.sparkSession, tokenizer_file)
+    count_uses = partial(_count_uses, encoder_for(tokenizer.value).cut)
 
     @F.arrow_udf("int")
     def n_pieces(parts: pa.Array) -> pa.Array:
         return encoder_for(tokenizer.value).encode_each(parts).value_lengths()
 
-    uses = docs.select(whole_text().alias("text")).mapInArrow(_count_uses, "pre_token string, n_uses bigint")
+    uses = docs.select(whole_text().alias("text")).mapInArrow(count_uses, "pre_token string, n_uses bigint")
     return uses.groupBy("pre_token").agg(F.sum("n_uses").alias("n_uses")).withColumn("n_pieces", n_pieces("pre_token"))
 
 
@@ -59,15 +61,14 @@ def _split_common(vocabulary: DataFrame, max_bytes: int) -> tuple[pa.Table, Data
     return vocabulary.where(is_common).drop("n_uses").toArrow().combine_chunks(), vocabulary.where(~is_common)
 
 
-def _frequencies(texts: pa.Array, common: pa.Table) -> tuple:
+def _frequencies(words: Words, common: pa.Table) -> tuple:
     """Per text: the sum over its common pre-tokens, and the frequencies of the others."""
-    words = pre_tokens(texts)
     entries, frequency = np.unique(words.rows << 32 | words.codes, return_counts=True)
     rows, codes = entries >> 32, entries & 0xFFFFFFFF
     places = pc.index_in(words.distinct, common["pre_token"])
     n_pieces = common["n_pieces"].take(places).fill_null(-1).to_numpy()[codes]
     is_rare = n_pieces < 0
-    every_row = np.arange(len(texts) + 1)
+    every_row = np.arange(len(words.bounds))
     rare = pa.StructArray.from_arrays(
         [words.distinct.take(codes[is_rare]), pa.array(frequency[is_rare])], ["pre_token", "frequency"]
     )
@@ -78,17 +79,19 @@ def _frequencies(texts: pa.Array, common: pa.Table) -> tuple:
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, broadcast_bytes: int = 4 * 1024 * 1024) -> DataFrame:
-    """Per document: ``doc_id``, ``n_bytes`` of UTF-8 and ``n_tokens`` by a ``tokenizers`` JSON file.
+    """Per document: ``doc_id``, ``n_bytes`` of UTF-8 and ``n_tokens``.
 
-    No begin or end token is added, and a special token's string in a text counts as that one token.
+    The file is a ``tokenizers`` JSON file or a SentencePiece ``.model``. No begin or end token is added. A special
+    token's string in a text counts as the file's library has it: as one token, or for SentencePiece as plain text.
     ``broadcast_bytes`` bounds the table of common pre-tokens; it changes the plan and never the counts.
 
     Each row is counted by itself, so repeated rows and null ids come back as they are. A null or empty text has no
     bytes and no tokens.
     """
-    common, tail = _split_common(spill(piece_counts(docs, tokenizer_file)), broadcast_bytes)
-    shared = docs.sparkSession.sparkContext.broadcast(common)
-    frequencies = text_function(lambda texts: _frequencies(texts, shared.value), _FREQUENCIES)
+    tokenizer = broadcast_tokenizer(docs.sparkSession, tokenizer_file)
+    common, tail = _split_common(spill(_piece_counts(docs, tokenizer)), broadcast_bytes)
+    shared, cut = docs.sparkSession.sparkContext.broadcast(common), encoder_for(tokenizer.value).cut
+    frequencies = text_function(lambda texts: _frequencies(cut(texts), shared.value), _FREQUENCIES)
     # Row numbers are stored before any join uses them, so a retried task cannot renumber rows.
     counted = spill(
         docs.select(

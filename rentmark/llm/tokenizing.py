@@ -1,6 +1,8 @@
 """Tokenizing by pre-token: a text is cut where no token can span, so each distinct part is encoded only once."""
 
 import os
+from abc import ABC, abstractmethod
+from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
 
@@ -9,6 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from rentmark.llm.texts import Words, bounds_of, byte_class, marked, slices, strings, utf8
@@ -19,11 +22,20 @@ _VISIBLE = byte_class(rb"[\x21-\x7E\x80-\xFF]")
 _WIDE_SPACE_HINT = byte_class(rb"[\xC2\x80\x81\x9A]")
 _LETTER_OR_DIGIT = byte_class(rb"[0-9A-Za-z]")
 _PUNCTUATION = byte_class(rb'[.,;:!?()"/=]')
+# SentencePiece writes a space as this mark, and reads the mark in a text as a space.
+_SPACE_MARK = "▁"
+_ENDS_LIKE_SPACE = byte_class(rb"[\x20\x81]")
 _BYTES_PER_CALL = 1 << 14
 _CACHE_BYTES = 24 * 1024 * 1024
 _PROBE = "It's 3.14,  isn't it?\n\n\tCafé  au lait: f(x)=\"y/z\" \r\n"
 
 
+def _parts(data: np.ndarray, bounds: np.ndarray, cut: np.ndarray) -> Words:
+    cut[bounds] = True
+    edges = np.flatnonzero(cut)
+    return Words.of(strings(data, edges), edges[:-1], bounds)
+
+
 def pre_tokens(texts: pa.Array) -> Words:
     """Cut texts before each run of white space, and between a letter or digit and punctuation. No byte is lost.
 
@@ -36,34 +48,46 @@ def pre_tokens(texts: pa.Array) -> Words:
     cut = np.zeros(len(data) + 1, bool)
     cut[1:-1] = visible[:-1] & marked(data, _SPACE)[1:]
     cut[1:-1] |= marked(data, _LETTER_OR_DIGIT)[:-1] & marked(data, _PUNCTUATION)[1:]
-    cut[bounds] = True
-    edges = np.flatnonzero(cut)
-    return Words.of(strings(data, edges), edges[:-1], bounds)
+    return _parts(data, bounds, cut)
+
 
+def spaced_words(texts: pa.Array) -> Words:
+    """Put a space before each text that is not empty, as SentencePiece does, and cut before each run of spaces."""
+    data, bounds = utf8(texts)
+    is_filled = np.diff(bounds) > 0
+    data, bounds = np.insert(data, bounds[:-1][is_filled], ord(" ")), bounds + bounds_of(is_filled)
+    cut = np.zeros(len(data) + 1, bool)
+    cut[1:-1] = ~marked(data, _ENDS_LIKE_SPACE)[:-1] & (data[1:] == ord(" "))
+    return _parts(data, bounds, cut)
 
-class Encoder:
-    """A ``tokenizers`` tokenizer without added tokens, truncation or padding, and with a bounded cache."""
 
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+class Encoder(ABC):
+    """A tokenizer without added tokens, truncation or padding, and with a bounded cache.
+
+    ``cut`` splits texts into its pre-tokens. It is a plain function, so a task can use it without the vocabulary.
+    """
+
+    cut: Callable[[pa.Array], Words]
+
+    def __init__(self):
         self._known = pa.array([], pa.large_string())
         self._known_ids = pa.array([], pa.list_(pa.int32()))
 
+    @abstractmethod
     def encode_each(self, parts: pa.Array) -> pa.Array:
         """The list of ids of each pre-token."""
-        ids, sizes = [], []
-        for rows in slices(parts, _BYTES_PER_CALL):
-            some = parts[rows].to_numpy(zero_copy_only=False).tolist()
-            encoding = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.int32))
-            sizes.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        return pa.ListArray.from_arrays(bounds_of(np.concatenate(sizes)), np.concatenate(ids))
+
+    @abstractmethod
+    def encode_whole(self, text: str) -> list[int]:
+        """A text's ids as the tokenizer's own library gives them."""
+
+    def respects_cuts(self) -> bool:
+        """Whether a text full of borderline cases gets the same ids by pre-token as it does whole."""
+        return self.encode(pa.array([_PROBE]))[0].tolist() == self.encode_whole(_PROBE)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the positions between which those of each text lie."""
-        words = pre_tokens(texts)
+        words = self.cut(texts)
         ids = self._cached(words.distinct).take(words.codes)
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[words.bounds]
 
@@ -82,10 +106,65 @@ class Encoder:
         return known_ids.take(places)
 
 
+class JsonEncoder(Encoder):
+    """From the content of a ``tokenizers`` JSON file."""
+
+    cut = staticmethod(pre_tokens)
+
+    def __init__(self, definition: str):
+        super().__init__()
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+
+    def encode_each(self, parts: pa.Array) -> pa.Array:
+        ids, sizes = [], []
+        for rows in slices(parts, _BYTES_PER_CALL):
+            some = parts[rows].to_numpy(zero_copy_only=False).tolist()
+            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(encoding.ids, np.int32))
+            sizes.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
+        return pa.ListArray.from_arrays(bounds_of(np.concatenate(sizes)), np.concatenate(ids))
+
+    def encode_whole(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+
+class SentencePieceEncoder(Encoder):
+    """From the content of a SentencePiece model that starts each text with a space and keeps runs of spaces."""
+
+    cut = staticmethod(spaced_words)
+
+    def __init__(self, definition: bytes):
+        super().__init__()
+        self._model = SentencePieceProcessor(model_proto=definition)
+
+    def encode_each(self, parts: pa.Array) -> pa.Array:
+        # The library puts a part's first space back, unless nothing follows it.
+        lone_space, found = [self._model.piece_to_id(_SPACE_MARK)], []
+        for rows in slices(parts):
+            encoded = self._model.encode([part[1:] for part in parts[rows].to_pylist()], num_threads=1)
+            found.append(pa.array([ids or lone_space for ids in encoded], pa.list_(pa.int32())))
+        return pa.concat_arrays(found)
+
+    def encode_whole(self, text: str) -> list[int]:
+        return self._model.encode(text)
+
+    def respects_cuts(self) -> bool:
+        pieces = map(self._model.id_to_piece, range(self._model.vocab_size()))
+        return all(_SPACE_MARK not in piece.lstrip(_SPACE_MARK) for piece in pieces) and super().respects_cuts()
+
+
 @lru_cache(maxsize=1)
-def encoder_for(definition: str) -> Encoder:
-    """This process's encoder. Tasks that follow one another in a worker share it."""
-    return Encoder(definition)
+def encoder_for(definition: str | bytes) -> Encoder:
+    """This process's encoder for a :func:`read_definition`. Tasks that follow one another in a worker share it."""
+    return SentencePieceEncoder(definition) if isinstance(definition, bytes) else JsonEncoder(definition)
+
+
+def read_definition(path: str) -> str | bytes:
+    """The bytes of a SentencePiece ``.model`` file, or the text of a ``tokenizers`` JSON file."""
+    file = Path(path)
+    return file.read_bytes() if file.suffix == ".model" else file.read_text(encoding="utf-8")
 
 
 def tokenizer_path(file_name: str, folder: str | None = None) -> str:
@@ -94,10 +173,8 @@ def tokenizer_path(file_name: str, folder: str | None = None) -> str:
 
 
 def broadcast_tokenizer(spark: SparkSession, path: str) -> Broadcast:
-    """Send a ``tokenizers`` JSON file to the executors. Refuses one that does not respect :func:`pre_tokens`."""
-    definition = Path(path).read_text(encoding="utf-8")
-    encoder = encoder_for(definition)
-    ids, _ = encoder.encode(pa.array([_PROBE]))
-    if ids.tolist() != encoder.tokenizer.encode(_PROBE, add_special_tokens=False).ids:
+    """Send a tokenizer file to the executors. Refuses one whose tokens depend on text beyond their pre-token."""
+    definition = read_definition(path)
+    if not encoder_for(definition).respects_cuts():
         raise ValueError(f"the tokens of {path} depend on text beyond white space or punctuation")
     return spark.sparkContext.broadcast(definition)

@@ -8,33 +8,34 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from rentmark.llm import tokenizing
 from rentmark.llm.queries import token_counts
 from rentmark.llm.token_counts import count_tokens
-from rentmark.llm.tokenizing import Encoder, tokenizer_path
+from rentmark.llm.tokenizing import encoder_for, read_definition, tokenizer_path
 from tests.llm.corpora import corpus_folder, documents, sample_texts
 
-WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json"
+WORD_BPE, BYTE_BPE, PIECE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"
 FRAGMENTS = [
     *"aA1 .,'\"(/=<|\n\r\t\x0b\x00\x1c\x7f\x85\xa0     　́​’ΣİéÀ中😀",
-    *["  ", "'s", "'ll", "the", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"],
+    *["  ", "'s", "'ll", "the", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<s>", "▁", ";"],
 ]
 
 
 @cache
 def encoder(file_name):
-    return Encoder(Path(tokenizer_path(file_name)).read_text(encoding="utf-8"))
+    return encoder_for(read_definition(tokenizer_path(file_name)))
 
 
 def assert_encodes_like_the_library(own, texts):
     ids, bounds = own.encode(pa.array(texts, pa.string()))
-    expected = [own.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    expected = [own.encode_whole(text) for text in texts]
     assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == expected
 
 
-@pytest.mark.parametrize("file_name", [WORD_BPE, BYTE_BPE])
+@pytest.mark.parametrize("file_name", [WORD_BPE, BYTE_BPE, PIECE_BPE])
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), max_size=6))
 def test_no_token_spans_a_cut(file_name, texts):
@@ -55,6 +56,13 @@ def test_counts_equal_the_librarys(spark, tmp_path):
     assert sorted(token_counts(spark, corpus_folder(tmp_path, texts)).collect()) == expected
 
 
+def test_counts_by_a_sentencepiece_model_equal_the_librarys(spark):
+    texts = [None, "", " ", "  indented\n\ttext ", "x" * 50_000, "".join(FRAGMENTS), *sample_texts()]
+    library = SentencePieceProcessor(model_file=tokenizer_path(PIECE_BPE))
+    counted = count_tokens(documents(spark, enumerate(texts)), tokenizer_path(PIECE_BPE), broadcast_bytes=20_000)
+    assert [row.n_tokens for row in sorted(counted.collect())] == [len(library.encode(text or "")) for text in texts]
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, 2000])
 def test_the_shuffle_join_gives_the_same_counts_for_odd_rows(spark, broadcast_bytes):
     rows = [*enumerate(sample_texts()[:20]), (None, "no id"), *[(50, "twice")] * 2, (50, "other text"), (51, None)]
