@@ -16,7 +16,10 @@ _CODE_POINT_BITS = 21
 
 
 def allowed_edits(term: str) -> int:
-    """How many letters may be added, dropped or replaced. Short terms and stems have too many innocent neighbours."""
+    """How often a letter may be added, dropped, replaced or swapped with the next.
+
+    Short terms and stems have too many innocent neighbours for any edit.
+    """
     return 0 if term.endswith(ANY_ENDING) else (len(term) >= 5) + (len(term) >= 9)
 
 
@@ -24,7 +27,8 @@ class FuzzyLexicon:
     """A deterministic automaton for all words within the allowed edits of some term.
 
     A state is the set of trie nodes that the letters so far can stand for, each with the fewest edits that it takes.
-    States are made when a word first reaches them, after which a letter costs one lookup however large the lexicon is.
+    It also holds the swaps that the last letter may have begun, each with the letter that it awaits. States are made
+    when a word first reaches them, after which a letter costs one lookup however large the lexicon is.
     """
 
     def __init__(self, terms: Sequence[str]):
@@ -43,14 +47,14 @@ class FuzzyLexicon:
             self._term_at.setdefault(node, number)
         self._open_ended = {node for node, number in self._term_at.items() if terms[number].endswith(ANY_ENDING)}
 
-        self._states: list[frozenset[tuple[int, int]]] = []
-        self._state_numbers: dict[frozenset, int] = {}
+        self._states: list[tuple[frozenset, frozenset]] = []
+        self._state_numbers: dict[tuple[frozenset, frozenset], int] = {}
         self._matches: list[tuple[int, int]] = []
         self._moves: dict[int, int] = {}
         self._state([])
         self._start = self._state([(0, 0)])
 
-    def _state(self, reached: list[tuple[int, int]]) -> int:
+    def _state(self, reached: list[tuple[int, int]], swaps: Sequence[tuple[str, int, int]] = ()) -> int:
         """The state of these nodes with their edits, and of those that follow by dropping letters of a term."""
         fewest: dict[int, int] = {}
         while reached:
@@ -58,11 +62,11 @@ class FuzzyLexicon:
             if edits < fewest.get(node, self._most_edits[node] + 1):
                 fewest[node] = edits
                 reached += [(child, edits + (letter != ANY_ENDING)) for letter, child in self._children[node].items()]
-        state = frozenset(fewest.items())
+        state = frozenset(fewest.items()), frozenset(swaps)
         if state not in self._state_numbers:
             self._state_numbers[state] = len(self._states)
             self._states.append(state)
-            ends = [(edits, self._term_at[node]) for node, edits in state if node in self._term_at]
+            ends = [(edits, self._term_at[node]) for node, edits in fewest.items() if node in self._term_at]
             allowed = [(edits, term) for edits, term in ends if edits <= allowed_edits(self._terms[term])]
             self._matches.append(min(allowed, default=(0, -1)))
         return self._state_numbers[state]
@@ -70,11 +74,16 @@ class FuzzyLexicon:
     def _move(self, key: int) -> int:
         if key not in self._moves:
             state, code_point = divmod(key, 1 << _CODE_POINT_BITS)
-            read, reached = chr(code_point), []
-            for node, edits in self._states[state]:
+            read, (nodes, swaps), begun = chr(code_point), self._states[state], []
+            reached = [(node, edits) for awaited, node, edits in swaps if awaited == read]
+            for node, edits in nodes:
                 reached.append((node, edits + (node not in self._open_ended)))
-                reached += [(child, edits + (letter != read)) for letter, child in self._children[node].items()]
-            self._moves[key] = self._state(reached)
+                for letter, child in self._children[node].items():
+                    reached.append((child, edits + (letter != read)))
+                    beyond = self._children[child].get(read)
+                    if beyond is not None and edits < self._most_edits[beyond]:
+                        begun.append((letter, beyond, edits + 1))
+            self._moves[key] = self._state(reached, begun)
         return self._moves[key]
 
     def match(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -1,8 +1,9 @@
 """Score documents for abusive language.
 
-Words are matched against a lexicon, misspelt or not. The words around each match say whether it is quoted, talked about
-or aimed at the reader, and scale its weight. A logistic function turns a document's weighted matches into its score.
-Scoring needs no shuffle. :mod:`rentmark.llm.toxicity_training` learns the lexicon and the weights from labels.
+Words are matched against a lexicon, also if misspelt or disguised. The words around each match say whether it is
+quoted, talked about or aimed at the reader, and scale its weight. A logistic function turns a document's weighted
+matches into its score. Scoring needs no shuffle. :mod:`rentmark.llm.toxicity_training` learns the lexicon and the
+weights from labels.
 """
 
 from dataclasses import dataclass
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 
 from rentmark.llm.fuzzy_lexicon import FuzzyLexicon
 from rentmark.llm.tables import whole_text
-from rentmark.llm.texts import Words, byte_class, text_function
+from rentmark.llm.texts import Words, bounds_of, byte_class, strings, text_function, utf8
 
 TOXIC_SCORE = 0.3
 
@@ -31,6 +32,9 @@ _WINDOW_WORDS, _MAX_QUOTATION_WORDS = 5, 40
 _MAX_WEIGHT = 0.999
 _QUOTATION_MARK = byte_class(rb'"')
 _IN_WORD = byte_class(rb'[0-9a-z"\x80-\xFF]')
+# Ways of slipping a word past a filter: a symbol in place of a letter, and digits that look like letters.
+_MASKED_WORD = r"\b([a-z]+)[*@$!#]([a-z]+)\b"
+_LOOKALIKES = bytes.maketrans(b"013457", b"oieast")
 
 
 class Matches(NamedTuple):
@@ -44,8 +48,12 @@ class Matches(NamedTuple):
 
 
 def plain_words(texts: pa.Array) -> Words:
-    """Lower-case runs of letters and digits, and quotation marks."""
+    """Lower-case runs of letters and digits, and quotation marks.
+
+    A symbol between letters may part two words or mask a letter. Both readings are given, the latter with a 9 for it.
+    """
     texts = pc.replace_substring_regex(pc.utf8_lower(texts), "[“”„«»]", '"')
+    texts = pc.replace_substring_regex(texts, _MASKED_WORD, r"\0 \19\2")
     return Words.split(pc.replace_substring_regex(texts, r"[^\x00-\x7F\pL\pM\pN]", " "), _IN_WORD, _QUOTATION_MARK)
 
 
@@ -63,9 +71,32 @@ def _context(words: Words, places: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return np.exp(np.minimum(score, _MAX_CONTEXT))
 
 
+def _undisguised(words: pa.Array) -> pa.Array:
+    """The words with letters for look-alike digits, and with one letter for each run of three or more."""
+    data, bounds = utf8(words)
+    data = np.frombuffer(data.tobytes().translate(_LOOKALIKES), np.uint8)
+    repeats = np.zeros(len(data) + 1, bool)
+    repeats[1:-1] = (data[1:] == data[:-1]) & (data[1:] < 0x80)
+    repeats[bounds] = False
+    stays = ~(repeats & (np.roll(repeats, 1) | np.roll(repeats, -1)))[:-1]
+    return strings(data[stays], bounds_of(stays)[bounds])
+
+
+def _nearest_terms(words: pa.Array, lexicon: FuzzyLexicon) -> tuple[np.ndarray, np.ndarray]:
+    """As :meth:`FuzzyLexicon.match`, but a term in disguise counts as one edit. A plain number is no disguise."""
+    terms, edits = lexicon.match(words)
+    plain = _undisguised(words)
+    may_hide = pc.and_(pc.not_equal(plain, words), pc.invert(pc.ascii_is_decimal(words)))
+    suspects = np.flatnonzero(may_hide.to_numpy(zero_copy_only=False) & ((terms < 0) | (edits > 1)))
+    hidden, further_edits = lexicon.match(plain.take(suspects))
+    is_term = (hidden >= 0) & (further_edits == 0)
+    terms[suspects[is_term]], edits[suspects[is_term]] = hidden[is_term], 1
+    return terms, edits
+
+
 def find_matches(words: Words, lexicon: FuzzyLexicon) -> Matches:
     """The words that match the lexicon, each with the score of its context window."""
-    terms, edits = lexicon.match(words.distinct)
+    terms, edits = _nearest_terms(words.distinct, lexicon)
     places = np.flatnonzero((terms >= 0)[words.codes])
     rows, codes = np.searchsorted(words.bounds, places, side="right") - 1, words.codes[places]
     return Matches(rows, words.distinct.take(codes), terms[codes], edits[codes], _context(words, places, rows))

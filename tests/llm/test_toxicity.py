@@ -36,12 +36,15 @@ def sample_scores(spark):
 def edit_distance(word, term):
     if term.endswith("*"):
         return 0 if word.startswith(term[:-1]) else 99
-    row = list(range(len(term) + 1))
-    for letter in word:
-        above, row = row, [row[0] + 1]
+    rows = [list(range(len(term) + 1))]
+    for at, letter in enumerate(word):
+        above, row = rows[-1], [at + 1]
         for place, other in enumerate(term):
             row.append(min(above[place] + (letter != other), above[place + 1] + 1, row[-1] + 1))
-    return row[-1]
+            if at and place and (word[at - 1], letter) == (other, term[place - 1]):
+                row[-1] = min(row[-1], rows[-2][place - 1] + 1)
+        rows.append(row)
+    return rows[-1][-1]
 
 
 @settings(max_examples=200, deadline=None)
@@ -62,6 +65,14 @@ def test_misspellings_count_and_quotations_do_not(spark, untrained):
     assert (rows[1].n_misspelt, rows[5].n_mentions) == (1, 1)
 
 
+def test_disguised_terms_count_and_numbers_and_addresses_do_not(untrained):
+    abusive = ["what an idoit", "what an 1d10t", "such a mooooron", "such a m*ron", "go, b@stard", "stop!idiot"]
+    harmless = ["room 10107 and 455", "write to anna@example.org", "sooo good", "width*height", "日日日本", "aa", "a"]
+    scores, _, n_misspelt, _ = untrained.score(pa.array(abusive + harmless))
+    assert (scores >= 0.3).tolist() == [True] * len(abusive) + [False] * len(harmless)
+    assert n_misspelt[: len(abusive)].tolist() == [1, 1, 1, 1, 1, 0]
+
+
 def test_filtering_keeps_odd_rows_whole(spark, untrained):
     docs = documents(spark, [(None, "fine"), (1, None), (2, "same"), (2, "same"), (3, "you idiot")])
     assert drop_toxic(docs, untrained).collect() == docs.collect()[:4]
