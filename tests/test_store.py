@@ -3,11 +3,12 @@ from unittest.mock import Mock
 import pytest
 
 from rentmark.operators.skew import Lookup
+from rentmark.session import wide_row_settings
 from rentmark.sources import store
 from rentmark.sources.scratch import run_folder, shared_folder
 from rentmark.sources.store import StoredTable, load, save
 from rentmark.sources.tables import read_table, small_table
-from tests.support import plan_of
+from tests.support import plan_of, settings
 
 
 def rents(spark, **by_flat):
@@ -85,3 +86,14 @@ def test_reading_a_table_leaves_the_sessions_settings_alone(spark, awkward_dir):
     before = other.conf.getAll
     read_table(other, awkward_dir, "analog_pairs")
     assert other.conf.getAll == before
+
+
+def test_settings_for_wide_rows_yield_to_the_sessions_own_and_are_taken_back(spark):
+    writers = "spark.sql.maxConcurrentOutputFileWriters"
+    with wide_row_settings(spark):
+        with pytest.raises(OSError), wide_row_settings(spark):
+            raise OSError("stopped")
+        assert spark.conf.get(writers) == "16"
+    assert spark.conf.get(writers, None) is None
+    with settings(spark, {writers: 2}), wide_row_settings(spark):
+        assert spark.conf.get(writers) == "2"
