@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rentmark.model.boosting import BoostingParams, Trainer
+from rentmark.model.boosting import MOST_ROWS_PER_TASK, BoostingParams, Trainer, training_tasks
 from rentmark.model.evaluation import holdout_scores, monthly_backtest, sweep_analog_counts
 from rentmark.model.features import CategoryEncoder, FeatureSet
 from rentmark.model.permutation import permutation_importance, with_donors
@@ -349,3 +349,9 @@ def test_only_a_better_model_goes_live_and_a_stop_leaves_the_old_one(spark, pair
     fewer = deliveries.where("a_offer_id < 395")
     kept, refused = sorted(corrections.retrain(history, fewer, live, out, stump).collect())
     assert (kept.is_live, refused.is_live, live_rows()) == (True, False, retrained.n_train_rows)
+
+
+def test_deep_trees_get_fewer_tasks_that_still_fit_in_memory():
+    sizes = [1, 12_000, 120_000, 1_200_000, 1000 * MOST_ROWS_PER_TASK]
+    assert [training_tasks(n_rows, max_depth=2) for n_rows in sizes] == [1, 3, 8, 25, 1000]
+    assert [training_tasks(n_rows, max_depth=9) for n_rows in sizes] == [1, 3, 3, 7, 1000]
