@@ -355,3 +355,12 @@ def test_deep_trees_get_fewer_tasks_that_still_fit_in_memory():
     sizes = [1, 12_000, 120_000, 1_200_000, 1000 * MOST_ROWS_PER_TASK]
     assert [training_tasks(n_rows, max_depth=2) for n_rows in sizes] == [1, 3, 8, 25, 1000]
     assert [training_tasks(n_rows, max_depth=9) for n_rows in sizes] == [1, 3, 3, 7, 1000]
+
+
+def test_a_trainer_with_fewer_features_fits_like_a_new_one_without_learning_its_means_again(run, monkeypatch):
+    dropped, trainer = {"a_house_guid", "b_quality"}, Trainer.of_splits(run.table)
+    expected = Trainer.of_splits(run.table, trainer.features.without(dropped)).fit(SHORT)
+    monkeypatch.delattr(CategoryEncoder, "fit")
+    found = trainer.without(dropped).fit(SHORT)
+    assert (found.features, found.used, len(trainer.features.names)) == (expected.features, expected.used, 78)
+    assert_same_rows(found.score(run.test), expected.score(run.test))
