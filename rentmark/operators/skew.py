@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentmark.session import BROADCAST_BYTES, ROWS_PER_TASK, setting, shuffle_partitions
@@ -12,6 +12,7 @@ from rentmark.sources.scratch import checkpoint
 _SHARES_PER_TASK = 4
 _BYTES_PER_FIELD = 8
 _BYTES_PER_ROW = 16
+_FILTER_WORDS = 1 << 20
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame | None:
@@ -113,3 +114,26 @@ class Lookup:
         """Those of ``rows`` whose key is in the table. Meant for rows with few repeats of a key."""
         keys = self.table.select(*self.keys)
         return rows.join(F.broadcast(keys) if self.is_small else keys.hint("merge"), list(self.keys), "left_semi")
+
+
+class HashFilter:
+    """A set of 64-bit hashes as a bitmap of bounded size, which tells rows apart without shuffling them.
+
+    Each hash sets one bit, as in a Bloom filter. A member is never missed. Of other hashes, about 1.5 in 100 are taken
+    for members per million in the set, so suspects must go on to a step that is right for any row.
+    """
+
+    def __init__(self, members: DataFrame, hashed: Column, n_words: int = _FILTER_WORDS):
+        self._n_words = n_words
+        bits = self._located(members, hashed).groupBy("_word").agg(F.expr("bit_or(shiftleft(1L, _bit)) AS _bits"))
+        self._words = checkpoint(bits)
+
+    def divide(self, rows: DataFrame, hashed: Column) -> tuple[DataFrame, DataFrame]:
+        """The rows whose hash is surely not in the set, and the suspects. Every row is in exactly one part."""
+        marked = self._located(rows, hashed).join(F.broadcast(self._words), "_word", "left")
+        is_suspect = F.expr("getbit(coalesce(_bits, 0L), _bit) = 1")
+        return marked.where(~is_suspect).select(*rows.columns), marked.where(is_suspect).select(*rows.columns)
+
+    def _located(self, rows: DataFrame, hashed: Column) -> DataFrame:
+        place = {"_word": F.pmod("_hash", F.lit(self._n_words)), "_bit": F.shiftrightunsigned("_hash", 58).cast("int")}
+        return rows.withColumn("_hash", hashed).withColumns(place)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rentmark.operators.ranking import number_table, numbered_copies
 from rentmark.operators.reports import complete
-from rentmark.operators.skew import Lookup
+from rentmark.operators.skew import HashFilter, Lookup
 from rentmark.sources.scratch import spill
 
 SPLITS = ("train", "val", "test")
@@ -88,6 +88,25 @@ def hashed_split(
     return F.when(draw < train_percent, "train").when(draw < train_percent + val_percent, "val").otherwise("test")
 
 
+def _with_draws(rows: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """The rows, each with a ``draw`` from its values and its number among its copies, and the stored draws alone.
+
+    Only rows that may have a copy are shuffled to be numbered. All others stay where they are.
+    """
+
+    def draw(copy: Column) -> Column:
+        # The hash skips nulls, so it is told where they are.
+        return F.xxhash64(F.lit(seed), copy, *rows.columns, *map(F.isnull, rows.columns)).alias("draw")
+
+    as_first = rows.select("*", draw(F.lit(0).cast("bigint")))
+    counts = spill(as_first.groupBy("draw").count())
+    repeated = HashFilter(counts.where("count > 1"), F.col("draw"))
+    single, suspects = repeated.divide(as_first, F.col("draw"))
+    copies = spill(numbered_copies(spill(suspects.drop("draw"))).select(*rows.columns, draw(F.col("copy"))))
+    single_draws, _ = repeated.divide(counts.select("draw"), F.col("draw"))
+    return single.union(copies), single_draws.union(copies.select("draw"))
+
+
 def sized_holdouts(rows: DataFrame, test_percents: Sequence[int], seed: int = SEED) -> DataFrame:
     """Every row once per ``test_pct``, with ``is_test`` for exactly that share of the rows, rounded up.
 
@@ -96,10 +115,8 @@ def sized_holdouts(rows: DataFrame, test_percents: Sequence[int], seed: int = SE
     """
     if not test_percents or not all(0 <= percent <= 100 for percent in test_percents):
         raise ValueError(f"expected one or more percentages from 0 to 100, got {test_percents}")
-    # The hash skips nulls, so it is told where they are.
-    draw = F.xxhash64(F.lit(seed), "copy", *rows.columns, *map(F.isnull, rows.columns))
-    drawn = spill(numbered_copies(rows).select(*rows.columns, draw.alias("draw")))
-    numbered, n_rows = number_table(drawn.select("draw"), ["draw"])
+    drawn, draws = _with_draws(rows, seed)
+    numbered, n_rows = number_table(draws, ["draw"])
     sizes = {percent: math.ceil(Fraction(n_rows * percent, 100)) for percent in test_percents}
     last_draws = dict(numbered.where(F.col("place").isin(*sizes.values())).select("place", "draw").collect())
     is_held_out = {percent: F.lit(size > 0 and F.col("draw") <= last_draws[size]) for percent, size in sizes.items()}

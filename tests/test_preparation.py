@@ -3,8 +3,10 @@ import re
 from collections import Counter
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from rentmark.operators.caps import STUDY_CAPS, Caps
 from rentmark.operators.fill import FillStatistics
@@ -162,3 +164,12 @@ def test_holdouts_have_their_exact_size_divide_copies_and_ignore_the_layout(spar
 def test_copies_are_numbered_across_runs(spark):
     rows = numbered_copies(spark.range(12).selectExpr("if(id < 10, NULL, 1) AS value"), run=3).collect()
     assert Counter(rows) == Counter([*[(None, copy) for copy in range(10)], (1, 0), (1, 1)])
+
+
+def test_holdouts_number_only_rows_with_copies_and_draw_as_if_all_were_numbered(spark, monkeypatch):
+    rows, numbering = spark.range(1000).selectExpr("nullif(least(id, 990), 990) AS value"), Mock(wraps=numbered_copies)
+    monkeypatch.setattr("rentmark.operators.split.numbered_copies", numbering)
+    held_out = sized_holdouts(rows, [50], seed=1).where("is_test").select("value")
+    lowest = numbered_copies(rows).orderBy(F.xxhash64(F.lit(1), "copy", "value", F.isnull("value"))).limit(500)
+    assert_same_rows(held_out, lowest.select("value"))
+    assert numbering.call_args.args[0].count() == 10

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from rentmark.operators.skew import Lookup, fits_broadcast, hot_keys
+from rentmark.operators.skew import HashFilter, Lookup, fits_broadcast, hot_keys
 from rentmark.session import BROADCAST_BYTES
 from tests.support import AS_IF_HUGE, assert_same_rows, plan_of, settings
 
@@ -45,3 +45,11 @@ def test_long_text_counts_against_the_broadcast_limit(spark):
         assert fits_broadcast(spark.range(3).selectExpr("id", "'short' AS text"))
         assert not fits_broadcast(spark.range(3).selectExpr("id", "repeat('long', 100) AS text"))
         assert not fits_broadcast(spark.range(3).selectExpr("id", "array('of unknown size') AS texts"))
+
+
+def test_a_crowded_hash_filter_suspects_more_rows_but_misses_no_member(spark):
+    members = HashFilter(spark.range(100), F.xxhash64("id"), n_words=8)
+    parts = members.divide(spark.range(400), F.xxhash64("id"))
+    cleared, suspects = ([row.id for row in part.collect()] for part in parts)
+    assert sorted(cleared + suspects) == list(range(400))
+    assert min(cleared) >= 100 and 100 < len(suspects) < 200
