@@ -364,3 +364,21 @@ def test_a_trainer_with_fewer_features_fits_like_a_new_one_without_learning_its_
     found = trainer.without(dropped).fit(SHORT)
     assert (found.features, found.used, len(trainer.features.names)) == (expected.features, expected.used, 78)
     assert_same_rows(found.score(run.test), expected.score(run.test))
+
+
+def test_shuffled_errors_equal_those_of_whole_predictions_without_making_any(model, run, monkeypatch):
+    rows = checkpoint(run.val.where("label IS NOT NULL"))
+    encoded = model.encoder.encode(rows)
+
+    def error_with_constant(name):
+        predicted = model.predict(encoded.withColumn(name, F.lit(40.0)), "label")
+        return predicted.selectExpr("avg(abs(label - prediction))").first()[0]
+
+    def with_constant_donors(table, column, seed):
+        return table.withColumn("donor", F.array_repeat(F.lit(40.0), F.size(column)))
+
+    expected = {name: error_with_constant(name) for name in ("a_area_total", "b_area_total", "b_quality", "a_floor")}
+    monkeypatch.setattr("rentmark.model.permutation.with_donors", with_constant_donors)
+    monkeypatch.delattr(type(model), "predict")
+    found = dict(permutation_importance(model, rows).select("feature", "shuffled_mae").collect())
+    assert {name: found[name] for name in expected} == pytest.approx(expected, rel=1e-12)
