@@ -14,7 +14,7 @@ from rentmark.model.evaluation import holdout_scores, monthly_backtest, sweep_an
 from rentmark.model.features import CategoryEncoder, FeatureSet
 from rentmark.model.permutation import permutation_importance, with_donors
 from rentmark.model.pricer import Pricer
-from rentmark.model.rounds import stopping_point
+from rentmark.model.rounds import errors_by_round, first_rounds, stopping_point
 from rentmark.model.scale import LabelScale
 from rentmark.model.selection import TOLERANCE, shrinking_steps
 from rentmark.model.tuning import SEARCH_RANGES, Range, draw_trials
@@ -382,3 +382,13 @@ def test_shuffled_errors_equal_those_of_whole_predictions_without_making_any(mod
     monkeypatch.delattr(type(model), "predict")
     found = dict(permutation_importance(model, rows).select("feature", "shuffled_mae").collect())
     assert {name: found[name] for name in expected} == pytest.approx(expected, rel=1e-12)
+
+
+def test_errors_by_round_come_from_plain_arrays_and_equal_those_of_shortened_models(spark, model, run):
+    rows = run.val.where("label IS NOT NULL")
+    rows = rows.withColumn("a_quality", F.expr("if(b_offer_id % 5 = 0, double('NaN'), a_quality)"))
+    matrix = model.encoder.encode(rows).select(model.used.values().alias("values"), F.col("label").alias("ratio"))
+    errors = errors_by_round(model.trees, model.scale, matrix)["absolute"]
+    for n_rounds in (1, 3, len(errors)):
+        shortened = replace(model, trees=first_rounds(spark, model.trees, n_rounds))
+        assert errors[n_rounds - 1] == pytest.approx(mean_absolute_error(shortened, rows), rel=1e-12)
