@@ -24,17 +24,30 @@ def precedence(attributes: Sequence[str] = ATTRIBUTES) -> list[str]:
     return ["origin", "seen_at", *attributes[1:]]
 
 
-def canonical_flats(pairs: DataFrame, wanted: Sequence[str] = ATTRIBUTES, objects_only: bool = False) -> DataFrame:
-    """One row per listing: the ``wanted`` attributes of its most trusted sighting, its ``origin`` and ``seen_at``.
+def flat_states(pairs: DataFrame, wanted: Sequence[str] = ATTRIBUTES, objects_only: bool = False) -> DataFrame:
+    """Each distinct state of a listing per ``origin``, with the last time that it was ``seen_at``.
 
-    Attributes after the last wanted one cannot change the outcome and are not read.
+    Repeated sightings are folded by hashing, before anything is sorted. Attributes after the last ``wanted`` one
+    cannot change which values are trusted and are not read.
     """
     compared = ATTRIBUTES[: max(ATTRIBUTES.index(name) for name in wanted) + 1]
     sightings = project_side(pairs, OBJECT, "'object' AS origin", "a_actual_dt AS seen_at", attributes=compared)
     if not objects_only:
         analogs = project_side(pairs, ANALOG, "'analog' AS origin", "b_valid_from AS seen_at", attributes=compared)
         sightings = sightings.union(analogs)
-    flats = greatest_rows(sightings, "offer_id", precedence(compared))
+    return sightings.groupBy(*compared, "origin").agg(F.max("seen_at").alias("seen_at"))
+
+
+def canonical_flats(
+    pairs: DataFrame, wanted: Sequence[str] = ATTRIBUTES, objects_only: bool = False, states: DataFrame | None = None
+) -> DataFrame:
+    """One row per listing: the ``wanted`` attributes of its most trusted sighting, its ``origin`` and ``seen_at``.
+
+    Pass the pairs' :func:`flat_states` as ``states`` if they are stored already.
+    """
+    states = flat_states(pairs, wanted, objects_only) if states is None else states
+    compared = states.drop("origin", "seen_at").columns
+    flats = greatest_rows(states, "offer_id", precedence(compared))
     return flats.drop(*[name for name in compared[1:] if name not in wanted])
 
 

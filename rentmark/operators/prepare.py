@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentmark.concurrency import together
@@ -11,21 +11,27 @@ from rentmark.functions.pricing import differences, price_ratio
 from rentmark.operators.caps import NO_CAPS, Caps
 from rentmark.operators.fill import FillStatistics
 from rentmark.operators.fill_policy import BASELINE_POLICY, CORRECTIONS_POLICY, GROUP_FILLED, GROUP_KEY, FillPolicy
-from rentmark.operators.flats import canonical_flats
+from rentmark.operators.flats import canonical_flats, flat_states
 from rentmark.operators.reports import complete
-from rentmark.operators.skew import Lookup
+from rentmark.operators.skew import HashFilter, Lookup
 from rentmark.operators.split import TimeSplit
 from rentmark.schema import ANALOG, OBJECT, PREFIXES, SIDES, TIME_COLUMNS
-from rentmark.sources.scratch import checkpoint
+from rentmark.sources.scratch import checkpoint, spill
 
 
-def fit_flats(pairs: DataFrame, policy: FillPolicy, wanted: Sequence[str] = ()) -> tuple[DataFrame, FillStatistics]:
+def _needed(policy: FillPolicy, wanted: Sequence[str]) -> list[str]:
+    return [*wanted, *policy.filled, "area_total", *([GROUP_KEY] if GROUP_FILLED in policy.filled else [])]
+
+
+def fit_flats(
+    pairs: DataFrame, policy: FillPolicy, wanted: Sequence[str] = (), states: DataFrame | None = None
+) -> tuple[DataFrame, FillStatistics]:
     """The unique flats, unfilled and checkpointed, and the policy's statistics over them.
 
-    The flats hold the attributes that filling needs, and any others that are ``wanted``.
+    The flats hold the attributes that filling needs, and any others that are ``wanted``. ``states`` is passed on to
+    :func:`canonical_flats`.
     """
-    needed = [*wanted, *policy.filled, "area_total", *([GROUP_KEY] if GROUP_FILLED in policy.filled else [])]
-    flats = checkpoint(canonical_flats(pairs, needed).drop("origin", "seen_at"))
+    flats = checkpoint(canonical_flats(pairs, _needed(policy, wanted), states=states).drop("origin", "seen_at"))
     return flats, FillStatistics.fit(flats, policy)
 
 
@@ -41,7 +47,8 @@ class Preparation:
         self._pairs = caps.apply(pairs)
 
         def learn_flats() -> None:
-            flats, self.statistics = fit_flats(self._pairs, policy, self._kept)
+            self._states = spill(flat_states(self._pairs, _needed(policy, self._kept)))
+            flats, self.statistics = fit_flats(self._pairs, policy, self._kept, self._states)
             filled = self.statistics.fill(flats).select("offer_id", *self._kept)
             self._flats = Lookup(self._pack_lists(filled, [""]), "offer_id")
 
@@ -51,26 +58,16 @@ class Preparation:
         """One row per pair: its times, both sides' kept attributes and keyword flags, and its ``split``.
 
         A null takes the value of its listing's filled flat. Present values never change. If ``splits`` are named, the
-        other pairs are dropped before anything is joined to them.
+        other pairs are dropped before anything is joined to them. Otherwise flats too many to broadcast are joined
+        only to those pairs for which the fill statistics alone would give other values.
         """
-        pairs, objects, of_objects = self._pack_lists(self._pairs, PREFIXES), self.split.objects, self._flats
-        own_columns, split = pairs.columns, "split"
-        if splits:
-            is_wanted = F.col("split").isin(*splits)
-            pairs, objects = self.split.label(pairs).where(is_wanted), objects.where(is_wanted)
-        elif self._flats.is_small:
-            pairs = self.split.label(pairs)
+        if splits or self._flats.is_small or not self._kept:
+            pairs = self._joined_to_flats(self._pairs, splits)
         else:
-            # One shuffle by object brings both the split and the flat.
-            labels = objects.selectExpr("a_offer_id AS offer_id", "split")
-            of_objects, split = Lookup(self._flats.table.join(labels, "offer_id"), "offer_id"), "_flat_split AS split"
-
-        def backfilled(joined: DataFrame, prefix: str, label: str) -> DataFrame:
-            filled = {prefix + name: f"coalesce({prefix}{name}, _flat_{name}) AS {prefix}{name}" for name in self._kept}
-            return joined.selectExpr(*[filled.get(column, column) for column in own_columns], label)
-
-        pairs = backfilled(of_objects.attach(pairs, ["a_offer_id"], "_flat_", objects, "n_rows"), OBJECT, split)
-        pairs = backfilled(self._flats.attach(pairs, ["b_offer_id"], "_flat_", self._pairs), ANALOG, "split")
+            plain, borrowing = self._set_borrowing_apart()
+            joined = self._joined_to_flats(spill(borrowing))
+            plain = self._pack_lists(self.statistics.fill(plain, PREFIXES), PREFIXES)
+            pairs = self.split.label(plain).unionByName(joined)
 
         columns = list(TIME_COLUMNS)
         for prefix in PREFIXES:
@@ -89,6 +86,43 @@ class Preparation:
         pairs = self.filled_pairs(*splits).drop(*TIME_COLUMNS)
         return pairs.select(*pairs.columns[:-1], price_ratio().alias("label"), "split")
 
+    def _joined_to_flats(self, rows: DataFrame, splits: Sequence[str] = ()) -> DataFrame:
+        pairs, objects, of_objects = self._pack_lists(rows, PREFIXES), self.split.objects, self._flats
+        own_columns, split = pairs.columns, "split"
+        if splits:
+            is_wanted = F.col("split").isin(*splits)
+            pairs, objects = self.split.label(pairs).where(is_wanted), objects.where(is_wanted)
+        elif self._flats.is_small or self.split.is_small:
+            pairs = self.split.label(pairs)
+        else:
+            # One shuffle by object brings both the split and the flat.
+            labels = objects.selectExpr("a_offer_id AS offer_id", "split")
+            of_objects, split = Lookup(self._flats.table.join(labels, "offer_id"), "offer_id"), "_flat_split AS split"
+
+        def backfilled(joined: DataFrame, prefix: str, label: str) -> DataFrame:
+            filled = {prefix + name: f"coalesce({prefix}{name}, _flat_{name}) AS {prefix}{name}" for name in self._kept}
+            return joined.selectExpr(*[filled.get(column, column) for column in own_columns], label)
+
+        pairs = backfilled(of_objects.attach(pairs, ["a_offer_id"], "_flat_", objects, "n_rows"), OBJECT, split)
+        return backfilled(self._flats.attach(pairs, ["b_offer_id"], "_flat_", rows), ANALOG, "split")
+
+    def _set_borrowing_apart(self) -> tuple[DataFrame, DataFrame]:
+        """The pairs that the fill statistics fill just as their flats would, and those that may need their flats.
+
+        A gap is mostly its listing's gap too. Whether both ways agree is tried on each distinct state of a listing.
+        """
+
+        def gap_key(prefix: str = "") -> Column:
+            return F.xxhash64(prefix + "offer_id", F.expr(presence_bits(self._kept, prefix)))
+
+        states = self._states.withColumns({"_key": gap_key(), "_present": F.expr(presence_bits(self._kept))})
+        with_gaps = states.where(F.bit_count("_present") < len(self._kept))
+        filled = self._pack_lists(self.statistics.fill(with_gaps), [""])
+        both = self._flats.attach(filled, prefix="_flat_", key_source=with_gaps)
+        differs = [f"getbit(_present, {bit}) = 0 AND NOT {own} <=> _flat_{own}" for bit, own in enumerate(self._kept)]
+        borrowers = HashFilter(both.where(" OR ".join(differs)), F.col("_key"))
+        return borrowers.divide(self._pairs, *map(gap_key, PREFIXES))
+
     def _pack_lists(self, rows: DataFrame, prefixes: Sequence[str]) -> DataFrame:
         return rows.withColumns({side + name: packed_flags(side, name) for side in prefixes for name in self._lists})
 

@@ -128,11 +128,14 @@ class HashFilter:
         bits = self._located(members, hashed).groupBy("_word").agg(F.expr("bit_or(shiftleft(1L, _bit)) AS _bits"))
         self._words = checkpoint(bits)
 
-    def divide(self, rows: DataFrame, hashed: Column) -> tuple[DataFrame, DataFrame]:
-        """The rows whose hash is surely not in the set, and the suspects. Every row is in exactly one part."""
-        marked = self._located(rows, hashed).join(F.broadcast(self._words), "_word", "left")
-        is_suspect = F.expr("getbit(coalesce(_bits, 0L), _bit) = 1")
-        return marked.where(~is_suspect).select(*rows.columns), marked.where(is_suspect).select(*rows.columns)
+    def divide(self, rows: DataFrame, *hashes: Column) -> tuple[DataFrame, DataFrame]:
+        """The rows of whose ``hashes`` surely none is in the set, and the suspects. Every row is in just one part."""
+        marked = rows.withColumn("_is_suspect", F.lit(False))
+        for hashed in hashes:
+            marked = self._located(marked, hashed).join(F.broadcast(self._words), "_word", "left")
+            is_suspect = F.expr("_is_suspect OR getbit(coalesce(_bits, 0L), _bit) = 1")
+            marked = marked.select(*rows.columns, is_suspect.alias("_is_suspect"))
+        return marked.where("NOT _is_suspect").drop("_is_suspect"), marked.where("_is_suspect").drop("_is_suspect")
 
     def _located(self, rows: DataFrame, hashed: Column) -> DataFrame:
         place = {"_word": F.pmod("_hash", F.lit(self._n_words)), "_bit": F.shiftrightunsigned("_hash", 58).cast("int")}

@@ -44,13 +44,18 @@ class TimeSplit:
     def _held_out(self) -> Lookup:
         return Lookup(self.objects.where("split != 'train'").select("a_offer_id", "split"), "a_offer_id", stored=True)
 
+    @property
+    def is_small(self) -> bool:
+        """Whether :meth:`label` does without a shuffle."""
+        return self._held_out.is_small
+
     def label(self, pairs: DataFrame) -> DataFrame:
         """Add ``split`` to pair rows of the table that was split."""
 
         def looked_up(rows: DataFrame) -> DataFrame:
             return self._held_out.attach(rows).selectExpr(*pairs.columns, "coalesce(split, 'train') AS split")
 
-        if self._held_out.is_small:
+        if self.is_small:
             return looked_up(pairs)
         # A row dated before every held-out object belongs to train, so most rows need no shuffle at all.
         cutoff = self.objects.where("split != 'train'").selectExpr("string(min(first_seen))").first()[0]

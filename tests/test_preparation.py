@@ -13,6 +13,7 @@ from rentmark.operators.fill import FillStatistics
 from rentmark.operators.fill_policy import BASELINE_POLICY, FillPolicy
 from rentmark.operators.prepare import Preparation, baseline_pairs, fit_flats
 from rentmark.operators.ranking import numbered_copies
+from rentmark.operators.skew import Lookup
 from rentmark.operators.split import SPLITS, TimeSplit, sized_holdouts, with_shuffled_split
 from rentmark.plans.prepare import (
     cap_pairs,
@@ -24,6 +25,7 @@ from rentmark.plans.prepare import (
     split_pairs_randomly,
 )
 from rentmark.schema import PREFIXES
+from rentmark.session import BROADCAST_BYTES
 from rentmark.sources import store
 from rentmark.sources.tables import read_pairs, read_table
 from tests.support import AS_IF_HUGE, assert_same_rows, make_pairs, plan_of, settings
@@ -173,3 +175,21 @@ def test_holdouts_number_only_rows_with_copies_and_draw_as_if_all_were_numbered(
     lowest = numbered_copies(rows).orderBy(F.xxhash64(F.lit(1), "copy", "value", F.isnull("value"))).limit(500)
     assert_same_rows(held_out, lowest.select("value"))
     assert numbering.call_args.args[0].count() == 10
+
+
+def test_large_flats_are_joined_only_to_pairs_that_borrow_from_them(spark, monkeypatch):
+    known = {"a_area_total": 50, "b_area_total": 40, "b_living_area": 20, "b_quality": 3, "b_valid_from": MAY}
+    rows = [known | {"a_offer_id": number, "b_offer_id": 100 + number, "b_rooms": 2} for number in range(50)]
+    earlier = [rows[0] | {"b_rooms": None}, rows[1] | {"b_area_total": 80, "b_living_area": None}]
+    pairs = make_pairs(spark, rows + [row | {"b_valid_from": APRIL} for row in earlier])
+    expected, attach, n_shuffled = baseline_pairs(pairs).toArrow(), Lookup.attach, []
+
+    def counting_attach(lookup, joined, *details, **named):
+        if not lookup.is_small and "b_offer_id" in joined.columns:
+            n_shuffled.append(joined.count())
+        return attach(lookup, joined, *details, **named)
+
+    monkeypatch.setattr(Lookup, "attach", counting_attach)
+    with settings(spark, {BROADCAST_BYTES: 2000}):
+        assert_same_rows(baseline_pairs(pairs), expected)
+    assert n_shuffled == [2, 2]
