@@ -1,7 +1,7 @@
 """Trying many fill policies on the same pairs at once.
 
 What a policy makes of a flat is reduced to one bit per attribute and the three values that the baseline reads. All
-policies travel in one array per flat, so the pairs are joined to the flats once however many policies there are.
+policies travel in one array per flat, so pairs with gaps are joined to the flats once however many policies there are.
 """
 
 from collections import defaultdict
@@ -22,7 +22,7 @@ from rentmark.operators.reports import complete
 from rentmark.operators.skew import Lookup
 from rentmark.operators.split import SPLITS, TimeSplit
 from rentmark.schema import ATTRIBUTES, PREFIXES
-from rentmark.sources.scratch import checkpoint
+from rentmark.sources.scratch import checkpoint, spill
 from rentmark.sources.tables import collect_small, small_table
 
 _ALWAYS_KEPT = ("price", "area_total")
@@ -64,38 +64,73 @@ def _outcomes(pairs: DataFrame, policies: list[FillPolicy]) -> Lookup:
     return Lookup(each.groupBy("offer_id").agg(in_order).select("offer_id", *arrays), "offer_id")
 
 
-def compare_policies(pairs: DataFrame, policies: Mapping[str, FillPolicy]) -> DataFrame:
-    """Per policy and time split: the nulls that it fills and leaves, and the error of the baseline on its result."""
-    no_rows = small_table(pairs.sparkSession, [], _SCHEMA)
-    if not policies:
-        return no_rows
-    split, outcomes = TimeSplit(pairs), _outcomes(pairs, list(policies.values()))
-    own = [prefix + name for prefix in PREFIXES for name in ("offer_id", *_COMPARED)]
-    own += [f"{presence_bits(ATTRIBUTES, prefix)} AS {prefix}bits" for prefix in PREFIXES]
-    joined = split.label(pairs.selectExpr("a_actual_dt", "b_valid_from", *own))
-    joined = outcomes.attach(joined, ["a_offer_id"], "a_flat_", split.objects, "n_rows")
-    joined = outcomes.attach(joined, ["b_offer_id"], "b_flat_", pairs)
+def _mask(policy: FillPolicy) -> str:
+    return f"{sum(1 << ATTRIBUTES.index(name) for name in policy.kept)}L"
+
+
+def _per_policy(rows: DataFrame, policies: list[FillPolicy]) -> DataFrame:
+    return rows.selectExpr("*", f"posexplode(array({', '.join(map(_mask, policies))})) AS (policy_no, kept)")
+
+
+def _gaps(labelled: DataFrame, outcomes: Lookup, policies: list[FillPolicy]) -> DataFrame:
+    """``n_filled`` and ``n_still_null`` per policy and split. Patterns of nulls are counted before they are joined."""
+    sides = ", ".join(f"{prefix}offer_id, {prefix}bits" for prefix in PREFIXES)
+    sightings = labelled.selectExpr("split", f"stack(2, {sides}) AS (offer_id, bits)")
+    own = spill(sightings.groupBy("split", "offer_id", "bits").count())
+    patterns = outcomes.attach(own, prefix="flat_").groupBy("split", "bits", "flat_bits").agg(F.sum("count").alias("n"))
+    return _per_policy(patterns, policies).groupBy("policy_no", "split").agg(
+        F.expr("sum(n * bit_count(kept & ~bits & flat_bits[policy_no])) AS n_filled"),
+        F.expr("sum(n * bit_count(kept & ~bits & ~flat_bits[policy_no])) AS n_still_null"),
+    )
+
 
-    masks = [f"{sum(1 << ATTRIBUTES.index(name) for name in policy.kept)}L" for policy in policies.values()]
+def _nearest(pairs: DataFrame, outcomes: Lookup, policies: list[FillPolicy]) -> DataFrame:
+    """Each object's nearest filled pairs under each policy.
+
+    Filling leaves alone a pair that has all compared values. Such pairs need no join, and are cut down to the nearest
+    once for all policies that keep the same values.
+    """
+    carried = ["a_offer_id", "b_offer_id", "b_valid_from"]
+    values = {side + name: (side, name) for side in PREFIXES for name in _COMPARED}
+
+    def first_of(rows: DataFrame, *keys: str) -> DataFrame:
+        order, n_nearest = [*BY_QUALITY_CLASS, *TIE_BREAKS], MEAN_BY_QUALITY_CLASS.analogs_num
+        return first_rows(with_differences(rows, BY_QUALITY_CLASS), keys, order, n_nearest).select(*rows.columns)
 
     def filled_if_kept(side: str, name: str) -> str:
         value = f"coalesce({side}{name}, {side}flat_{name}[policy_no])"
         return f"if(getbit(kept, {ATTRIBUTES.index(name)}) = 1, {value}, NULL) AS {side}{name}"
 
-    def count_gaps(negation: str) -> str:
-        return " + ".join(f"bit_count(kept & ~{side}bits & {negation}{side}flat_bits[policy_no])" for side in PREFIXES)
+    rows, has_gap = pairs.select(*carried, *values), F.expr(" OR ".join(f"{column} IS NULL" for column in values))
+    joined = with_gaps = rows.where(has_gap)
+    for side in PREFIXES:
+        joined = outcomes.attach(joined, [f"{side}offer_id"], f"{side}flat_", with_gaps)
+    filled = [filled_if_kept(side, name) for side, name in values.values()]
+    candidates = [_per_policy(joined, policies).selectExpr(*carried, *filled, "policy_no")]
+
+    numbers_by_dropped = defaultdict(list)
+    for number, policy in enumerate(policies):
+        dropped = tuple(column for column, (_, name) in values.items() if name not in policy.kept)
+        numbers_by_dropped[dropped].append(number)
+    for dropped, numbers in numbers_by_dropped.items():
+        whole = rows.where(~has_gap).withColumns(dict.fromkeys(dropped, F.lit(None).cast("double")))
+        candidates.append(first_of(whole, "a_offer_id").withColumn("policy_no", F.explode(F.lit(numbers))))
+    return first_of(reduce(DataFrame.unionByName, candidates), "a_offer_id", "policy_no")
+
+
+def compare_policies(pairs: DataFrame, policies: Mapping[str, FillPolicy]) -> DataFrame:
+    """Per policy and time split: the nulls that it fills and leaves, and the error of the baseline on its result."""
+    no_rows = small_table(pairs.sparkSession, [], _SCHEMA)
+    if not policies:
+        return no_rows
+    numbered = list(policies.values())
+    split, outcomes = TimeSplit(pairs), _outcomes(pairs, numbered)
+    bits = [f"{presence_bits(ATTRIBUTES, prefix)} AS {prefix}bits" for prefix in PREFIXES]
+    gaps = _gaps(split.label(pairs.selectExpr("a_actual_dt", "a_offer_id", "b_offer_id", *bits)), outcomes, numbered)
+    nearest = _nearest(pairs, outcomes, numbered).groupBy("a_offer_id", "a_price", "policy_no")
+    estimates = split.label_objects(nearest.agg(F.avg("b_price").alias("target_price")))
 
-    filled = joined.selectExpr("*", f"posexplode(array({', '.join(masks)})) AS (policy_no, kept)").selectExpr(
-        *["policy_no", "split", "a_offer_id", "b_offer_id", "b_valid_from"],
-        *[filled_if_kept(side, name) for side in PREFIXES for name in _COMPARED],
-        f"{count_gaps('')} AS n_filled",
-        f"{count_gaps('~')} AS n_still_null",
-    )
     grid, counts = {"policy_no": range(len(policies)), "split": SPLITS}, ["n_filled", "n_still_null"]
-    gaps = filled.groupBy(*grid).agg(*[F.sum(name).alias(name) for name in counts])
-    order, n_nearest = [*BY_QUALITY_CLASS, *TIE_BREAKS], MEAN_BY_QUALITY_CLASS.analogs_num
-    nearest = first_rows(with_differences(filled, BY_QUALITY_CLASS), ["a_offer_id", "policy_no"], order, n_nearest)
-    estimates = nearest.groupBy("a_offer_id", "a_price", *grid).agg(F.avg("b_price").alias("target_price"))
     report = complete(gaps.join(mape(estimates, *grid), list(grid)), grid, zeros=[*counts, "n_scored"])
     labels = {"policy_name": list(policies), "n_attributes": [1 + len(policy.kept) for policy in policies.values()]}
     report = report.withColumns({name: F.lit(values)[F.col("policy_no")] for name, values in labels.items()})

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rentmark.operators.caps import STUDY_CAPS, Caps
 from rentmark.operators.fill import FillStatistics
 from rentmark.operators.fill_policy import BASELINE_POLICY, FillPolicy
+from rentmark.operators.policy_trials import compare_policies
 from rentmark.operators.prepare import Preparation, baseline_pairs, fit_flats
 from rentmark.operators.ranking import numbered_copies
 from rentmark.operators.skew import Lookup
@@ -193,3 +194,26 @@ def test_large_flats_are_joined_only_to_pairs_that_borrow_from_them(spark, monke
     with settings(spark, {BROADCAST_BYTES: 2000}):
         assert_same_rows(baseline_pairs(pairs), expected)
     assert n_shuffled == [2, 2]
+
+
+def test_policies_are_joined_only_to_pairs_with_gaps_which_still_compete_with_the_others(spark, monkeypatch):
+    own = {"a_offer_id": 1, "a_price": 100, "a_area_total": 50, "a_quality_class_id": 2}
+    analogs = [(11, 100, 54, 2), (12, 100, 55, 2), (13, 100, 56, 2), (14, 400, 50, 5), (15, 130, 51, None)]
+    columns = ["b_offer_id", "b_price", "b_area_total", "b_quality_class_id"]
+    pairs = make_pairs(spark, [own | dict(zip(columns, analog)) for analog in analogs])
+    policies = {
+        treatment: FillPolicy({"price": "keep", "area_total": "keep", "quality_class_id": treatment})
+        for treatment in ("keep", "2", "delete")
+    }
+    attach, n_joined = Lookup.attach, []
+
+    def counting_attach(lookup, joined, *details, **named):
+        if "b_price" in joined.columns:
+            n_joined.append(joined.count())
+        return attach(lookup, joined, *details, **named)
+
+    monkeypatch.setattr(Lookup, "attach", counting_attach)
+    rows = compare_policies(pairs, policies).where("split = 'test'").collect()
+    found = {row.policy_name: (row.n_filled, row.n_still_null, row.mape) for row in rows}
+    assert found == {"keep": (0, 1, 0), "2": (1, 0, pytest.approx(10)), "delete": (0, 0, pytest.approx(110))}
+    assert n_joined == [1, 1]
