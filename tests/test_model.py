@@ -4,6 +4,7 @@ import math
 from collections import Counter
 from dataclasses import replace
 from datetime import date
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -392,3 +393,11 @@ def test_errors_by_round_come_from_plain_arrays_and_equal_those_of_shortened_mod
     for n_rounds in (1, 3, len(errors)):
         shortened = replace(model, trees=first_rounds(spark, model.trees, n_rounds))
         assert errors[n_rounds - 1] == pytest.approx(mean_absolute_error(shortened, rows), rel=1e-12)
+
+
+def test_model_and_baselines_share_one_preparation(pairs, model, run, out, monkeypatch):
+    preparing = Mock(wraps=corrections.Preparation)
+    monkeypatch.setattr(corrections, "Preparation", preparing)
+    errors = dict(corrections.challenge_baselines(pairs, out, SHORT).select("method", "mape").collect())
+    assert errors["corrected_mean"] == pytest.approx(holdout_scores(model, run.test, 12)["mape"], rel=1e-9)
+    assert preparing.call_count == 1
