@@ -10,6 +10,7 @@ Every link is confirmed on the full sets. So the groups are those of all confirm
 although the pairs inside a group are never listed.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -23,7 +24,7 @@ from rentmark.llm.components import Components
 from rentmark.llm.hamming_index import HammingIndex
 from rentmark.llm.shingles import min_hashes, shingle_sets
 from rentmark.llm.tables import lookup, stored_lookup, whole_text
-from rentmark.llm.texts import bounds_of, slices, text_function
+from rentmark.llm.texts import bounds_of, releasing_memory, slices, text_function
 from rentmark.llm.tiles import TILE, in_tiles
 from rentmark.operators.skew import Lookup
 from rentmark.sources.scratch import spill
@@ -67,14 +68,16 @@ class Similarity:
     def links(self, one: Column, other: Column) -> Column:
         """Whether two texts are linked, by their full sets."""
 
-        @F.arrow_udf("boolean")
-        def are_linked(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-            verdicts = []
+        def verdicts(lefts: pa.Array, rights: pa.Array) -> Iterator[bool]:
             for rows in slices(rights):
                 for left, right in zip(*[shingle_sets(side[rows], self.shingle_words) for side in (lefts, rights)]):
                     n_common = len(np.intersect1d(left, right, assume_unique=True))
-                    verdicts.append(self.reached(n_common, len(left) + len(right) - n_common))
-            return pa.array(verdicts, pa.bool_())
+                    yield self.reached(n_common, len(left) + len(right) - n_common)
+
+        @F.arrow_udf("boolean")
+        def are_linked(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+            with releasing_memory():
+                return pa.array(list(verdicts(lefts, rights)), pa.bool_())
 
         return are_linked(one, other)
 
@@ -83,6 +86,7 @@ def _text_hash() -> Column:
     return F.xxhash64(whole_text())
 
 
+@releasing_memory()
 def _spanning_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """Just enough pairs of components to connect all that the tile's confirmed pairs within the distance limit do."""
     index, texts = similarity.index, tile["text"].combine_chunks()
