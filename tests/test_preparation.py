@@ -12,7 +12,7 @@ from rentmark.operators.caps import STUDY_CAPS, Caps
 from rentmark.operators.fill import FillStatistics
 from rentmark.operators.fill_policy import BASELINE_POLICY, FillPolicy
 from rentmark.operators.policy_trials import compare_policies
-from rentmark.operators.prepare import Preparation, baseline_pairs, fit_flats
+from rentmark.operators.prepare import Preparation, baseline_pairs, fit_flats, training_pairs
 from rentmark.operators.ranking import numbered_copies
 from rentmark.operators.skew import Lookup
 from rentmark.operators.split import SPLITS, TimeSplit, sized_holdouts, with_shuffled_split
@@ -178,12 +178,13 @@ def test_holdouts_number_only_rows_with_copies_and_draw_as_if_all_were_numbered(
     assert numbering.call_args.args[0].count() == 10
 
 
-def test_large_flats_are_joined_only_to_pairs_that_borrow_from_them(spark, monkeypatch):
+@pytest.mark.parametrize("prepare", [baseline_pairs, training_pairs])
+def test_large_flats_are_joined_only_to_pairs_that_borrow_from_them(spark, monkeypatch, prepare):
     known = {"a_area_total": 50, "b_area_total": 40, "b_living_area": 20, "b_quality": 3, "b_valid_from": MAY}
     rows = [known | {"a_offer_id": number, "b_offer_id": 100 + number, "b_rooms": 2} for number in range(50)]
     earlier = [rows[0] | {"b_rooms": None}, rows[1] | {"b_area_total": 80, "b_living_area": None}]
     pairs = make_pairs(spark, rows + [row | {"b_valid_from": APRIL} for row in earlier])
-    expected, attach, n_shuffled = baseline_pairs(pairs).toArrow(), Lookup.attach, []
+    expected, attach, n_shuffled = prepare(pairs).toArrow(), Lookup.attach, []
 
     def counting_attach(lookup, joined, *details, **named):
         if not lookup.is_small and "b_offer_id" in joined.columns:
@@ -192,7 +193,7 @@ def test_large_flats_are_joined_only_to_pairs_that_borrow_from_them(spark, monke
 
     monkeypatch.setattr(Lookup, "attach", counting_attach)
     with settings(spark, {BROADCAST_BYTES: 2000}):
-        assert_same_rows(baseline_pairs(pairs), expected)
+        assert_same_rows(prepare(pairs), expected)
     assert n_shuffled == [2, 2]
 
 
