@@ -3,9 +3,8 @@ from unittest.mock import Mock
 import pytest
 
 from rentmark.operators.skew import Lookup
-from rentmark.session import wide_row_settings
 from rentmark.sources import store
-from rentmark.sources.scratch import run_folder, shared_folder
+from rentmark.sources.scratch import run_folder, shared_folder, spill
 from rentmark.sources.store import StoredTable, load, save
 from rentmark.sources.tables import read_table, small_table
 from tests.support import plan_of, settings
@@ -88,12 +87,10 @@ def test_reading_a_table_leaves_the_sessions_settings_alone(spark, awkward_dir):
     assert other.conf.getAll == before
 
 
-def test_settings_for_wide_rows_yield_to_the_sessions_own_and_are_taken_back(spark):
-    writers = "spark.sql.maxConcurrentOutputFileWriters"
-    with wide_row_settings(spark):
-        with pytest.raises(OSError), wide_row_settings(spark):
-            raise OSError("stopped")
-        assert spark.conf.get(writers) == "16"
-    assert spark.conf.get(writers, None) is None
-    with settings(spark, {writers: 2}), wide_row_settings(spark):
-        assert spark.conf.get(writers) == "2"
+def test_settings_for_wide_rows_yield_to_the_sessions_own_and_stay(spark, out):
+    writers, rows = "spark.sql.maxConcurrentOutputFileWriters", spark.range(30).selectExpr("id", "id % 3 AS part")
+    with settings(spark, {writers: 2}):
+        assert (spill(rows, "part").count(), spark.conf.get(writers)) == (30, "2")
+        for write in (lambda: spill(rows, "part"), lambda: save(rows, out, ["part"])):
+            spark.conf.unset(writers)
+            assert (write().count(), spark.conf.get(writers)) == (30, "16")
