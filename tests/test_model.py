@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rentmark.model.boosting import MOST_ROWS_PER_TASK, BoostingParams, Trainer, training_tasks
 from rentmark.model.evaluation import holdout_scores, monthly_backtest, sweep_analog_counts
-from rentmark.model.features import CategoryEncoder, FeatureSet
+from rentmark.model.features import CategoryEncoder, FeatureSet, widened
 from rentmark.model.permutation import permutation_importance, with_donors
 from rentmark.model.pricer import Pricer
 from rentmark.model.rounds import errors_by_round, first_rounds, stopping_point
@@ -401,3 +401,28 @@ def test_model_and_baselines_share_one_preparation(pairs, model, run, out, monke
     errors = dict(corrections.challenge_baselines(pairs, out, SHORT).select("method", "mape").collect())
     assert errors["corrected_mean"] == pytest.approx(holdout_scores(model, run.test, 12)["mape"], rel=1e-9)
     assert preparing.call_count == 1
+
+
+def test_train_rows_pass_the_category_joins_as_floats(run, monkeypatch):
+    encode, kinds = CategoryEncoder.encode, []
+
+    def watching_encode(encoder, rows, *details):
+        kinds.append({kind for _, kind in rows.drop("a_offer_id", "label").dtypes})
+        return encode(encoder, rows, *details)
+
+    monkeypatch.setattr(CategoryEncoder, "encode", watching_encode)
+    run.fit(replace(SHORT, max_rounds=1))
+    assert kinds == [{"string", "array<float>"}] * 2
+
+
+@pytest.mark.parametrize("names", [(), ("house",), ("a_quality", "house", "a_floor", "b_floor", "b_quality")])
+def test_compact_inputs_stand_for_the_very_vectors_that_are_scored(spark, names):
+    rows = small_table(
+        spark,
+        [(1, 1.0, 0.1, "x", "top", 3, None), (2, 2.0, None, "x", None, None, 1e99), (3, 3.0, 2.5, None, "top", 1, 0.0)],
+        "a_offer_id int, label double, a_quality double, house string, a_floor string, b_floor int, b_quality double",
+    )
+    features = FeatureSet.of(rows.select(*names))
+    encoder = CategoryEncoder.fit(rows, features.categories, F.col("label"))
+    found = encoder.compact_inputs(rows, features).select("label", widened("floats"))
+    assert sorted(found.collect()) == sorted(encoder.encode(rows).select("label", features.values()).collect())
