@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentmark.concurrency import together
+from rentmark.concurrency import map_concurrently, together
 from rentmark.functions.keywords import LIST_ATTRIBUTES, packed_flags, unpacked_flags
 from rentmark.functions.pricing import differences, price_ratio
 from rentmark.operators.caps import NO_CAPS, Caps
@@ -62,10 +62,14 @@ class Preparation:
         only to those pairs for which the fill statistics alone would give other values.
         """
         if splits or self._flats.is_small or not self._kept:
-            pairs = self._joined_to_flats(self._pairs, splits)
+            pairs = self._joined_to_flats(self._pairs, self._flats, self._flats, splits)
         else:
             plain, borrowing = self._set_borrowing_apart()
-            joined = self._joined_to_flats(spill(borrowing))
+            borrowing = spill(borrowing)
+            lenders = map_concurrently(
+                plain.sparkSession, lambda side: self._flats.narrowed_to(borrowing, [side + "offer_id"]), PREFIXES
+            )
+            joined = self._joined_to_flats(borrowing, *lenders)
             plain = self._pack_lists(self.statistics.fill(plain, PREFIXES), PREFIXES)
             pairs = self.split.label(plain).unionByName(joined)
 
@@ -86,25 +90,27 @@ class Preparation:
         pairs = self.filled_pairs(*splits).drop(*TIME_COLUMNS)
         return pairs.select(*pairs.columns[:-1], price_ratio().alias("label"), "split")
 
-    def _joined_to_flats(self, rows: DataFrame, splits: Sequence[str] = ()) -> DataFrame:
-        pairs, objects, of_objects = self._pack_lists(rows, PREFIXES), self.split.objects, self._flats
+    def _joined_to_flats(
+        self, rows: DataFrame, of_objects: Lookup, of_analogs: Lookup, splits: Sequence[str] = ()
+    ) -> DataFrame:
+        pairs, objects = self._pack_lists(rows, PREFIXES), self.split.objects
         own_columns, split = pairs.columns, "split"
         if splits:
             is_wanted = F.col("split").isin(*splits)
             pairs, objects = self.split.label(pairs).where(is_wanted), objects.where(is_wanted)
-        elif self._flats.is_small or self.split.is_small:
+        elif of_objects.is_small or self.split.is_small:
             pairs = self.split.label(pairs)
         else:
             # One shuffle by object brings both the split and the flat.
             labels = objects.selectExpr("a_offer_id AS offer_id", "split")
-            of_objects, split = Lookup(self._flats.table.join(labels, "offer_id"), "offer_id"), "_flat_split AS split"
+            of_objects, split = Lookup(of_objects.table.join(labels, "offer_id"), "offer_id"), "_flat_split AS split"
 
         def backfilled(joined: DataFrame, prefix: str, label: str) -> DataFrame:
             filled = {prefix + name: f"coalesce({prefix}{name}, _flat_{name}) AS {prefix}{name}" for name in self._kept}
             return joined.selectExpr(*[filled.get(column, column) for column in own_columns], label)
 
         pairs = backfilled(of_objects.attach(pairs, ["a_offer_id"], "_flat_", objects, "n_rows"), OBJECT, split)
-        return backfilled(self._flats.attach(pairs, ["b_offer_id"], "_flat_", rows), ANALOG, "split")
+        return backfilled(of_analogs.attach(pairs, ["b_offer_id"], "_flat_", rows), ANALOG, "split")
 
     def _set_borrowing_apart(self) -> tuple[DataFrame, DataFrame]:
         """The pairs that the fill statistics fill just as their flats would, and those that may need their flats.
@@ -118,8 +124,12 @@ class Preparation:
         states = self._states.withColumns({"_key": gap_key(), "_present": F.expr(presence_bits(self._kept))})
         with_gaps = states.where(F.bit_count("_present") < len(self._kept))
         filled = self._pack_lists(self.statistics.fill(with_gaps), [""])
-        both = self._flats.attach(filled, prefix="_flat_", key_source=with_gaps)
-        differs = [f"getbit(_present, {bit}) = 0 AND NOT {own} <=> _flat_{own}" for bit, own in enumerate(self._kept)]
+        is_gap = {name: f"getbit(_present, {bit}) = 0" for bit, name in enumerate(self._kept)}
+        # Present values are not compared, and nulls in their place take next to no room in a shuffle.
+        fills = [f"if({is_gap[name]}, {name}, NULL) AS {name}" for name in self._kept]
+        gaps = filled.selectExpr("offer_id", "_key", "_present", *fills)
+        both = self._flats.attach(gaps, prefix="_flat_", key_source=with_gaps)
+        differs = [f"{is_gap[name]} AND NOT {name} <=> _flat_{name}" for name in self._kept]
         borrowers = HashFilter(both.where(" OR ".join(differs)), F.col("_key"))
         return borrowers.divide(self._pairs, *map(gap_key, PREFIXES))
 

@@ -1,5 +1,6 @@
 """Joins that stay balanced when one listing, building or code holds a large share of the rows."""
 
+import copy
 import math
 from collections.abc import Sequence
 
@@ -110,6 +111,16 @@ class Lookup:
         copies = table.join(F.broadcast(hot), on, "left").withColumn("_salt", every_salt)
         return salted.join(copies.hint("merge"), [*on, "_salt"], "left").drop("_salt", "n_shares")
 
+    def narrowed_to(self, rows: DataFrame, on: Sequence[str]) -> "Lookup":
+        """A lookup that serves ``rows`` just as this one does, without most of the keys that they lack.
+
+        They are dropped where they lie, so that a join to few rows does not shuffle the whole table.
+        """
+        typed = [F.col(name).cast(self.table.schema[key].dataType) for name, key in zip(on, self.keys, strict=True)]
+        narrowed = copy.copy(self)
+        _, narrowed.table = HashFilter(rows, F.xxhash64(*typed)).divide(self.table, F.xxhash64(*self.keys))
+        return narrowed
+
     def matching(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key is in the table. Meant for rows with few repeats of a key."""
         keys = self.table.select(*self.keys)

@@ -218,3 +218,22 @@ def test_policies_are_joined_only_to_pairs_with_gaps_which_still_compete_with_th
     found = {row.policy_name: (row.n_filled, row.n_still_null, row.mape) for row in rows}
     assert found == {"keep": (0, 1, 0), "2": (1, 0, pytest.approx(10)), "delete": (0, 0, pytest.approx(110))}
     assert n_joined == [1, 1]
+
+
+def test_only_gaps_and_the_flats_that_lend_to_them_are_shuffled(spark, monkeypatch):
+    known = {"a_area_total": 50, "b_area_total": 40, "b_rooms": 2, "b_valid_from": MAY}
+    rows = [known | {"a_offer_id": number, "b_offer_id": 100 + number} for number in range(50)]
+    pairs = make_pairs(spark, [*rows, rows[7] | {"b_rooms": None, "b_valid_from": APRIL}])
+    expected, attach, lenders, n_areas = training_pairs(pairs).toArrow(), Lookup.attach, [], []
+
+    def watching_attach(lookup, joined, *details, **named):
+        if lookup.keys == ("offer_id",) and "b_offer_id" in joined.columns:
+            lenders.append([flat.offer_id for flat in lookup.table.select("offer_id").collect()])
+        elif lookup.keys == ("offer_id",):
+            n_areas.append(joined.where("area_total IS NOT NULL").count())
+        return attach(lookup, joined, *details, **named)
+
+    monkeypatch.setattr(Lookup, "attach", watching_attach)
+    with settings(spark, {BROADCAST_BYTES: 2000}):
+        assert_same_rows(training_pairs(pairs), expected)
+    assert (lenders, n_areas) == ([[7], [107]], [0])

@@ -53,3 +53,12 @@ def test_a_crowded_hash_filter_suspects_more_rows_but_misses_no_member(spark):
     cleared, suspects = ([row.id for row in part.collect()] for part in parts)
     assert sorted(cleared + suspects) == list(range(400))
     assert min(cleared) >= 100 and 100 < len(suspects) < 200
+
+
+def test_a_narrowed_lookup_serves_repeated_null_and_narrower_keys(spark):
+    rows = spark.range(40).selectExpr("if(id < 30, int(id % 3), NULL) AS wanted")
+    with settings(spark, AS_IF_HUGE):
+        whole = Lookup(spark.range(500).selectExpr("id AS key", "string(id) AS name"), "key")
+        narrowed = whole.narrowed_to(rows, ["wanted"])
+        assert_same_rows(narrowed.attach(rows, ["wanted"]), whole.attach(rows, ["wanted"]))
+    assert (narrowed.table.count(), whole.table.count()) == (3, 500)
