@@ -18,10 +18,10 @@ from rentmark.model.pricer import Pricer
 from rentmark.model.rounds import errors_by_round, first_rounds, stopping_point
 from rentmark.model.scale import LabelScale
 from rentmark.model.selection import TOLERANCE, shrinking_steps
-from rentmark.model.tuning import SEARCH_RANGES, Range, draw_trials
+from rentmark.model.tuning import SEARCH_RANGES, Range, draw_trials, search
 from rentmark.model.variants import STANDARD_VARIANTS
 from rentmark.operators.corrected import Averaging, explain_pairs
-from rentmark.operators.split import TimeSplit
+from rentmark.operators.split import TimeSplit, with_shuffled_split
 from rentmark.plans import corrections
 from rentmark.plans.pricing import price_with_model
 from rentmark.queries.corrections import corrections_vs_baseline
@@ -426,3 +426,19 @@ def test_compact_inputs_stand_for_the_very_vectors_that_are_scored(spark, names)
     encoder = CategoryEncoder.fit(rows, features.categories, F.col("label"))
     found = encoder.compact_inputs(rows, features).select("label", widened("floats"))
     assert sorted(found.collect()) == sorted(encoder.encode(rows).select("label", features.values()).collect())
+
+
+def test_trials_share_their_encoded_scoring_rows(run, monkeypatch):
+    ranges, divided = {"max_rounds": Range(2, 4), "max_depth": Range(5, 6)}, checkpoint(with_shuffled_split(run.table))
+    alone = Trainer.of_splits(divided).fit(draw_trials(ranges, 3)[0])
+    expected = holdout_scores(alone, divided.where("split = 'test'"), 12)["mape"]
+    encode, joins = CategoryEncoder.encode, []
+
+    def counting_encode(encoder, rows, *details):
+        encoded = encode(encoder, rows, *details)
+        joins.append(encoded is not rows)
+        return encoded
+
+    monkeypatch.setattr(CategoryEncoder, "encode", counting_encode)
+    assert min(search(run.table, ranges, 3).collect()).mape == pytest.approx(expected, rel=1e-12)
+    assert sum(joins) == len(["train", "val", "test"])
