@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rentmark.model.boosting import MOST_ROWS_PER_TASK, BoostingParams, Trainer, training_tasks
 from rentmark.model.evaluation import holdout_scores, monthly_backtest, sweep_analog_counts
-from rentmark.model.features import CategoryEncoder, FeatureSet, widened
+from rentmark.model.features import CategoryEncoder, FeatureSet, constant_columns, widened
 from rentmark.model.permutation import permutation_importance, with_donors
 from rentmark.model.pricer import Pricer
 from rentmark.model.rounds import errors_by_round, first_rounds, stopping_point
@@ -442,3 +442,12 @@ def test_trials_share_their_encoded_scoring_rows(run, monkeypatch):
     monkeypatch.setattr(CategoryEncoder, "encode", counting_encode)
     assert min(search(run.table, ranges, 3).collect()).mape == pytest.approx(expected, rel=1e-12)
     assert sum(joins) == len(["train", "val", "test"])
+
+
+def test_only_columns_that_look_constant_are_read_to_the_end(spark, monkeypatch):
+    columns = {"early": "id % 2", "late": "id = 9999", "late_gap": "if(id < 9999, 1, NULL)", "fixed": "7"}
+    rows = spark.range(0, 10_000, 1, 2).selectExpr(*[f"{sql} AS {name}" for name, sql in columns.items()])
+    assert constant_columns(rows.limit(0), rows.columns) == list(columns)
+    monkeypatch.setattr(rows, "selectExpr", reading := Mock(wraps=rows.selectExpr))
+    assert constant_columns(rows, rows.columns) == ["fixed"]
+    assert [name for name in columns if f"`{name}`" in str(reading.call_args_list)] == ["late", "late_gap", "fixed"]
