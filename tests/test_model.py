@@ -451,3 +451,17 @@ def test_only_columns_that_look_constant_are_read_to_the_end(spark, monkeypatch)
     monkeypatch.setattr(rows, "selectExpr", reading := Mock(wraps=rows.selectExpr))
     assert constant_columns(rows, rows.columns) == ["fixed"]
     assert [name for name in columns if f"`{name}`" in str(reading.call_args_list)] == ["late", "late_gap", "fixed"]
+
+
+def test_the_chosen_estimates_come_from_the_scores_that_chose_them(spark, pairs, model, run, out, monkeypatch):
+    expected = model.estimate(run.test, Averaging(None, "median")).toArrow()
+    score, scorings = type(model).score, []
+
+    def counting_score(scorer, *details):
+        scorings.append(scorer)
+        return score(scorer, *details)
+
+    monkeypatch.setattr(type(model), "score", counting_score)
+    corrections.choose_settings(pairs, out, ["absolute"], ["median"], [None], SHORT)
+    assert_same_rows(store.load(spark, f"{out}/estimates"), expected)
+    assert len(scorings) == 1
