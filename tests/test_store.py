@@ -94,3 +94,11 @@ def test_settings_for_wide_rows_yield_to_the_sessions_own_and_stay(spark, out):
         for write in (lambda: spill(rows, "part"), lambda: save(rows, out, ["part"])):
             spark.conf.unset(writers)
             assert (write().count(), spark.conf.get(writers)) == (30, "16")
+
+
+def test_a_partition_that_one_task_wrote_is_read_by_several(spark):
+    rows = spark.range(0, 400_000, 1, 2).selectExpr("id", "if(id < 200000, 'train', 'val') AS split")
+    val = spill(rows, "split").where("split = 'val'")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "128k"}):
+        tasks = val.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert [task["count"] for task in tasks] == [50_000] * 4
