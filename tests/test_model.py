@@ -8,6 +8,7 @@ from unittest.mock import Mock
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from rentmark.model.boosting import MOST_ROWS_PER_TASK, BoostingParams, Trainer, training_tasks
@@ -465,3 +466,19 @@ def test_the_chosen_estimates_come_from_the_scores_that_chose_them(spark, pairs,
     corrections.choose_settings(pairs, out, ["absolute"], ["median"], [None], SHORT)
     assert_same_rows(store.load(spark, f"{out}/estimates"), expected)
     assert len(scorings) == 1
+
+
+def with_idle_features_unreadable(model, rows):
+    """The rows, made to fail when a number is read that varied in training but on which no tree splits."""
+    shares, kinds = model.importances(), dict(rows.dtypes)
+    idle = [name for name in model.used.without(model.used.categories).names if name in kinds and not shares[name]]
+    assert idle
+    return rows.withColumns({name: F.raise_error(f"{name} was read").cast(kinds[name]) for name in idle})
+
+
+def test_scores_equal_those_of_whole_vectors_without_reading_idle_features(model, run):
+    vectors = model.encoder.encode(run.test).withColumn("features", array_to_vector(model.used.values()))
+    coefficient = model.scale.ratio(F.col("prediction")).alias("correction_coeff")
+    expected = model.trees.transform(vectors).select("a_offer_id", "b_offer_id", coefficient)
+    found = model.score(with_idle_features_unreadable(model, run.test)).select(*expected.columns)
+    assert Counter(found.collect()) == Counter(expected.collect())
