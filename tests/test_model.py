@@ -482,3 +482,8 @@ def test_scores_equal_those_of_whole_vectors_without_reading_idle_features(model
     expected = model.trees.transform(vectors).select("a_offer_id", "b_offer_id", coefficient)
     found = model.score(with_idle_features_unreadable(model, run.test)).select(*expected.columns)
     assert Counter(found.collect()) == Counter(expected.collect())
+
+
+def test_the_sweep_reads_no_idle_features(model, run):
+    found = sweep_analog_counts(model, with_idle_features_unreadable(model, run.table))
+    assert_same_rows(found, sweep_analog_counts(model, run.table))
