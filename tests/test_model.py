@@ -487,3 +487,9 @@ def test_scores_equal_those_of_whole_vectors_without_reading_idle_features(model
 def test_the_sweep_reads_no_idle_features(model, run):
     found = sweep_analog_counts(model, with_idle_features_unreadable(model, run.table))
     assert_same_rows(found, sweep_analog_counts(model, run.table))
+
+
+def test_arrivals_are_priced_without_reading_idle_features(spark, market_dir, trained, model, out, either_size):
+    arrivals = read_arrivals(spark, market_dir)
+    found = price_with_model(with_idle_features_unreadable(model, arrivals), f"{trained}/model", out)
+    assert_same_rows(found, price_with_model(arrivals, f"{trained}/model", out))
