@@ -493,3 +493,11 @@ def test_arrivals_are_priced_without_reading_idle_features(spark, market_dir, tr
     arrivals = read_arrivals(spark, market_dir)
     found = price_with_model(with_idle_features_unreadable(model, arrivals), f"{trained}/model", out)
     assert_same_rows(found, price_with_model(arrivals, f"{trained}/model", out))
+
+
+def test_whole_rows_are_widened_by_a_cast_and_gaps_are_filled_beside_any_value(spark):
+    rows = [([1.5, 2.0],), ([None, 2.0],), ([math.nan, None],), ([math.nan, 2.0],)]
+    vectors = checkpoint(small_table(spark, rows, "floats array<float>")).select(widened("floats").alias("values"))
+    expected = [[1.5, 2], [-1e30, 2], [math.nan, -1e30], [math.nan, 2]]
+    np.testing.assert_equal([row.values for row in vectors.collect()], expected)
+    assert "THEN cast(floats" in plan_of(vectors)
