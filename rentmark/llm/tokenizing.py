@@ -11,10 +11,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from rentmark.llm.texts import Words, bounds_of, byte_class, marked, slices, strings, utf8
+from rentmark.llm.texts import Words, bounds_of, byte_class, marked, slices, strings, text_function, utf8
 
 _SPACE = byte_class(rb"[\x20\x09-\x0D]")
 _VISIBLE = byte_class(rb"[\x21-\x7E\x80-\xFF]")
@@ -173,8 +174,12 @@ def tokenizer_path(file_name: str, folder: str | None = None) -> str:
 
 
 def broadcast_tokenizer(spark: SparkSession, path: str) -> Broadcast:
-    """Send a tokenizer file to the executors. Refuses one whose tokens depend on text beyond their pre-token."""
-    definition = read_definition(path)
-    if not encoder_for(definition).respects_cuts():
+    """Send a tokenizer file to the executors. Refuses one whose tokens depend on text beyond their pre-token.
+
+    A worker tries it out, as workers need the vocabulary anyway. This process would never get that memory back.
+    """
+    tokenizer = spark.sparkContext.broadcast(read_definition(path))
+    trial = text_function(lambda texts: [[encoder_for(tokenizer.value).respects_cuts()] * len(texts)], "passed boolean")
+    if not spark.range(1, numPartitions=1).select(trial(F.lit(""))["passed"]).first()[0]:
         raise ValueError(f"the tokens of {path} depend on text beyond white space or punctuation")
-    return spark.sparkContext.broadcast(definition)
+    return tokenizer

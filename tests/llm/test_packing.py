@@ -7,7 +7,7 @@ from tokenizers import Tokenizer
 from rentmark.llm.grouping_genetic import Island
 from rentmark.llm.packing import Evolution, Sequences, assemble_sequences, pack_documents, pack_pieces, run_epoch
 from rentmark.llm.queries import packed_sequences
-from rentmark.llm.tokenizing import tokenizer_path
+from rentmark.llm.tokenizing import encoder_for, tokenizer_path
 from rentmark.sources.tables import small_table
 from tests.llm.corpora import corpus_folder, documents, sample_texts
 
@@ -95,3 +95,10 @@ def test_assembled_sequences_give_odd_rows_back(spark):
 
 def test_an_empty_table(spark):
     assert pack_documents(documents(spark, []), Sequences(tokenizer_path(BYTE_BPE))).collect() == []
+
+
+def test_only_workers_load_the_vocabulary(spark):
+    encoder_for.cache_clear()
+    (piece,) = pack_documents(documents(spark, [(1, "two words")]), Sequences(tokenizer_path(BYTE_BPE))).collect()
+    assert piece.length == 3
+    assert encoder_for.cache_info().misses == 0
